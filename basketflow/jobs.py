@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import audits, kpis, marts, quality, staging
 from basketflow.plans import layers
-from basketflow.session import dataset_root
+from basketflow.session import configure, dataset_root
 from basketflow.sources.landing import read_landing
 from basketflow.sources.sinks import materialize_table, publish_view
 
@@ -20,14 +20,17 @@ AS_OF = staging.DEFAULT_AS_OF
 
 
 def _feed(spark, source_dir):
+    configure(spark)
     return read_landing(spark, source_dir, "order_feed")
 
 
 def _customers(spark, source_dir):
+    configure(spark)
     return read_landing(spark, source_dir, "customer_records")
 
 
 def _products(spark, source_dir):
+    configure(spark)
     return read_landing(spark, source_dir, "product_catalog")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions import DECIMAL_TEXT_PATTERN, INTEGER_TEXT_PATTERN, parse_time_text
-from basketflow.operators.staging import as_of_col
+from basketflow.operators.staging import sql_parse_time, as_of_col
 from basketflow.operators.versions import (
     EVENT_TIME,
     RANK_TIME,
@@ -94,3 +94,74 @@ def order_version_stats(feed: DataFrame) -> DataFrame:
     return stats.where(F.col("versions") >= 2).select(
         "order_id", "versions", "distinct_times",
         (~F.col("hi.c").eqNullSafe(F.col("lo.c"))).alias("top_tied"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB over the landing tables), used by the tests.
+
+LANDING_ROW_COUNTS_SQL = """
+SELECT 'customer_records' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM customer_records
+UNION ALL SELECT 'product_catalog', CAST(count(*) AS BIGINT) FROM product_catalog
+UNION ALL SELECT 'order_feed', CAST(count(*) AS BIGINT) FROM order_feed
+"""
+
+
+def _audit_part(col: str, conforms: str) -> str:
+    return (f"SELECT '{col}' AS column_name, CAST(count_if({col} IS NULL) AS BIGINT) AS null_count, "
+            f"CAST(count_if({col} IS NOT NULL AND NOT coalesce({conforms}, false)) AS BIGINT) "
+            f"AS nonconforming FROM order_feed")
+
+
+ORDER_FEED_TYPE_AUDIT_SQL = "\nUNION ALL ".join([
+    _audit_part("quantity", "regexp_full_match(trim(quantity, ' '), '[+-]?[0-9]+') AND "
+                            "try_cast(trim(quantity, ' ') AS BIGINT) IS NOT NULL"),
+    _audit_part("unit_price", r"regexp_full_match(unit_price, '-?[0-9]+(\.[0-9]+)?')"),
+    _audit_part("order_total", r"regexp_full_match(order_total, '-?[0-9]+(\.[0-9]+)?')"),
+    _audit_part("order_ts", f"({sql_parse_time('order_ts')}) IS NOT NULL"),
+    _audit_part("created_at", f"({sql_parse_time('created_at')}) IS NOT NULL"),
+])
+
+LANDING_FRESHNESS_SQL = """
+SELECT table_name, latest_at,
+    CAST(epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(latest_at) AS DOUBLE) / 3600000000.0
+        AS lag_hours,
+    coalesce(CAST(epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(latest_at) AS DOUBLE)
+             / 3600000000.0 <= 24, false) AS fresh
+FROM (
+    SELECT 'customer_records' AS table_name, max(created_at AT TIME ZONE 'UTC') AS latest_at
+    FROM customer_records
+    UNION ALL SELECT 'product_catalog', max(created_at AT TIME ZONE 'UTC') FROM product_catalog
+    UNION ALL SELECT 'order_feed', max(landed_at AT TIME ZONE 'UTC') FROM order_feed)
+"""
+
+_FEED_TIMES = f"""
+SELECT *, landed_at AT TIME ZONE 'UTC' AS _landed,
+    CASE WHEN order_ts IS NOT NULL THEN {sql_parse_time('order_ts')}
+         ELSE {sql_parse_time('created_at')} END AS _t
+FROM order_feed
+"""
+
+LATE_ARRIVING_ORDERS_SQL = f"""
+WITH f AS ({_FEED_TIMES}),
+d AS (SELECT *, CAST(epoch_us(_landed) - epoch_us(_t) AS DOUBLE) / 3600000000.0 AS delay FROM f)
+SELECT CAST(_landed AS DATE) AS landed_date, CAST(count(*) AS BIGINT) AS rows,
+    CAST(count(_t) AS BIGINT) AS timed_rows, CAST(count_if(coalesce(delay > 24, false)) AS BIGINT) AS late_rows,
+    max(delay) AS max_lateness_hours
+FROM d GROUP BY 1
+"""
+
+ORDER_VERSION_STATS_SQL = f"""
+WITH f AS ({_FEED_TIMES}),
+r AS (SELECT *, coalesce(epoch_us(CASE WHEN order_ts IS NULL AND created_at IS NULL
+                                       THEN TIMESTAMP '1970-01-01 00:00:00' ELSE _t END),
+                         -9223372036854775807) AS _r
+      FROM f WHERE order_id IS NOT NULL),
+top AS (SELECT order_id, max(_r) AS top_r FROM r GROUP BY 1)
+SELECT r.order_id, CAST(count(*) AS BIGINT) AS versions,
+    CAST(count(DISTINCT _t) AS BIGINT) AS distinct_times,
+    count(DISTINCT CASE WHEN _r = top_r THEN {{'c': customer_id, 'p': product_id, 'q': quantity,
+        'u': unit_price, 't': order_total, 's': order_status, 'o': order_ts, 'a': created_at}} END)
+        >= 2 AS top_tied
+FROM r JOIN top ON r.order_id = top.order_id
+GROUP BY r.order_id HAVING count(*) >= 2
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions import day_of_week, line_amount, plus_days, ratio_2dp, year_month
-from basketflow.operators.staging import as_of_col
+from basketflow.operators.marts import ITEM_CTES, ORDER_CTES
+from basketflow.operators.staging import as_of_col, sql_ratio_2dp, sql_with
 
 REVENUE = "decimal(28,2)"
 ITEM_REVENUE = "decimal(38,2)"
@@ -305,7 +306,7 @@ def category_contribution(monthly_by_category: DataFrame) -> DataFrame:
     total = F.sum("revenue").over(w)
     return monthly_by_category.select(
         "year_month", "category", "revenue",
-        F.try_divide(F.col("revenue"), total).cast("double").alias("share"))
+        F.try_divide(F.col("revenue").cast("double"), total.cast("double")).alias("share"))
 
 
 def _product_totals(items: DataFrame, products: DataFrame, with_category: bool = False) -> DataFrame:
@@ -368,3 +369,169 @@ def top_products_by_category_90d(items: DataFrame, products: DataFrame, as_of=No
     return ranked.select(
         "category", "rank", "product_id", "product_name",
         F.col("revenue").alias("revenue_90d"), "quantity_sold")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB over the landing tables), used by the tests. The lifetime-value
+# statements use the plain join form, so they check the day-split plan above independently.
+
+_AS_OF_SQL = "TIMESTAMP '2026-01-01 00:00:00'"
+
+DAILY_REVENUE_BY_DATE_BODY = f"""
+SELECT order_date, orders, CAST(revenue AS DECIMAL(28,2)) AS revenue,
+    {sql_ratio_2dp('revenue', 'orders')} AS aov
+FROM (SELECT CAST(order_created_at AS DATE) AS order_date,
+             CAST(count(DISTINCT order_id) AS BIGINT) AS orders, sum(order_total) AS revenue
+      FROM fact_orders GROUP BY 1)
+"""
+DAILY_REVENUE_BY_DATE_SQL = sql_with(ORDER_CTES, DAILY_REVENUE_BY_DATE_BODY)
+
+MONTHLY_REVENUE_SQL = sql_with(ORDER_CTES, f"""
+SELECT year_month, orders, CAST(revenue AS DECIMAL(28,2)) AS revenue,
+    {sql_ratio_2dp('revenue', 'orders')} AS aov
+FROM (SELECT strftime(order_created_at, '%Y-%m') AS year_month,
+             CAST(count(DISTINCT order_id) AS BIGINT) AS orders, sum(order_total) AS revenue
+      FROM fact_orders GROUP BY 1)
+""")
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = sql_with(ORDER_CTES, """
+SELECT strftime(order_created_at, '%Y-%m') AS year_month,
+    CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers,
+    CAST(count(*) AS BIGINT) AS orders
+FROM fact_orders WHERE order_created_at IS NOT NULL GROUP BY 1
+""")
+
+ORDER_STATUS_DAILY_SQL = sql_with(ORDER_CTES, """
+SELECT CAST(order_created_at AS DATE) AS order_date, order_status,
+    CAST(count(*) AS BIGINT) AS orders, CAST(sum(order_total) AS DECIMAL(28,2)) AS revenue
+FROM fact_orders GROUP BY 1, 2
+""")
+
+REVENUE_BY_WEEKDAY_SQL = sql_with(ORDER_CTES, """
+SELECT CAST(dayofweek(CAST(order_created_at AS DATE)) + 1 AS BIGINT) AS day_of_week,
+    CAST(count(*) AS BIGINT) AS orders, CAST(sum(order_total) AS DECIMAL(28,2)) AS revenue,
+    CAST(count(DISTINCT CAST(order_created_at AS DATE)) AS BIGINT) AS order_days
+FROM fact_orders WHERE order_created_at IS NOT NULL GROUP BY 1
+""")
+
+
+def _ltv_sql(days: int, name: str) -> str:
+    return sql_with(ORDER_CTES, f"""
+SELECT f.customer_id, f.first_order_at, CAST(coalesce(w.r, 0) AS DECIMAL(28,2)) AS {name}
+FROM (SELECT customer_id, min(order_created_at) AS first_order_at FROM fact_orders GROUP BY 1) f
+LEFT JOIN (
+    SELECT f2.customer_id, sum(o.order_total) AS r
+    FROM (SELECT customer_id, min(order_created_at) AS first_order_at FROM fact_orders
+          WHERE customer_id IS NOT NULL GROUP BY 1) f2
+    JOIN fact_orders o ON o.customer_id = f2.customer_id
+        AND o.order_created_at >= f2.first_order_at
+        AND o.order_created_at < f2.first_order_at + INTERVAL {days * 24} HOUR
+    GROUP BY 1) w ON f.customer_id = w.customer_id
+""")
+
+
+CUSTOMER_LTV_30D_SQL = _ltv_sql(30, "revenue_30d")
+CUSTOMER_LTV_90D_SQL = _ltv_sql(90, "revenue_90d")
+
+CUSTOMER_COHORT_LTV_SQL = f"""
+WITH ltv AS ({CUSTOMER_LTV_30D_SQL}),
+cohorts AS (
+    SELECT strftime(first_order_at, '%Y-%m') AS cohort_month, CAST(count(*) AS BIGINT) AS customers,
+        CAST(sum(revenue_30d) AS DECIMAL(38,2)) AS revenue_30d
+    FROM ltv WHERE customer_id IS NOT NULL AND first_order_at IS NOT NULL GROUP BY 1)
+SELECT cohort_month, customers, revenue_30d,
+    {sql_ratio_2dp('revenue_30d', 'customers')} AS avg_revenue_30d
+FROM cohorts
+"""
+
+REPEAT_PURCHASE_RATE_SQL = sql_with(ORDER_CTES, """
+SELECT strftime(first_order_at, '%Y-%m') AS cohort_month, CAST(count(*) AS BIGINT) AS customers,
+    CAST(count_if(n >= 2) AS BIGINT) AS repeat_customers,
+    CAST(count_if(n >= 2) AS DOUBLE) / count(*) AS repeat_rate
+FROM (SELECT customer_id, min(order_created_at) AS first_order_at, count(*) AS n
+      FROM fact_orders WHERE customer_id IS NOT NULL GROUP BY 1)
+WHERE first_order_at IS NOT NULL GROUP BY 1
+""")
+
+DAILY_NEW_VS_RETURNING_SQL = sql_with(ORDER_CTES, """
+SELECT CAST(o.order_created_at AS DATE) AS order_date,
+    CAST(count_if(o.customer_id IS NOT NULL AND o.order_created_at = f.first_at) AS BIGINT) AS new_orders,
+    CAST(count_if(o.customer_id IS NOT NULL AND o.order_created_at > f.first_at) AS BIGINT)
+        AS returning_orders,
+    CAST(count_if(o.customer_id IS NULL) AS BIGINT) AS unknown_orders
+FROM fact_orders o
+LEFT JOIN (SELECT customer_id, min(order_created_at) AS first_at FROM fact_orders
+           WHERE customer_id IS NOT NULL GROUP BY 1) f ON o.customer_id = f.customer_id
+WHERE o.order_created_at IS NOT NULL
+GROUP BY 1
+""")
+
+ROLLING_CUSTOMER_REVENUE_SQL = sql_with(ORDER_CTES + [("per_day", """
+    SELECT customer_id, CAST(order_created_at AS DATE) AS order_date, sum(order_total) AS revenue_day
+    FROM fact_orders WHERE customer_id IS NOT NULL AND order_created_at IS NOT NULL GROUP BY 1, 2""")],
+    """
+SELECT a.customer_id, a.order_date, CAST(a.revenue_day AS DECIMAL(28,2)) AS revenue_day,
+    CAST(sum(b.revenue_day) AS DECIMAL(28,2)) AS revenue_30d
+FROM per_day a JOIN per_day b ON a.customer_id = b.customer_id
+    AND b.order_date BETWEEN a.order_date - 29 AND a.order_date
+GROUP BY a.customer_id, a.order_date, a.revenue_day
+""")
+
+DAILY_REVENUE_CALENDAR_SQL = sql_with(ORDER_CTES + [("daily", DAILY_REVENUE_BY_DATE_BODY)], """
+SELECT c.date, CAST(dayofweek(c.date) + 1 AS BIGINT) AS day_of_week,
+    CAST(coalesce(d.orders, 0) AS BIGINT) AS orders,
+    CASE WHEN d.orders IS NULL THEN CAST(0 AS DECIMAL(28,2)) ELSE d.revenue END AS revenue,
+    d.aov
+FROM (SELECT CAST(DATE '2026-01-01' - 3650 + CAST(i AS INTEGER) AS DATE) AS date FROM range(0, 4016) r(i)) c
+LEFT JOIN daily d ON c.date = d.order_date
+""")
+
+MONTHLY_REVENUE_BY_CATEGORY_BODY = """
+SELECT strftime(o.order_created_at, '%Y-%m') AS year_month, p.category,
+    CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders,
+    CAST(sum(i.quantity * i.unit_price) AS DECIMAL(38,2)) AS revenue
+FROM fact_order_items i
+LEFT JOIN dim_products p ON i.product_id = p.product_id
+LEFT JOIN fact_orders o ON i.order_id = o.order_id
+GROUP BY 1, 2
+"""
+MONTHLY_REVENUE_BY_CATEGORY_SQL = sql_with(ITEM_CTES, MONTHLY_REVENUE_BY_CATEGORY_BODY)
+
+CATEGORY_CONTRIBUTION_SQL = sql_with(ITEM_CTES + [("m", MONTHLY_REVENUE_BY_CATEGORY_BODY)], """
+SELECT year_month, category, revenue,
+    CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY year_month) AS DOUBLE), 0)
+        AS share
+FROM m
+""")
+
+_PRODUCT_TOTALS = """
+SELECT i.product_id, p.product_name{cat},
+    CAST(sum(i.quantity * i.unit_price) AS DECIMAL(38,2)) AS revenue,
+    CAST(sum(i.quantity) AS BIGINT) AS quantity_sold
+FROM fact_order_items i JOIN dim_products p ON i.product_id = p.product_id
+WHERE {where}
+GROUP BY i.product_id, p.product_name{cat}
+"""
+_TOP_ORDER = "revenue DESC NULLS LAST, product_id ASC NULLS LAST, product_name ASC NULLS LAST"
+
+TOP_PRODUCTS_90D_SQL = sql_with(ITEM_CTES, f"""
+SELECT product_id, product_name, revenue AS revenue_90d, quantity_sold
+FROM ({_PRODUCT_TOTALS.format(cat='', where=f"i.order_created_at >= {_AS_OF_SQL} - INTERVAL 2160 HOUR")})
+ORDER BY {_TOP_ORDER} LIMIT 50
+""")
+
+TOP_PRODUCTS_BETWEEN_SQL = sql_with(ITEM_CTES, f"""
+SELECT product_id, product_name, revenue, quantity_sold
+FROM ({_PRODUCT_TOTALS.format(cat='', where="i.order_created_at >= TIMESTAMP '2025-10-03 00:00:00' "
+                              "AND i.order_created_at < TIMESTAMP '2026-01-01 00:00:00'")})
+ORDER BY {_TOP_ORDER} LIMIT 50
+""")
+
+TOP_PRODUCTS_BY_CATEGORY_90D_SQL = sql_with(ITEM_CTES, f"""
+SELECT category, CAST(rank AS INTEGER) AS rank, product_id, product_name,
+    revenue AS revenue_90d, quantity_sold
+FROM (SELECT *, row_number() OVER (PARTITION BY category ORDER BY {_TOP_ORDER}) AS rank
+      FROM ({_PRODUCT_TOTALS.format(cat=', p.category',
+                                    where=f"i.order_created_at >= {_AS_OF_SQL} - INTERVAL 2160 HOUR")}))
+WHERE rank <= 10
+""")

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions import composite_key, day_of_week, line_amount, year_month
-from basketflow.operators.staging import as_of_col
+from basketflow.operators.staging import (
+    STG_CUSTOMERS_SQL,
+    STG_ORDERS_SQL,
+    STG_PRODUCTS_SQL,
+    as_of_col,
+    sql_with,
+)
 
 
 def dim_customers(stg_customers: DataFrame) -> DataFrame:
@@ -120,3 +126,72 @@ def product_metrics(dim_products_df: DataFrame, items: DataFrame) -> DataFrame:
         F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
         F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB over the landing tables), used by the tests.
+
+DIM_CUSTOMERS_BODY = ("SELECT customer_id, full_name, email, created_at AS customer_created_at "
+                      "FROM stg_customers")
+DIM_PRODUCTS_BODY = ("SELECT product_id, name AS product_name, category, price, "
+                     "created_at AS product_created_at FROM stg_products")
+FACT_ORDER_ITEMS_BODY = (
+    "SELECT order_id, product_id, customer_id, quantity, unit_price, order_total, "
+    "order_created_at, order_id || '::' || product_id AS order_item_id FROM stg_orders")
+FACT_ORDERS_BODY = (
+    "SELECT order_id, CAST(1 AS BIGINT) AS items_count, order_total, order_created_at, "
+    "order_status, customer_id FROM stg_orders")
+
+# Sub-queries most statements start from.
+ORDER_CTES = [("stg_orders", STG_ORDERS_SQL), ("fact_orders", FACT_ORDERS_BODY)]
+ITEM_CTES = [("stg_orders", STG_ORDERS_SQL), ("fact_order_items", FACT_ORDER_ITEMS_BODY),
+             ("fact_orders", FACT_ORDERS_BODY), ("stg_products", STG_PRODUCTS_SQL),
+             ("dim_products", DIM_PRODUCTS_BODY)]
+
+DIM_CUSTOMERS_SQL = sql_with([("stg_customers", STG_CUSTOMERS_SQL)], DIM_CUSTOMERS_BODY)
+DIM_PRODUCTS_SQL = sql_with([("stg_products", STG_PRODUCTS_SQL)], DIM_PRODUCTS_BODY)
+FACT_ORDER_ITEMS_SQL = sql_with([("stg_orders", STG_ORDERS_SQL)], FACT_ORDER_ITEMS_BODY)
+FACT_ORDERS_SQL = sql_with([("stg_orders", STG_ORDERS_SQL)], FACT_ORDERS_BODY)
+
+DIM_DATE_SQL = """
+WITH a AS (SELECT CAST(max(landed_at) AT TIME ZONE 'UTC' AS DATE) AS d FROM order_feed),
+days AS (SELECT CAST(d - 3650 + CAST(i AS INTEGER) AS DATE) AS date FROM a, range(0, 4016) r(i))
+SELECT date, CAST(year(date) AS BIGINT) AS year, CAST(month(date) AS BIGINT) AS month,
+    CAST(day(date) AS BIGINT) AS day_of_month, CAST(dayofweek(date) + 1 AS BIGINT) AS day_of_week,
+    strftime(date, '%Y-%m') AS year_month
+FROM days
+"""
+
+FACT_ORDERS_FROM_ITEMS_SQL = sql_with(
+    [("stg_orders", STG_ORDERS_SQL), ("fact_order_items", FACT_ORDER_ITEMS_BODY)], """
+SELECT r.order_id, r.items_count, r.order_total, r.order_created_at, s.order_status, s.customer_id
+FROM (SELECT order_id, CAST(sum(quantity) AS BIGINT) AS items_count,
+             CAST(sum(quantity * unit_price) AS DECIMAL(18,2)) AS order_total,
+             min(order_created_at) AS order_created_at
+      FROM fact_order_items GROUP BY order_id) r
+LEFT JOIN stg_orders s ON r.order_id = s.order_id
+""")
+
+FACT_ORDERS_BY_STATUS_SQL = sql_with(ORDER_CTES,
+                                     "SELECT * FROM fact_orders WHERE order_status IN ('DELIVERED')")
+
+CUSTOMER_METRICS_SQL = sql_with(ORDER_CTES + [("stg_customers", STG_CUSTOMERS_SQL)], """
+SELECT c.customer_id,
+    CAST(date_diff('day', CAST(c.since AS DATE), DATE '2026-01-01') AS INTEGER) AS tenure_days,
+    CAST(coalesce(a.n, 0) AS BIGINT) AS orders,
+    CAST(coalesce(a.r, 0) AS DECIMAL(28,2)) AS revenue
+FROM (SELECT customer_id, min(created_at) AS since FROM stg_customers
+      WHERE customer_id IS NOT NULL GROUP BY customer_id) c
+LEFT JOIN (SELECT customer_id, count(*) AS n, sum(order_total) AS r FROM fact_orders
+           WHERE customer_id IS NOT NULL GROUP BY customer_id) a ON c.customer_id = a.customer_id
+""")
+
+PRODUCT_METRICS_SQL = sql_with(ITEM_CTES, """
+SELECT p.product_id, CAST(coalesce(a.units, 0) AS BIGINT) AS units,
+    CAST(coalesce(a.revenue, 0) AS DECIMAL(38,2)) AS revenue,
+    CAST(coalesce(a.orders, 0) AS BIGINT) AS orders
+FROM (SELECT DISTINCT product_id FROM dim_products WHERE product_id IS NOT NULL) p
+LEFT JOIN (SELECT product_id, sum(quantity) AS units, sum(quantity * unit_price) AS revenue,
+                  count(DISTINCT order_id) AS orders
+           FROM fact_order_items GROUP BY product_id) a ON p.product_id = a.product_id
+""")

@@ -12,6 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions import line_amount
+from basketflow.operators.kpis import (
+    CUSTOMER_LTV_30D_SQL,
+    DAILY_REVENUE_BY_DATE_BODY,
+    MONTHLY_REVENUE_BY_CATEGORY_BODY,
+    TOP_PRODUCTS_90D_SQL,
+)
+from basketflow.operators.marts import (
+    DIM_CUSTOMERS_BODY,
+    DIM_PRODUCTS_BODY,
+    FACT_ORDER_ITEMS_BODY,
+    FACT_ORDERS_BODY,
+    ITEM_CTES,
+)
+from basketflow.operators.staging import (
+    STG_CUSTOMERS_SQL,
+    STG_ORDERS_SQL,
+    STG_PRODUCTS_SQL,
+    sql_with,
+)
 from basketflow.schemas import CHECK_REPORT
 
 
@@ -220,3 +239,99 @@ def with_rejection_reason(stg_orders: DataFrame) -> DataFrame:
     return stg_orders.select(
         "order_id", "customer_id", "product_id", "quantity", "unit_price", "order_total",
         "order_created_at", reason.alias("rejection_reason"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB over the landing tables), used by the tests.
+
+def _check_sql(checks: list[ColumnCheck]) -> str:
+    parts = []
+    for c in checks:
+        if c.check == "not_null":
+            failures = f"(SELECT count_if({c.column} IS NULL) FROM {c.relation})"
+        else:
+            failures = (f"(SELECT count(*) FROM (SELECT {c.column} FROM {c.relation} "
+                        f"WHERE {c.column} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))")
+        parts.append(f"SELECT '{c.relation}' AS relation, '{c.column}' AS column_name, "
+                     f"'{c.check}' AS check_name, CAST({failures} AS BIGINT) AS failures")
+    return ("SELECT relation, column_name, check_name, failures, failures = 0 AS passed FROM ("
+            + "\nUNION ALL ".join(parts) + ")")
+
+
+_STAGING_CTES = [("stg_orders", STG_ORDERS_SQL), ("stg_customers", STG_CUSTOMERS_SQL),
+                 ("stg_products", STG_PRODUCTS_SQL)]
+_MARTS_CTES = _STAGING_CTES + [
+    ("dim_customers", DIM_CUSTOMERS_BODY), ("dim_products", DIM_PRODUCTS_BODY),
+    ("fact_order_items", FACT_ORDER_ITEMS_BODY), ("fact_orders", FACT_ORDERS_BODY)]
+
+CHECK_STAGING_LAYER_SQL = sql_with(_STAGING_CTES, _check_sql(STAGING_CHECKS))
+CHECK_MARTS_LAYER_SQL = sql_with(_MARTS_CTES, _check_sql(MARTS_CHECKS))
+CHECK_KPI_LAYER_SQL = sql_with(ITEM_CTES + [
+    ("daily_revenue_by_date", DAILY_REVENUE_BY_DATE_BODY),
+    ("monthly_revenue_by_category", MONTHLY_REVENUE_BY_CATEGORY_BODY),
+    ("customer_ltv_30d", CUSTOMER_LTV_30D_SQL),
+    ("top_products_90d", TOP_PRODUCTS_90D_SQL),
+], _check_sql(KPI_CHECKS))
+
+DUPLICATE_KEY_VIOLATIONS_SQL = sql_with(_MARTS_CTES, "\nUNION ALL ".join(
+    f"SELECT '{rel}' AS relation, '{col}' AS column_name, CAST({col} AS VARCHAR) AS key_value, "
+    f"CAST(count(*) AS BIGINT) AS occurrences FROM {rel} WHERE {col} IS NOT NULL "
+    f"GROUP BY {col} HAVING count(*) > 1"
+    for rel, col in [("stg_customers", "customer_id"), ("stg_products", "product_id"),
+                     ("stg_orders", "order_id"), ("fact_order_items", "order_item_id"),
+                     ("fact_orders", "order_id")]))
+
+ORPHAN_ORDER_KEYS_SQL = sql_with(_STAGING_CTES, """
+SELECT 'customer_id' AS ref_column, customer_id AS key_value, CAST(count(*) AS BIGINT) AS orders
+FROM stg_orders WHERE customer_id IS NOT NULL
+    AND customer_id NOT IN (SELECT customer_id FROM stg_customers WHERE customer_id IS NOT NULL)
+GROUP BY 2
+UNION ALL
+SELECT 'product_id', product_id, CAST(count(*) AS BIGINT)
+FROM stg_orders WHERE product_id IS NOT NULL
+    AND product_id NOT IN (SELECT product_id FROM stg_products WHERE product_id IS NOT NULL)
+GROUP BY 2
+""")
+
+UNEXPECTED_ORDER_STATUSES_SQL = sql_with(_STAGING_CTES, """
+SELECT order_status, CAST(count(*) AS BIGINT) AS orders FROM stg_orders
+WHERE order_status IS NOT NULL AND order_status NOT IN ('SHIPPED', 'DELIVERED', 'PROCESSING')
+GROUP BY 1
+""")
+
+REVENUE_RULE_VIOLATIONS_SQL = sql_with(_STAGING_CTES, """
+SELECT 'total_matches' AS rule, CAST(count(*) AS BIGINT) AS checked,
+    CAST(count_if(quantity IS NULL OR order_total IS DISTINCT FROM quantity * unit_price) AS BIGINT)
+        AS failures
+FROM stg_orders
+UNION ALL
+SELECT 'not_negative', CAST(count(*) AS BIGINT),
+    CAST(count_if(coalesce(quantity < 0, false) OR coalesce(unit_price < 0, false)
+                  OR coalesce(order_total < 0, false)) AS BIGINT)
+FROM stg_orders
+""")
+
+KPI_TOTAL_RECONCILIATION_SQL = sql_with(ITEM_CTES + [
+    ("daily", DAILY_REVENUE_BY_DATE_BODY), ("monthly", MONTHLY_REVENUE_BY_CATEGORY_BODY),
+    ("totals", """
+    SELECT 'daily_revenue_by_date' AS kpi,
+        (SELECT CAST(sum(revenue) AS DECIMAL(38,2)) FROM daily) AS kpi_total,
+        (SELECT CAST(sum(order_total) AS DECIMAL(38,2)) FROM fact_orders) AS source_total
+    UNION ALL
+    SELECT 'monthly_revenue_by_category',
+        (SELECT CAST(sum(revenue) AS DECIMAL(38,2)) FROM monthly),
+        (SELECT CAST(sum(i.quantity * i.unit_price) AS DECIMAL(38,2))
+         FROM fact_order_items i LEFT JOIN dim_products p ON i.product_id = p.product_id)""")],
+    "SELECT kpi, kpi_total, source_total, kpi_total IS NOT DISTINCT FROM source_total AS matches "
+    "FROM totals")
+
+QUARANTINE_INVALID_ORDERS_SQL = sql_with(_STAGING_CTES, """
+SELECT order_id, customer_id, product_id, quantity, unit_price, order_total, order_created_at,
+    CASE WHEN order_id IS NULL THEN 'null_order_id'
+         WHEN customer_id IS NULL THEN 'null_customer_id'
+         WHEN product_id IS NULL THEN 'null_product_id'
+         WHEN order_created_at IS NULL THEN 'null_order_time'
+         WHEN quantity IS NULL OR quantity < 0 THEN 'bad_quantity'
+         WHEN unit_price < 0 OR order_total < 0 THEN 'negative_price' END AS rejection_reason
+FROM stg_orders
+""")

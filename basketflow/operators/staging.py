@@ -19,6 +19,7 @@ from basketflow.functions import (
     row_to_json,
     strip_unicode_space,
 )
+from basketflow.functions.text import UNICODE_WHITESPACE
 from basketflow.operators.versions import EVENT_TIME, keep_latest, with_event_times
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
@@ -95,3 +96,102 @@ def stg_orders(feed: DataFrame) -> DataFrame:
     landing_cols = feed.columns
     winners = latest_order_versions(feed)
     return type_order_versions(winners.withColumn("_raw_payload", row_to_json(*landing_cols)))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the landing tables as views). Tests compare the DataFrame
+# results above with these independent statements.
+
+# Accepted time text with field ranges spelled out; DuckDB itself would read 24:00:00.
+_SQL_TIME_PATTERN = (
+    r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)?"
+    r"(Z|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))?"
+)
+
+
+def sql_parse_time(col: str) -> str:
+    """DuckDB expression: UTC timestamp of accepted time text, else NULL."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{_SQL_TIME_PATTERN}') THEN "
+        f"try_cast(replace(regexp_replace({col}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', ''), 'T', ' ') AS TIMESTAMP)"
+        f" - to_minutes(CASE WHEN regexp_matches({col}, '[+-][0-9]{{2}}:[0-9]{{2}}$') THEN "
+        f"(CASE WHEN substr({col}, -6, 1) = '-' THEN -1 ELSE 1 END) * "
+        f"(CAST(substr({col}, -5, 2) AS INTEGER) * 60 + CAST(substr({col}, -2, 2) AS INTEGER)) "
+        f"ELSE 0 END) END"
+    )
+
+
+def _sql_utc_text(col: str) -> str:
+    return f"strftime({col} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ')"
+
+
+STG_ORDERS_SQL = f"""
+WITH timed AS (
+    SELECT *,
+        CASE WHEN order_ts IS NOT NULL THEN {sql_parse_time('order_ts')}
+             ELSE {sql_parse_time('created_at')} END AS _t
+    FROM order_feed
+), ranked AS (
+    SELECT *,
+        CASE WHEN order_ts IS NULL AND created_at IS NULL THEN TIMESTAMP '1970-01-01 00:00:00'
+             ELSE _t END AS _rt
+    FROM timed
+), winners AS (
+    SELECT * FROM ranked
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id
+        ORDER BY _rt DESC NULLS LAST, customer_id ASC NULLS LAST, product_id ASC NULLS LAST,
+                 quantity ASC NULLS LAST, unit_price ASC NULLS LAST, order_total ASC NULLS LAST,
+                 order_status ASC NULLS LAST, order_ts ASC NULLS LAST, created_at ASC NULLS LAST,
+                 landed_at ASC NULLS LAST, batch_id ASC NULLS LAST) = 1
+)
+SELECT order_id, customer_id, product_id,
+    CASE WHEN regexp_full_match(trim(quantity, ' '), '[+-]?[0-9]+')
+         THEN try_cast(trim(quantity, ' ') AS BIGINT) END AS quantity,
+    CAST(unit_price AS DECIMAL(18,2)) AS unit_price,
+    CAST(order_total AS DECIMAL(18,2)) AS order_total,
+    order_status,
+    _t AS order_created_at,
+    json_object('order_id', order_id, 'customer_id', customer_id, 'product_id', product_id,
+                'quantity', quantity, 'unit_price', unit_price, 'order_total', order_total,
+                'order_status', order_status, 'order_ts', order_ts, 'created_at', created_at,
+                'landed_at', {_sql_utc_text('landed_at')}, 'batch_id', batch_id) AS _raw_payload
+FROM winners
+"""
+
+_SQL_WHITESPACE = UNICODE_WHITESPACE
+_SQL_AS_OF = "TIMESTAMP '2026-01-01 00:00:00'"
+
+STG_CUSTOMERS_SQL = f"""
+SELECT customer_id,
+    nullif(trim(coalesce(first_name, '') || ' ' || coalesce(last_name, ''), '{_SQL_WHITESPACE}'), '')
+        AS full_name,
+    lower(nullif(trim(email, '{_SQL_WHITESPACE}'), '')) AS email,
+    coalesce(created_at AT TIME ZONE 'UTC', {_SQL_AS_OF}) AS created_at,
+    json_object('customer_id', customer_id, 'first_name', first_name, 'last_name', last_name,
+                'email', email, 'created_at', {_sql_utc_text('created_at')}) AS _raw_payload
+FROM customer_records
+"""
+
+STG_PRODUCTS_SQL = f"""
+SELECT product_id, product_name AS name, category, CAST(price AS DECIMAL(18,2)) AS price,
+    coalesce(created_at AT TIME ZONE 'UTC', {_SQL_AS_OF}) AS created_at,
+    json_object('product_id', product_id, 'product_name', product_name, 'category', category,
+                'price', price, 'created_at', {_sql_utc_text('created_at')}) AS _raw_payload
+FROM product_catalog
+"""
+
+
+def sql_with(ctes: list[tuple[str, str]], body: str) -> str:
+    """Compose a statement from named sub-queries and a final SELECT."""
+    return "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in ctes) + "\n" + body
+
+
+def sql_ratio_2dp(num: str, den: str) -> str:
+    """DuckDB: num / den rounded half away from zero to 2 places, exactly, in whole cents."""
+    return (
+        f"CASE WHEN {den} = 0 OR {num} IS NULL THEN NULL ELSE CAST(CAST(sign({num}) * "
+        f"((2 * abs(CAST({num} * 100 AS HUGEINT)) + {den}) // (2 * {den})) AS DECIMAL(38,0))"
+        f" * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2)) END"
+    )
