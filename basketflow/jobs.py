@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import audits, kpis, marts, quality, staging
+from basketflow.plans import incremental
+from basketflow.plans import landing as landing_plans
 from basketflow.plans import layers
+from basketflow.sources import envelopes, generate
 from basketflow.session import configure, dataset_root
 from basketflow.sources.landing import read_landing
 from basketflow.sources.sinks import materialize_table, publish_view
@@ -350,3 +353,63 @@ def build_kpi_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.refresh_all_layers(spark, _landing(spark, source_dir),
                                      dataset_root(spark, source_dir) + "/refresh", AS_OF)
+
+
+# Landing loads --------------------------------------------------------------------------
+
+SEED = 42
+
+
+def _envelopes(spark, source_dir):
+    configure(spark)
+    return read_landing(spark, source_dir, "record_envelopes")
+
+
+def ingest_customer_envelopes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows of accepted customer documents; rejected documents are written with
+    their reason."""
+    checked = envelopes.check_documents(_envelopes(spark, source_dir), envelopes.CUSTOMERS)
+    _store(spark, source_dir, "rejected_customer_documents", envelopes.rejected_documents(checked))
+    return envelopes.unwrap_records(checked, envelopes.CUSTOMERS)
+
+
+def ingest_product_envelopes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product rows of accepted product documents; rejected documents are written with
+    their reason."""
+    checked = envelopes.check_documents(_envelopes(spark, source_dir), envelopes.PRODUCTS)
+    _store(spark, source_dir, "rejected_product_documents", envelopes.rejected_documents(checked))
+    return envelopes.unwrap_records(checked, envelopes.PRODUCTS)
+
+
+def ingest_and_land_envelopes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing_plans.land_envelopes(spark, _envelopes(spark, source_dir),
+                                        f"{dataset_root(spark, source_dir)}/envelope_landing")
+
+
+def generate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return generate.generate_customers(_customers(spark, source_dir), 50, SEED, AS_OF)
+
+
+def generate_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return generate.generate_products(_products(spark, source_dir), 30, SEED, AS_OF)
+
+
+def generate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders drawn over the landed customers and (priced) products."""
+    return generate.generate_orders(_customers(spark, source_dir), _products(spark, source_dir),
+                                    500, SEED, AS_OF)
+
+
+def generate_and_land(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing_plans.generate_and_land(
+        spark, _customers(spark, source_dir), _products(spark, source_dir),
+        f"{dataset_root(spark, source_dir)}/generated_landing", 50, 30, 500, SEED, AS_OF)
+
+
+# Incremental merge ----------------------------------------------------------------------
+
+def incremental_order_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the feed into the stored deduplicated orders table, 90 days of hourly batches
+    per step, resuming after the last merged batch; returns the stored table, typed."""
+    return incremental.merge_batches(spark, _feed(spark, source_dir),
+                                     f"{dataset_root(spark, source_dir)}/order_merge")

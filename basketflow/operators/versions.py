@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions import resolve_event_time
+from basketflow.functions import parse_money_strict, resolve_event_time
 
 ORDER_KEY = "order_id"
 # Landing columns compared, in this order, when two versions share the latest time.
@@ -60,3 +60,32 @@ def rank_key() -> Column:
         fields.append(F.col(c).isNull().alias(f"{c}_null"))
         fields.append(F.col(c).alias(c))
     return F.struct(*fields)
+
+
+def merge_versions(stored: DataFrame, incoming: DataFrame, key: str = ORDER_KEY) -> DataFrame:
+    """Stored preferred versions merged with new feed rows: for every key, the row the
+    ranking prefers among both. Both inputs carry the feed columns; the result carries the
+    feed columns plus the resolved times. Merging the same rows again changes nothing."""
+    feed_cols = [c for c in stored.columns if c not in (EVENT_TIME, RANK_TIME)]
+    both = stored.select(*feed_cols).unionByName(incoming.select(*feed_cols))
+    return keep_latest(with_event_times(both), key)
+
+
+def order_contributions(winners: DataFrame) -> DataFrame:
+    """Per UTC order day, the additive parts of daily revenue contributed by winning order
+    rows: distinct (non-NULL) orders, rows, sum and count of known totals.
+
+    Winners are unique per order id, so counting non-NULL ids counts distinct orders, and the
+    parts can be added and subtracted as versions change.
+    """
+    total = parse_order_total(F.col("order_total"))
+    return winners.groupBy(F.to_date(F.col(EVENT_TIME)).alias("order_date")).agg(
+        F.count("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(total).alias("revenue_sum"),
+        F.count(total).alias("revenue_n"),
+    )
+
+
+def parse_order_total(text: Column) -> Column:
+    return parse_money_strict(text, "order_total")

@@ -71,3 +71,23 @@ def test_job_matches_sql(spark, name, folder):
     job, sql = CASES[name]
     src = data_dir(folder)
     assert_same_rows(job(spark, src), src, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incremental_merge_matches_staged_orders(spark, folder, tmp_path):
+    from basketflow.plans import incremental
+    from basketflow.sources.landing import read_landing
+
+    src = data_dir(folder)
+    feed = read_landing(spark, src, "order_feed")
+    store = str(tmp_path / "store")
+    # Stop after two steps, then resume: the result must not depend on the interruption.
+    incremental.merge_batches(spark, feed, store, batches_per_step=1500, max_steps=2)
+    result = incremental.merge_batches(spark, feed, store, batches_per_step=1500)
+    assert_same_rows(result, src, incremental.INCREMENTAL_ORDER_MERGE_SQL)
+    # Applying every batch again changes nothing.
+    from basketflow.operators.staging import type_order_versions
+    from basketflow.operators.versions import merge_versions
+
+    again = type_order_versions(merge_versions(incremental.merged_table(spark, store), feed))
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, result.collect()), key=repr)
