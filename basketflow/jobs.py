@@ -210,7 +210,10 @@ def revenue_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_orders_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.daily_orders_approx(_fact_orders(spark, source_dir))
+    """Runs on the stored order fact: the estimate and the exact recount of small days are
+    two passes, and each should scan the fact rather than re-run the order dedup."""
+    facts = _store(spark, source_dir, "fact_orders", _fact_orders(spark, source_dir))
+    return kpis.daily_orders_approx(facts)
 
 
 def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -220,39 +220,38 @@ def daily_revenue_calendar(fact_orders: DataFrame, calendar: DataFrame) -> DataF
         F.col("aov"))
 
 
-def daily_orders_approx(fact_orders: DataFrame, rsd: float = 0.01,
+def daily_orders_approx(fact_orders: DataFrame, lg_config_k: int = 12,
                         exact_below: int = 100) -> DataFrame:
-    """Approximate distinct orders and customers per UTC order day.
+    """Approximate distinct orders and customers per UTC order day (NULL day included).
 
-    HyperLogLog++ sketches give the estimate in one partial aggregation. Small counts must
-    be exact, so days whose estimate falls under a margin above ``exact_below`` are counted
-    again exactly; only their rows take part in the second, small aggregation.
+    Each day keeps one HyperLogLog sketch per column (``2**lg_config_k`` buckets, a relative
+    standard error of about 1.6% at the default), merged across partitions like any partial
+    aggregate, so no order id is shuffled. Small counts must be exact: days whose estimate
+    is under a margin above ``exact_below`` are recounted exactly, and only their rows take
+    part in that second, small aggregation.
     """
-    day = F.to_date("order_created_at").alias("order_date")
-    approx = fact_orders.groupBy(day).agg(
-        F.approx_count_distinct("order_id", rsd).alias("orders_est"),
-        F.approx_count_distinct("customer_id", rsd).alias("customers_est"))
+    days = fact_orders.select(F.to_date("order_created_at").alias("order_date"), "order_id",
+                              "customer_id")
+    approx = days.groupBy("order_date").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k)).alias("orders_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("customers_est"))
     margin = int(exact_below * 1.5) + 10
-    small = approx.where((F.col("orders_est") < margin) | (F.col("customers_est") < margin))
+    small = approx.where((F.col("orders_est") < margin) | (F.col("customers_est") < margin)).select(
+        F.col("order_date").alias("small_date"))
     # Bounded: at most one row per UTC day in the data's time span (36,600 per century).
-    small_rows = fact_orders.withColumn("order_date", F.to_date("order_created_at")).join(
-        F.broadcast(small.select("order_date")), "order_date", "left_semi")
-    exact = small_rows.groupBy("order_date").agg(
+    small_rows = days.join(F.broadcast(small), F.col("order_date").eqNullSafe(F.col("small_date")),
+                           "left_semi")
+    exact = small_rows.groupBy(F.col("order_date").alias("exact_date")).agg(
         F.count_distinct("order_id").alias("orders_exact"),
         F.count_distinct("customer_id").alias("customers_exact"))
-    null_day = fact_orders.where(F.col("order_created_at").isNull()).agg(
-        F.count_distinct("order_id").alias("orders_exact"),
-        F.count_distinct("customer_id").alias("customers_exact")).withColumn(
-        "order_date", F.lit(None).cast("date"))
-    exact = exact.unionByName(null_day)
-    joined = approx.join(exact, approx["order_date"].eqNullSafe(exact["order_date"]), "left")
+    joined = approx.join(exact, F.col("order_date").eqNullSafe(F.col("exact_date")), "left")
 
     def pick(exact_col: str, est_col: str, name: str) -> F.Column:
         return F.when(F.col(est_col) < margin, F.col(exact_col)).otherwise(
             F.col(est_col)).cast("double").alias(name)
 
     return joined.select(
-        approx["order_date"],
+        "order_date",
         pick("orders_exact", "orders_est", "orders_approx"),
         pick("customers_exact", "customers_est", "customers_approx"))
 

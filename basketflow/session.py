@@ -36,7 +36,8 @@ def build_session(master: str | None = None, app_name: str = "basketflow",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**PIPELINE_CONF, "spark.ui.enabled": "false", **(extra or {})}.items():
+    for key, value in {**PIPELINE_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false",
+                       **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def materialize_table(df: DataFrame, path: str) -> DataFrame:
@@ -29,16 +28,12 @@ class EmptyLoadError(RuntimeError):
 def load_landing(df: DataFrame, path: str, allow_empty: bool = False) -> int:
     """Replace a landing table whole and return the number of rows written.
 
-    The count is observed while writing, in the same job. An empty frame is refused unless
-    ``allow_empty`` is set, so a failed upstream step cannot silently blank a table; in that
-    case nothing is written and the existing table stays as it was.
+    An empty frame is refused unless ``allow_empty`` is set, so a failed upstream step
+    cannot silently blank a table; in that case nothing is written and the existing table
+    stays as it was.
     """
-    from pyspark.sql import Observation
-
-    probe = df.limit(1).count()
-    if probe == 0 and not allow_empty:
+    if not allow_empty and df.isEmpty():
         raise EmptyLoadError(f"refusing to replace {path} with an empty frame")
-    observation = Observation("load")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").parquet(path)
-    return int(observation.get["rows"])
+    df.write.mode("overwrite").parquet(path)
+    # Parquet keeps row counts in its file footers, so this count reads no data pages.
+    return df.sparkSession.read.parquet(path).count()
