@@ -20,7 +20,9 @@ def parse_time_text(text: Column) -> Column:
     February 30 or 24:00. A date followed directly by a zone gets midnight inserted first,
     since the cast does not read that form.
     """
-    date_with_zone = (F.length(text) > 10) & F.substring(text, 11, 1).isin("Z", "+", "-")
+    # Among accepted texts only a date followed by Z (11 characters) or by an offset (16)
+    # has one of these lengths.
+    date_with_zone = F.length(text).isin(11, 16)
     normalized = F.when(
         date_with_zone,
         F.concat(F.substring(text, 1, 10), F.lit("T00:00:00"), F.substring(text, 11, 6)),

@@ -8,6 +8,8 @@ return a scan of what was written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import audits, kpis, marts, quality, staging
@@ -50,6 +52,14 @@ def _stg_orders(spark, source_dir):
     return staging.stg_orders(_feed(spark, source_dir))
 
 
+def _orders_snapshot(spark, source_dir) -> DataFrame:
+    """Typed preferred versions, written once for a job that reads orders in several
+    branches: each branch then scans the snapshot instead of re-running the dedup shuffle
+    over the whole feed. A fresh folder per run keeps concurrent jobs apart."""
+    path = f"{dataset_root(spark, source_dir)}/_work/stg_orders-{uuid.uuid4().hex[:12]}"
+    return materialize_table(_stg_orders(spark, source_dir).drop("_raw_payload"), path)
+
+
 def _fact_orders(spark, source_dir):
     return marts.fact_orders(_stg_orders(spark, source_dir))
 
@@ -108,7 +118,7 @@ def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_orders_from_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = _stg_orders(spark, source_dir)
+    orders = _orders_snapshot(spark, source_dir)
     return _store(spark, source_dir, "fact_orders_from_items",
                   marts.fact_orders_from_items(marts.fact_order_items(orders), orders))
 
@@ -134,7 +144,7 @@ def daily_revenue_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = _stg_orders(spark, source_dir)
+    orders = _orders_snapshot(spark, source_dir)
     return _store(spark, source_dir, "monthly_revenue_by_category",
                   kpis.monthly_revenue_by_category(marts.fact_order_items(orders),
                                                    _dim_products(spark, source_dir),
@@ -142,12 +152,12 @@ def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def customer_ltv_30d(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark, source_dir, "customer_ltv_30d",
-                  kpis.customer_ltv_30d(_fact_orders(spark, source_dir)))
+    facts = marts.fact_orders(_orders_snapshot(spark, source_dir))
+    return _store(spark, source_dir, "customer_ltv_30d", kpis.customer_ltv_30d(facts))
 
 
 def customer_ltv_90d(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.customer_ltv_90d(_fact_orders(spark, source_dir))
+    return kpis.customer_ltv_90d(marts.fact_orders(_orders_snapshot(spark, source_dir)))
 
 
 def top_products_90d(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,7 +176,7 @@ def top_products_by_category_90d(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def category_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = _stg_orders(spark, source_dir)
+    orders = _orders_snapshot(spark, source_dir)
     monthly = kpis.monthly_revenue_by_category(
         marts.fact_order_items(orders), _dim_products(spark, source_dir), marts.fact_orders(orders))
     return kpis.category_contribution(monthly)
@@ -190,7 +200,8 @@ def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_cohort_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.customer_cohort_ltv(kpis.customer_ltv_30d(_fact_orders(spark, source_dir)))
+    facts = marts.fact_orders(_orders_snapshot(spark, source_dir))
+    return kpis.customer_cohort_ltv(kpis.customer_ltv_30d(facts))
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,7 +209,7 @@ def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_new_vs_returning(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.daily_new_vs_returning(_fact_orders(spark, source_dir))
+    return kpis.daily_new_vs_returning(marts.fact_orders(_orders_snapshot(spark, source_dir)))
 
 
 def order_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,7 +238,7 @@ def _staging_relations(spark, source_dir):
 
 
 def _marts_relations(spark, source_dir):
-    orders = _stg_orders(spark, source_dir)
+    orders = _orders_snapshot(spark, source_dir)
     return {
         "dim_customers": _dim_customers(spark, source_dir),
         "dim_products": _dim_products(spark, source_dir),
@@ -237,7 +248,7 @@ def _marts_relations(spark, source_dir):
 
 
 def _kpi_relations(spark, source_dir):
-    orders = _stg_orders(spark, source_dir)
+    orders = _orders_snapshot(spark, source_dir)
     items, facts = marts.fact_order_items(orders), marts.fact_orders(orders)
     products = _dim_products(spark, source_dir)
     return {
@@ -262,8 +273,10 @@ def check_kpi_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     rel = _staging_relations(spark, source_dir)
-    rel["fact_order_items"] = marts.fact_order_items(rel["stg_orders"])
-    rel["fact_orders"] = marts.fact_orders(rel["stg_orders"])
+    orders = _orders_snapshot(spark, source_dir)
+    rel["stg_orders"] = orders
+    rel["fact_order_items"] = marts.fact_order_items(orders)
+    rel["fact_orders"] = marts.fact_orders(orders)
     keys = [("stg_customers", "customer_id"), ("stg_products", "product_id"),
             ("stg_orders", "order_id"), ("fact_order_items", "order_item_id"),
             ("fact_orders", "order_id")]
@@ -284,7 +297,7 @@ def revenue_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = _stg_orders(spark, source_dir)
+    orders = _orders_snapshot(spark, source_dir)
     items, facts = marts.fact_order_items(orders), marts.fact_orders(orders)
     products = _dim_products(spark, source_dir)
     return quality.kpi_total_reconciliation(

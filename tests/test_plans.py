@@ -52,9 +52,8 @@ def test_dedup_keeps_a_partial_top_one_before_the_shuffle(spark):
 def test_lifetime_value_uses_no_window_over_a_customer(spark):
     text = plan(jobs.customer_ltv_90d(spark, data_dir(SRC)))
     windows = [line for line in text.splitlines() if line.strip().startswith("(") and " Window" in line]
-    # The only window is the order dedup (partitioned by order id).
+    # No window is partitioned by customer: a hot customer never lands in one task.
     assert all("customer_id" not in w for w in windows)
-    assert text.count("row_number()") >= 1
 
 
 def test_rolling_revenue_windows_daily_sums(spark):
