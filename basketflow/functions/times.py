@@ -51,3 +51,25 @@ def year_month(ts_or_date: Column) -> Column:
 def day_of_week(date: Column) -> Column:
     """1 for Sunday to 7 for Saturday, as a bigint."""
     return F.dayofweek(date).cast("bigint")
+
+
+# Reference SQL (DuckDB) for the same parsing, used by the tests' reference statements.
+
+# Accepted time text with field ranges spelled out; DuckDB itself would read 24:00:00.
+_SQL_TIME_PATTERN = (
+    r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)?"
+    r"(Z|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))?"
+)
+
+
+def sql_parse_time(col: str) -> str:
+    """DuckDB expression: UTC timestamp of accepted time text, else NULL."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{_SQL_TIME_PATTERN}') THEN "
+        f"try_cast(replace(regexp_replace({col}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', ''), 'T', ' ') AS TIMESTAMP)"
+        f" - to_minutes(CASE WHEN regexp_matches({col}, '[+-][0-9]{{2}}:[0-9]{{2}}$') THEN "
+        f"(CASE WHEN substr({col}, -6, 1) = '-' THEN -1 ELSE 1 END) * "
+        f"(CAST(substr({col}, -5, 2) AS INTEGER) * 60 + CAST(substr({col}, -2, 2) AS INTEGER)) "
+        f"ELSE 0 END) END"
+    )

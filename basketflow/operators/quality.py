@@ -335,3 +335,26 @@ SELECT order_id, customer_id, product_id, quantity, unit_price, order_total, ord
          WHEN unit_price < 0 OR order_total < 0 THEN 'negative_price' END AS rejection_reason
 FROM stg_orders
 """)
+
+
+def _failed_count(check_sql: str) -> str:
+    return f"SELECT CAST(count_if(NOT passed) AS BIGINT) AS n FROM ({check_sql})"
+
+
+# The gated refresh: a layer that fails stops the layers after it.
+REFRESH_ALL_LAYERS_SQL = f"""
+WITH s AS ({_failed_count(CHECK_STAGING_LAYER_SQL)}),
+m AS ({_failed_count(CHECK_MARTS_LAYER_SQL)}),
+k AS ({_failed_count(CHECK_KPI_LAYER_SQL)})
+SELECT 'staging' AS layer, CASE WHEN s.n > 0 THEN 'failed' ELSE 'passed' END AS status,
+    s.n AS failed_checks
+FROM s
+UNION ALL
+SELECT 'marts', CASE WHEN s.n > 0 THEN 'skipped' WHEN m.n > 0 THEN 'failed' ELSE 'passed' END,
+    CASE WHEN s.n > 0 THEN 0 ELSE m.n END
+FROM s, m
+UNION ALL
+SELECT 'kpis', CASE WHEN s.n > 0 OR m.n > 0 THEN 'skipped' WHEN k.n > 0 THEN 'failed' ELSE 'passed' END,
+    CASE WHEN s.n > 0 OR m.n > 0 THEN 0 ELSE k.n END
+FROM s, m, k
+"""

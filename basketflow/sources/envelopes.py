@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions import DECIMAL_TEXT_PATTERN, parse_time_text
+from basketflow.functions.times import sql_parse_time
 
 
 @dataclass(frozen=True)
@@ -119,3 +120,66 @@ LANDING_COLUMNS = {
     "customers": ["customer_id", "first_name", "last_name", "email", "created_at"],
     "products": ["product_id", "product_name", "category", "price", "created_at"],
 }
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB over record_envelopes), used by the tests.
+
+def _envelope_sql(spec: EntitySpec) -> str:
+    record_ok = _record_ok_sql(spec)
+    text_cols = [f for f in spec.text_fields if f != spec.time_field]
+    time_text = f"json_extract_string(rec, '$.{spec.time_field}')"
+    select = ",\n    ".join(
+        [f"json_extract_string(rec, '$.{f}') AS {f}" for f in text_cols]
+        + [f"CAST(json_extract_string(rec, '$.{f}') AS DECIMAL(18,2)) AS {f}" for f in spec.number_fields]
+        + [f"{sql_parse_time(time_text)} AS {spec.time_field}"])
+    return f"""
+WITH accepted AS ({_accepted_docs_sql(spec, record_ok)}
+), exploded AS (
+    SELECT doc_id, CAST(unnest(range(len(records))) AS INTEGER) AS record_no,
+        unnest(records) AS rec
+    FROM accepted
+)
+SELECT doc_id, record_no,
+    {select}
+FROM exploded
+"""
+
+
+def _record_ok_sql(spec: EntitySpec) -> str:
+    checks = [f"coalesce(json_type(r, '$.{f}') = 'VARCHAR', false)" for f in spec.text_fields]
+    for f in spec.number_fields:
+        checks.append(
+            f"(coalesce(json_type(r, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false) OR "
+            f"(coalesce(json_type(r, '$.{f}') = 'VARCHAR', false) AND "
+            f"regexp_full_match(json_extract_string(r, '$.{f}'), '-?[0-9]+(\\.[0-9]+)?')))")
+    return " AND ".join(["coalesce(json_type(r) = 'OBJECT', false)"] + checks)
+
+
+def _accepted_docs_sql(spec: EntitySpec, record_ok: str) -> str:
+    """Accepted documents of one entity with their record lists."""
+    return f"""
+    WITH docs AS (
+        SELECT DISTINCT ON (doc_id) doc_id, body FROM record_envelopes WHERE entity = '{spec.entity}'
+    ), lists AS (
+        SELECT doc_id, json_extract(body, '$.{spec.entity}[*]') AS records FROM docs
+        WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+          AND json_type(body, '$.{spec.entity}') = 'ARRAY'
+    )
+    SELECT doc_id, records FROM lists
+    WHERE coalesce(list_bool_and(list_transform(records, lambda r: {record_ok})), true)"""
+
+
+INGEST_CUSTOMER_ENVELOPES_SQL = _envelope_sql(CUSTOMERS)
+INGEST_PRODUCT_ENVELOPES_SQL = _envelope_sql(PRODUCTS)
+
+
+def _land_report_row(spec: EntitySpec) -> str:
+    return (f"SELECT '{spec.entity}' AS table_name, "
+            f"(SELECT CAST(count(*) AS BIGINT) FROM ({_envelope_sql(spec)})) AS rows_loaded, "
+            f"CAST((SELECT count(DISTINCT doc_id) FROM record_envelopes WHERE entity = '{spec.entity}')"
+            f" - (SELECT count(*) FROM ({_accepted_docs_sql(spec, _record_ok_sql(spec))})) AS BIGINT)"
+            f" AS docs_rejected")
+
+
+INGEST_AND_LAND_ENVELOPES_SQL = _land_report_row(CUSTOMERS) + "\nUNION ALL\n" + _land_report_row(PRODUCTS)

@@ -52,3 +52,12 @@ def stream_landing_envelopes(spark: SparkSession, source: str, target: str,
             F.lit(spec.entity).alias("entity"), "doc_id", "record_no",
             F.col(ID_FIELD[spec.entity]).alias("record_id")))
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB over record_envelopes) for the landed rows after the whole stream.
+STREAM_LANDING_ENVELOPES_SQL = f"""
+SELECT 'customers' AS entity, doc_id, record_no, customer_id AS record_id
+FROM ({env.INGEST_CUSTOMER_ENVELOPES_SQL})
+UNION ALL
+SELECT 'products', doc_id, record_no, product_id FROM ({env.INGEST_PRODUCT_ENVELOPES_SQL})
+"""

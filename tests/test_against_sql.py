@@ -7,6 +7,7 @@ import pytest
 
 from basketflow import jobs
 from basketflow.operators import audits, kpis, marts, quality, staging
+from basketflow.sources import envelopes
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 
@@ -57,7 +58,14 @@ CASES = {
                                  quality.KPI_TOTAL_RECONCILIATION_SQL),
     "quarantine_invalid_orders": (jobs.quarantine_invalid_orders,
                                   quality.QUARANTINE_INVALID_ORDERS_SQL),
+    "refresh_all_layers": (jobs.refresh_all_layers, quality.REFRESH_ALL_LAYERS_SQL),
     "landing_row_counts": (jobs.landing_row_counts, audits.LANDING_ROW_COUNTS_SQL),
+    "ingest_customer_envelopes": (jobs.ingest_customer_envelopes,
+                                  envelopes.INGEST_CUSTOMER_ENVELOPES_SQL),
+    "ingest_product_envelopes": (jobs.ingest_product_envelopes,
+                                 envelopes.INGEST_PRODUCT_ENVELOPES_SQL),
+    "ingest_and_land_envelopes": (jobs.ingest_and_land_envelopes,
+                                  envelopes.INGEST_AND_LAND_ENVELOPES_SQL),
     "order_feed_type_audit": (jobs.order_feed_type_audit, audits.ORDER_FEED_TYPE_AUDIT_SQL),
     "landing_freshness": (jobs.landing_freshness, audits.LANDING_FRESHNESS_SQL),
     "late_arriving_orders": (jobs.late_arriving_orders, audits.LATE_ARRIVING_ORDERS_SQL),
