@@ -35,3 +35,9 @@ def ratio_2dp(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator rounded half away from zero to 2 places; NULL when the
     denominator is 0 or either side is NULL."""
     return F.round(F.try_divide(numerator, denominator), 2)
+
+
+def money_from_float(value: Column) -> Column:
+    """A float amount to decimal(18,2), rounded half up from its printed (shortest) form, so
+    1.005 becomes 1.01 rather than the 1.00 its binary value would round to."""
+    return value.cast("string").cast("decimal(18,2)")

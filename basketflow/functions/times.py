@@ -30,6 +30,14 @@ def parse_time_text(text: Column) -> Column:
     return F.when(text.rlike(TIME_TEXT_PATTERN), normalized.try_cast("timestamp"))
 
 
+def parse_time_strict(text: Column, name: str) -> Column:
+    """Accepted time text to a timestamp; NULL stays NULL and anything malformed fails the
+    job instead of landing a NULL that no check traces back."""
+    parsed = parse_time_text(text)
+    return F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(
+        F.raise_error(F.concat(F.lit(f"malformed {name}: "), text)))
+
+
 def resolve_event_time(primary: Column, fallback: Column) -> Column:
     """Parse the first text that is present: ``primary`` unless it is NULL, else ``fallback``.
 

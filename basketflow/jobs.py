@@ -139,16 +139,18 @@ def product_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 # KPIs ----------------------------------------------------------------------------------
 
 def daily_revenue_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark, source_dir, "daily_revenue_by_date",
-                  kpis.daily_revenue_by_date(_fact_orders(spark, source_dir)))
+    """Stored daily KPI, presented by date (a stored table keeps no order of its own)."""
+    return kpis.sort_daily(_store(spark, source_dir, "daily_revenue_by_date",
+                                  kpis.daily_revenue_by_date(_fact_orders(spark, source_dir))))
 
 
 def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = _orders_snapshot(spark, source_dir)
-    return _store(spark, source_dir, "monthly_revenue_by_category",
-                  kpis.monthly_revenue_by_category(marts.fact_order_items(orders),
-                                                   _dim_products(spark, source_dir),
-                                                   marts.fact_orders(orders)))
+    stored = _store(spark, source_dir, "monthly_revenue_by_category",
+                    kpis.monthly_revenue_by_category(marts.fact_order_items(orders),
+                                                     _dim_products(spark, source_dir),
+                                                     marts.fact_orders(orders)))
+    return kpis.sort_monthly_by_category(stored)
 
 
 def customer_ltv_30d(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,6 +43,17 @@ def daily_revenue_by_date(fact_orders: DataFrame) -> DataFrame:
         ratio_2dp(F.col("revenue"), F.col("orders")).cast("decimal(38,2)").alias("aov"))
 
 
+def sort_daily(daily: DataFrame) -> DataFrame:
+    """Presentation order of the daily KPI: date ascending, the NULL day first."""
+    return daily.orderBy(F.col("order_date").asc_nulls_first())
+
+
+def sort_monthly_by_category(monthly: DataFrame) -> DataFrame:
+    """Presentation order of the monthly category KPI: month descending, then the order
+    count descending (not revenue)."""
+    return monthly.orderBy(F.col("year_month").desc(), F.col("orders").desc())
+
+
 def monthly_revenue(fact_orders: DataFrame) -> DataFrame:
     """Distinct orders, revenue and average order value per order month (NULL month for
     orders without a time)."""

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.functions import DECIMAL_TEXT_PATTERN, parse_time_text
+from basketflow.functions import DECIMAL_TEXT_PATTERN, parse_time_strict
 from basketflow.functions.times import sql_parse_time
 
 
@@ -78,14 +78,6 @@ def rejected_documents(checked: DataFrame) -> DataFrame:
         "doc_id", "entity", "received_at", "reason", "body")
 
 
-def _strict_time(text: Column, field: str) -> Column:
-    """Time text of an accepted record; malformed text fails the job rather than landing a
-    NULL that no check would trace back to its document."""
-    parsed = parse_time_text(text)
-    return F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit(f"malformed {field} in an accepted document: "), text)))
-
-
 def unwrap_records(checked: DataFrame, spec: EntitySpec) -> DataFrame:
     """One typed row per record of an accepted document, with its 0-based position."""
     accepted = checked.where(F.col("reason").isNull())
@@ -94,7 +86,7 @@ def unwrap_records(checked: DataFrame, spec: EntitySpec) -> DataFrame:
     for field in spec.text_fields:
         text = F.variant_get(F.col("_r"), f"$.{field}", "string")
         if field == spec.time_field:
-            cols.append(_strict_time(text, field).alias(field))
+            cols.append(parse_time_strict(text, f"{field} in an accepted document").alias(field))
         else:
             cols.append(text.alias(field))
     for field in spec.number_fields:

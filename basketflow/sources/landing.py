@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketflow.functions import money_from_float, parse_time_strict
 from basketflow.schemas import LANDING
 
 
@@ -19,3 +21,13 @@ def read_landing(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Scan a stored relation written by one of the jobs."""
     return spark.read.parquet(path)
+
+
+def normalize_money(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Float money columns to decimal(18,2), half up from their printed form."""
+    return df.withColumns({c: money_from_float(F.col(c)) for c in cols})
+
+
+def normalize_timestamps(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Time text columns to timestamps; malformed text fails the load."""
+    return df.withColumns({c: parse_time_strict(F.col(c), c) for c in cols})

@@ -214,3 +214,24 @@ def test_repeated_product_row_doubles_item_revenue(spark):
                kpis.monthly_revenue_by_category(items, dim, orders).collect()}
     assert monthly[("2025-06", "Apparel")]["revenue"] == Decimal("100.00")
     assert monthly[("2025-06", "Apparel")]["orders"] == 1
+
+
+def test_money_and_time_normalisation(spark):
+    from basketflow.sources.landing import normalize_money, normalize_timestamps
+
+    df = spark.createDataFrame([(1.005, 2.675, "2025-03-04T12:00:00+02:00")], "a double, b double, t string")
+    row = normalize_timestamps(normalize_money(df, ["a", "b"]), ["t"]).collect()[0]
+    assert row["a"] == Decimal("1.01") and row["b"] == Decimal("2.68")
+    assert row["t"] == dt.datetime(2025, 3, 4, 10, 0, 0)
+    bad = spark.createDataFrame([("04/03/2025 10:15",)], "t string")
+    with pytest.raises(Exception, match="malformed t"):
+        normalize_timestamps(bad, ["t"]).collect()
+
+
+def test_presentation_orders(spark, shop):
+    daily = [r["order_date"] for r in kpis.sort_daily(kpis.daily_revenue_by_date(shop["orders"])).collect()]
+    assert daily == sorted(daily)
+    monthly = kpis.sort_monthly_by_category(
+        kpis.monthly_revenue_by_category(shop["items"], shop["products"], shop["orders"])).collect()
+    keys = [(r["year_month"], r["orders"]) for r in monthly]
+    assert keys == sorted(keys, reverse=True)
