@@ -85,7 +85,8 @@ def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every landed customer row, typed and cleaned (view ``stg_customers``)."""
-    return publish_view(staging.stg_customers(_customers(spark, source_dir), AS_OF), "stg_customers")
+    customers = staging.stg_customers(_customers(spark, source_dir), AS_OF)
+    return publish_view(customers, "stg_customers")
 
 
 def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,10 +97,12 @@ def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
 # Marts ---------------------------------------------------------------------------------
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension: staging customers without the payload (stored)."""
     return _store(spark, source_dir, "dim_customers", _dim_customers(spark, source_dir))
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension: staging products without the payload (stored)."""
     return _store(spark, source_dir, "dim_products", _dim_products(spark, source_dir))
 
 
@@ -110,29 +113,35 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item fact, one row per deduplicated order keyed ``order_id::product_id`` (stored)."""
     return _store(spark, source_dir, "fact_order_items", _items(spark, source_dir))
 
 
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order fact at order grain, default mode (stored)."""
     return _store(spark, source_dir, "fact_orders", _fact_orders(spark, source_dir))
 
 
 def fact_orders_from_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order fact rolled up from the item rows, with status and customer from staging (stored)."""
     orders = _orders_snapshot(spark, source_dir)
     return _store(spark, source_dir, "fact_orders_from_items",
                   marts.fact_orders_from_items(marts.fact_order_items(orders), orders))
 
 
 def fact_orders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose latest version is DELIVERED (filtered after the dedup)."""
     return marts.fact_orders_by_status(_fact_orders(spark, source_dir), ("DELIVERED",))
 
 
 def customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: days since sign-up, order count and revenue."""
     return marts.customer_metrics(_dim_customers(spark, source_dir),
                                   _fact_orders(spark, source_dir), AS_OF)
 
 
 def product_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: all-time units, item revenue and distinct orders."""
     return marts.product_metrics(_dim_products(spark, source_dir), _items(spark, source_dir))
 
 
@@ -145,6 +154,7 @@ def daily_revenue_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders and item revenue per order month and category (stored)."""
     orders = _orders_snapshot(spark, source_dir)
     stored = _store(spark, source_dir, "monthly_revenue_by_category",
                     kpis.monthly_revenue_by_category(marts.fact_order_items(orders),
@@ -154,30 +164,36 @@ def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def customer_ltv_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First order time per customer and revenue in the 30 days from it (stored)."""
     facts = marts.fact_orders(_orders_snapshot(spark, source_dir))
     return _store(spark, source_dir, "customer_ltv_30d", kpis.customer_ltv_30d(facts))
 
 
 def customer_ltv_90d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First order time per customer and revenue in the 90 days from it."""
     return kpis.customer_ltv_90d(marts.fact_orders(_orders_snapshot(spark, source_dir)))
 
 
 def top_products_90d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 known products with the highest item revenue since 90 days before as_of (stored)."""
     return _store(spark, source_dir, "top_products_90d",
                   kpis.top_products_90d(_items(spark, source_dir),
                                         _dim_products(spark, source_dir), AS_OF))
 
 
 def top_products_between(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 50 products by item revenue for orders in a fixed closed-open range (a snapshot)."""
     return kpis.top_products_between(_items(spark, source_dir), _dim_products(spark, source_dir))
 
 
 def top_products_by_category_90d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 10 products per category by item revenue since 90 days before as_of."""
     return kpis.top_products_by_category_90d(_items(spark, source_dir),
                                              _dim_products(spark, source_dir), AS_OF)
 
 
 def category_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's share of its month's item revenue."""
     orders = _orders_snapshot(spark, source_dir)
     monthly = kpis.monthly_revenue_by_category(
         marts.fact_order_items(orders), _dim_products(spark, source_dir), marts.fact_orders(orders))
@@ -185,40 +201,50 @@ def category_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rolling_customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer and order day, revenue of that day and of the trailing 30 days."""
     return kpis.rolling_customer_revenue(_fact_orders(spark, source_dir))
 
 
 def daily_revenue_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, revenue and average order value for every calendar day, zero on days without
+    orders."""
     return kpis.daily_revenue_calendar(_fact_orders(spark, source_dir),
                                        marts.dim_date(spark, AS_OF))
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders, revenue and average order value per order month."""
     return kpis.monthly_revenue(_fact_orders(spark, source_dir))
 
 
 def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buying customers and orders per order month."""
     return kpis.monthly_active_customers(_fact_orders(spark, source_dir))
 
 
 def customer_cohort_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and 30-day lifetime value per first-order month."""
     facts = marts.fact_orders(_orders_snapshot(spark, source_dir))
     return kpis.customer_cohort_ltv(kpis.customer_ltv_30d(facts))
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per first-order month: customers, repeat customers and their share."""
     return kpis.repeat_purchase_rate(_fact_orders(spark, source_dir))
 
 
 def daily_new_vs_returning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order day: orders of first-time, returning and unknown buyers."""
     return kpis.daily_new_vs_returning(marts.fact_orders(_orders_snapshot(spark, source_dir)))
 
 
 def order_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue per order day and exact status text."""
     return kpis.order_status_daily(_fact_orders(spark, source_dir))
 
 
 def revenue_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, revenue and order days per day of week (1 = Sunday)."""
     return kpis.revenue_by_weekday(_fact_orders(spark, source_dir))
 
 
@@ -230,6 +256,7 @@ def daily_orders_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value per month."""
     return kpis.order_value_quantiles(_fact_orders(spark, source_dir))
 
 
@@ -262,18 +289,22 @@ def _kpi_relations(spark, source_dir):
 
 
 def check_staging_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine staging column checks, one report row each."""
     return quality.check_report(_staging_relations(spark, source_dir), quality.STAGING_CHECKS)
 
 
 def check_marts_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The thirteen marts column checks, one report row each."""
     return quality.check_report(_marts_relations(spark, source_dir), quality.MARTS_CHECKS)
 
 
 def check_kpi_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six KPI column checks, one report row each."""
     return quality.check_report(_kpi_relations(spark, source_dir), quality.KPI_CHECKS)
 
 
 def duplicate_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values occurring more than once where a relation promises a unique key."""
     rel = _staging_relations(spark, source_dir)
     orders = _orders_snapshot(spark, source_dir)
     rel["stg_orders"] = orders
@@ -286,19 +317,23 @@ def duplicate_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order customer and product ids without a parent row, with their order counts."""
     rel = _staging_relations(spark, source_dir)
     return quality.orphan_order_keys(rel["stg_orders"], rel["stg_customers"], rel["stg_products"])
 
 
 def unexpected_order_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order statuses outside SHIPPED, DELIVERED and PROCESSING, with their counts."""
     return quality.unexpected_order_statuses(_stg_orders(spark, source_dir))
 
 
 def revenue_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deduplicated orders breaking 'total = price x quantity' or 'nothing negative'."""
     return quality.revenue_rule_violations(_stg_orders(spark, source_dir))
 
 
 def kpi_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the daily and monthly KPI revenue totals add up to their facts."""
     orders = _orders_snapshot(spark, source_dir)
     items, facts = marts.fact_order_items(orders), marts.fact_orders(orders)
     products = _dim_products(spark, source_dir)
@@ -322,6 +357,7 @@ def quarantine_invalid_orders(spark: SparkSession, source_dir: str) -> DataFrame
 # Audits --------------------------------------------------------------------------------
 
 def landing_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per landing table, repeated rows included."""
     return audits.landing_row_counts({
         "customer_records": _customers(spark, source_dir),
         "product_catalog": _products(spark, source_dir),
@@ -330,10 +366,12 @@ def landing_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_feed_type_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per typed feed column: NULL values and values that do not conform."""
     return audits.order_feed_type_audit(_feed(spark, source_dir))
 
 
 def landing_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest arrival per landing table and whether it is within 24 hours of as_of."""
     return audits.landing_freshness({
         "customer_records": (_customers(spark, source_dir), "created_at"),
         "product_catalog": (_products(spark, source_dir), "created_at"),
@@ -342,20 +380,24 @@ def landing_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_arriving_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing day: rows, timed rows, rows landing over 24 hours late, largest delay."""
     return audits.late_arriving_orders(_feed(spark, source_dir), 24)
 
 
 def order_version_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order id with several feed rows: versions, distinct times, tied top."""
     return audits.order_version_stats(_feed(spark, source_dir))
 
 
 # Layer builds --------------------------------------------------------------------------
 
 def build_staging_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the staging views, then report their nine checks."""
     return layers.build_staging_layer(spark, _landing(spark, source_dir), AS_OF).report
 
 
 def build_marts_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write dimensions, calendar and facts, then report their thirteen checks."""
     return layers.build_marts_layer(spark, _landing(spark, source_dir),
                                     dataset_root(spark, source_dir), AS_OF).report
 
@@ -369,6 +411,7 @@ def build_kpi_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and check staging, marts and KPIs in turn, stopping at the first failed layer."""
     return layers.refresh_all_layers(spark, _landing(spark, source_dir),
                                      dataset_root(spark, source_dir) + "/refresh", AS_OF)
 
@@ -400,15 +443,19 @@ def ingest_product_envelopes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_and_land_envelopes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land customers and products from the raw documents; rows loaded and documents rejected
+    per table."""
     return landing_plans.land_envelopes(spark, _envelopes(spark, source_dir),
                                         f"{dataset_root(spark, source_dir)}/envelope_landing")
 
 
 def generate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fifty seeded stand-in customers with names drawn from the landed customers."""
     return generate.generate_customers(_customers(spark, source_dir), 50, SEED, AS_OF)
 
 
 def generate_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Thirty seeded stand-in products with names drawn from the landed catalog."""
     return generate.generate_products(_products(spark, source_dir), 30, SEED, AS_OF)
 
 
@@ -419,6 +466,7 @@ def generate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def generate_and_land(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generate stand-in customers, products and orders and land them as three tables."""
     return landing_plans.generate_and_land(
         spark, _customers(spark, source_dir), _products(spark, source_dir),
         f"{dataset_root(spark, source_dir)}/generated_landing", 50, 30, 500, SEED, AS_OF)
