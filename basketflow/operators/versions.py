@@ -71,6 +71,31 @@ def merge_versions(stored: DataFrame, incoming: DataFrame, key: str = ORDER_KEY)
     return keep_latest(with_event_times(both), key)
 
 
+def _key_set(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(F.col(key).alias("_k")).distinct()
+
+
+def _with_keys(df: DataFrame, keys: DataFrame, how: str, key: str) -> DataFrame:
+    return df.join(keys, df[key].eqNullSafe(keys["_k"]), how).select(*df.columns)
+
+
+def upsert_versions(stored: DataFrame, incoming: DataFrame,
+                    key: str = ORDER_KEY) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge new feed rows into stored preferred versions, re-ranking only the keys the new
+    rows touch.
+
+    Returns (table, replaced, merged): the full new table, the stored rows of touched keys,
+    and their merged winners. Untouched stored rows pass through an anti join without being
+    sorted again; when the incoming key set is small, adaptive execution broadcasts it and
+    the stored table is not shuffled at all. NULL keys form one key.
+    """
+    keys = _key_set(incoming, key)
+    replaced = _with_keys(stored, keys, "left_semi", key)
+    merged = merge_versions(replaced, incoming, key)
+    table = _with_keys(stored, keys, "left_anti", key).unionByName(merged)
+    return table, replaced, merged
+
+
 def order_contributions(winners: DataFrame) -> DataFrame:
     """Per UTC order day, the additive parts of daily revenue contributed by winning order
     rows: distinct (non-NULL) orders, rows, sum and count of known totals.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketflow.operators.staging import STG_ORDERS_SQL, type_order_versions
-from basketflow.operators.versions import keep_latest, merge_versions, with_event_times
+from basketflow.operators.versions import keep_latest, upsert_versions, with_event_times
 
 LOG_SCHEMA = T.StructType([
     T.StructField("step", T.LongType()),
@@ -64,7 +64,7 @@ def merge_batches(spark: SparkSession, feed: DataFrame, store: str,
             if current is None:
                 merged = keep_latest(with_event_times(rows))
             else:
-                merged = merge_versions(current, rows)
+                merged, _, _ = upsert_versions(current, rows)
             step += 1
             merged.write.mode("overwrite").parquet(f"{store}/versions/step={step}")
             spark.createDataFrame([(step, start, min(end, hi))], LOG_SCHEMA).coalesce(1).write \

@@ -18,10 +18,9 @@ from basketflow.functions import ratio_2dp
 from basketflow.operators.kpis import DAILY_REVENUE_BY_DATE_SQL
 from basketflow.operators.staging import type_order_versions
 from basketflow.operators.versions import (
-    ORDER_KEY,
     keep_latest,
-    merge_versions,
     order_contributions,
+    upsert_versions,
     with_event_times,
 )
 from basketflow.plans.incremental import INCREMENTAL_ORDER_MERGE_SQL
@@ -70,14 +69,6 @@ def read_feed_stream(spark: SparkSession, source: str, files_per_trigger: int =
             .parquet(source))
 
 
-def _null_safe_keys(batch: DataFrame) -> DataFrame:
-    return batch.select(F.col(ORDER_KEY).alias("_k")).distinct()
-
-
-def _touching(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return df.join(keys, df[ORDER_KEY].eqNullSafe(keys["_k"]), how).select(*df.columns)
-
-
 def apply_order_batch(store: VersionedStore, batch: DataFrame, batch_id: int,
                       with_daily: bool) -> None:
     """Merge one micro-batch of feed rows into the stored winners (and the daily table)."""
@@ -91,10 +82,7 @@ def apply_order_batch(store: VersionedStore, batch: DataFrame, batch_id: int,
             tables["daily"] = order_contributions(winners)
         store.commit(batch_id, tables)
         return
-    keys = _null_safe_keys(batch)
-    old_touched = _touching(old, keys, "left_semi")
-    new_touched = merge_versions(old_touched, batch)
-    winners = _touching(old, keys, "left_anti").unionByName(new_touched)
+    winners, old_touched, new_touched = upsert_versions(old, batch)
     tables = {"orders": winners}
     if with_daily:
         delta = order_contributions(new_touched).unionByName(
