@@ -91,3 +91,46 @@ def test_daily_revenue_adds_up_to_the_fact_total(spark, rows):
     total = facts.agg({"order_total": "sum"}).collect()[0][0]
     daily = kpis.daily_revenue_by_date(facts).agg({"revenue": "sum"}).collect()[0][0]
     assert (total or Decimal(0)) == (daily or Decimal(0))
+
+
+# Order facts whose times sit on and around the lifetime-value window's edges.
+BASE = dt.datetime(2025, 1, 1, 12, 0, 0)
+OFFSETS = [dt.timedelta(0), dt.timedelta(seconds=1), dt.timedelta(days=29, hours=23),
+           dt.timedelta(days=30) - dt.timedelta(microseconds=1), dt.timedelta(days=30),
+           dt.timedelta(days=30, hours=1), dt.timedelta(days=31), dt.timedelta(hours=-3)]
+fact_row = st.tuples(
+    st.sampled_from(["C1", "C2", "C3", None]),
+    st.one_of(st.none(), st.sampled_from(OFFSETS)),
+    st.one_of(st.none(), st.sampled_from([Decimal("1.00"), Decimal("2.50"), Decimal("-4.00")])),
+)
+
+
+def py_ltv(rows, days):
+    firsts = {}
+    for c, t, _ in rows:
+        if t is not None:
+            cur = firsts.get(c)
+            firsts[c] = t if cur is None else min(cur, t)
+        else:
+            firsts.setdefault(c, None)
+    out = []
+    for c, first in firsts.items():
+        total = Decimal("0.00")
+        if c is not None and first is not None:
+            for c2, t, v in rows:
+                if c2 == c and t is not None and v is not None and first <= t < first + dt.timedelta(days=days):
+                    total += v
+        out.append((c, first, total))
+    return sorted(out, key=repr)
+
+
+@SETTINGS
+@given(st.lists(fact_row, min_size=0, max_size=14))
+def test_lifetime_value_day_split_matches_plain_python(spark, rows):
+    facts = [(f"O{i}", 1, v, None if t is None else BASE + t, "SHIPPED", c)
+             for i, (c, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(facts, "order_id string, items_count bigint, order_total decimal(18,2), "
+                                      "order_created_at timestamp, order_status string, customer_id string")
+    expected = py_ltv([(c, None if t is None else BASE + t, v) for c, t, v in rows], 30)
+    got = sorted((tuple(r) for r in kpis.customer_ltv_30d(df).collect()), key=repr)
+    assert got == expected
