@@ -49,19 +49,6 @@ def keep_latest(ranked: DataFrame, key: str = ORDER_KEY) -> DataFrame:
     return ranked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def rank_key() -> Column:
-    """Orderable struct with the same order as :func:`version_order`, smallest first.
-
-    Used where the preferred version must be chosen by an aggregate (streaming state, merge
-    of stored and new rows) instead of a window.
-    """
-    fields = [F.coalesce(-F.unix_micros(F.col(RANK_TIME)), F.lit(2**63 - 1)).alias("t")]
-    for c in TIE_BREAK_COLUMNS:
-        fields.append(F.col(c).isNull().alias(f"{c}_null"))
-        fields.append(F.col(c).alias(c))
-    return F.struct(*fields)
-
-
 def merge_versions(stored: DataFrame, incoming: DataFrame, key: str = ORDER_KEY) -> DataFrame:
     """Stored preferred versions merged with new feed rows: for every key, the row the
     ranking prefers among both. Both inputs carry the feed columns; the result carries the
@@ -113,4 +100,5 @@ def order_contributions(winners: DataFrame) -> DataFrame:
 
 
 def parse_order_total(text: Column) -> Column:
+    """Strict decimal(18,2) of a feed row's total text."""
     return parse_money_strict(text, "order_total")
