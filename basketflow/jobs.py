@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketflow.operators import audits, kpis, marts, quality, staging
 from basketflow.plans import incremental
@@ -176,9 +177,10 @@ def customer_ltv_90d(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_products_90d(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 50 known products with the highest item revenue since 90 days before as_of (stored)."""
-    return _store(spark, source_dir, "top_products_90d",
-                  kpis.top_products_90d(_items(spark, source_dir),
-                                        _dim_products(spark, source_dir), AS_OF))
+    stored = _store(spark, source_dir, "top_products_90d",
+                    kpis.top_products_90d(_items(spark, source_dir),
+                                          _dim_products(spark, source_dir), AS_OF))
+    return kpis.sort_top(stored, "revenue_90d")
 
 
 def top_products_between(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,8 +190,9 @@ def top_products_between(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_products_by_category_90d(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top 10 products per category by item revenue since 90 days before as_of."""
-    return kpis.top_products_by_category_90d(_items(spark, source_dir),
-                                             _dim_products(spark, source_dir), AS_OF)
+    top = kpis.top_products_by_category_90d(_items(spark, source_dir),
+                                            _dim_products(spark, source_dir), AS_OF)
+    return top.orderBy(F.col("category").asc_nulls_first(), "rank")
 
 
 def category_contribution(spark: SparkSession, source_dir: str) -> DataFrame:

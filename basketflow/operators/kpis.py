@@ -333,11 +333,17 @@ def _product_totals(items: DataFrame, products: DataFrame, with_category: bool =
         F.sum("qty").cast("bigint").alias("quantity_sold"))
 
 
-def _top_order() -> list[F.Column]:
-    return [F.col("revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last(),
+def _top_order(revenue: str = "revenue") -> list[F.Column]:
+    return [F.col(revenue).desc_nulls_last(), F.col("product_id").asc_nulls_last(),
             F.col("product_name").asc_nulls_last()]
 
 
+def sort_top(top: DataFrame, revenue: str = "revenue") -> DataFrame:
+    """Presentation order of a top-products table: revenue descending (NULL last), then
+    product id and name."""
+    return top.orderBy(*_top_order(revenue))
+
+
 def top_products_since(items: DataFrame, products: DataFrame, as_of=None, days: int = 90,
                        k: int = 50) -> DataFrame:
     """The ``k`` known products with the highest item revenue from ``as_of - days x 24h``
