@@ -89,32 +89,60 @@ def duplicated_values(df: DataFrame, column: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1))
 
 
+def _stack_rows(agg: DataFrame, relation: str, rows: list[tuple[str, str, str]]) -> DataFrame:
+    """Turn one aggregated row of failure counts into report rows (column, check, count)."""
+    stack = ", ".join(f"'{col}', '{check}', {name}" for col, check, name in rows)
+    return agg.selectExpr(f"stack({len(rows)}, {stack}) AS (column_name, check_name, failures)") \
+        .select(F.lit(relation).alias("relation"), "column_name", "check_name", "failures")
+
+
+def _relation_checks(df: DataFrame, relation: str, checks: list[ColumnCheck]) -> DataFrame:
+    """Failures of one relation's checks, as (relation, column_name, check_name, failures).
+
+    With one uniqueness check, a single grouped pass by that key answers everything: the
+    per-key counts give the duplicated keys, and NULL counts of any column are summed from the
+    same groups. The relation is read and shuffled once, and the counts combine partially
+    before the shuffle, so a hot key costs nothing extra. Otherwise one plain aggregation
+    counts the NULLs and each uniqueness check is its own grouped count.
+    """
+    unique = [c for c in checks if c.check == "unique"]
+    nulls = [c for c in checks if c.check == "not_null"]
+    if len(unique) == 1:
+        key = unique[0].column
+        per_key = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.count_if(F.col(c.column).isNull()).alias(f"_null{i}") for i, c in enumerate(nulls)])
+        totals, rows = [], []
+        for i, c in enumerate(checks):
+            if c.check == "unique":
+                totals.append(F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias(f"f{i}"))
+            else:
+                totals.append(F.coalesce(F.sum(f"_null{nulls.index(c)}"), F.lit(0)).alias(f"f{i}"))
+            rows.append((c.column, c.check, f"f{i}"))
+        return _stack_rows(per_key.agg(*totals), relation, rows)
+    parts = []
+    if nulls:
+        agg = df.agg(*[null_failures(df, c.column).alias(f"f{i}") for i, c in enumerate(nulls)])
+        parts.append(_stack_rows(agg, relation,
+                                 [(c.column, c.check, f"f{i}") for i, c in enumerate(nulls)]))
+    for c in unique:
+        dup = duplicated_values(df, c.column).agg(F.count(F.lit(1)).alias("f"))
+        parts.append(_stack_rows(dup, relation, [(c.column, c.check, "f")]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def check_report(relations: dict[str, DataFrame], checks: list[ColumnCheck]) -> DataFrame:
     """One report row per check: (relation, column_name, check_name, failures, passed).
 
-    All not-NULL checks of a relation share one aggregation; each uniqueness check is one
-    grouped count. The parts are unioned into a single small frame.
+    Each relation's checks run in one pass over it; the per-relation rows are unioned into a
+    single small frame in the order the checks are listed.
     """
-    parts = []
     by_relation: dict[str, list[ColumnCheck]] = {}
     for c in checks:
         by_relation.setdefault(c.relation, []).append(c)
     order = {(c.relation, c.column, c.check): i for i, c in enumerate(checks)}
-    for relation, rel_checks in by_relation.items():
-        df = relations[relation]
-        nn = [c for c in rel_checks if c.check == "not_null"]
-        if nn:
-            agg = df.agg(*[null_failures(df, c.column).alias(f"f{i}") for i, c in enumerate(nn)])
-            stack = ", ".join(f"'{c.column}', f{i}" for i, c in enumerate(nn))
-            parts.append(agg.selectExpr(f"stack({len(nn)}, {stack}) AS (column_name, failures)")
-                         .select(F.lit(relation).alias("relation"), "column_name",
-                                 F.lit("not_null").alias("check_name"), "failures"))
-        for c in rel_checks:
-            if c.check == "unique":
-                parts.append(duplicated_values(df, c.column).agg(
-                    F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(relation).alias("relation"), F.lit(c.column).alias("column_name"),
-                    F.lit("unique").alias("check_name"), "failures"))
+    parts = [_relation_checks(relations[rel], rel, rel_checks)
+             for rel, rel_checks in by_relation.items()]
     report = reduce(DataFrame.unionByName, parts)
     pos = F.create_map(*[x for (r, col, ch), i in order.items()
                          for x in (F.lit(f"{r}|{col}|{ch}"), F.lit(i))])
