@@ -78,22 +78,31 @@ def order_version_stats(feed: DataFrame) -> DataFrame:
     """Per order id with two or more feed rows: versions, distinct known times, and whether
     rows with different content share the highest ranking time.
 
-    The tie test needs no second pass: the aggregate keeps the largest and the smallest
-    content among rows at the top ranking time; they differ exactly when the top is tied.
+    Two hash aggregations, both combining partially before their shuffles: first per (order,
+    ranking time), counting rows and keeping the smallest and largest 64-bit hash of the row
+    content; then per order, taking those of its top ranking time. Rows at the top time differ
+    exactly when the two hashes differ (up to a 2^-64 hash collision).
     """
     ranked = with_event_times(feed).where(F.col("order_id").isNotNull())
-    content = F.struct(*[F.col(c) for c in ["order_id"] + TIE_BREAK_COLUMNS
-                         if c not in ("landed_at", "batch_id")])
+    # A NULL adds nothing to the hash, so each value goes in with its NULL flag; otherwise
+    # (NULL, 'a') and ('a', NULL) in neighbouring columns would hash alike.
+    content_cols = [c for c in ["order_id"] + TIE_BREAK_COLUMNS if c not in ("landed_at", "batch_id")]
+    content = F.xxhash64(*[x for c in content_cols for x in (F.col(c), F.col(c).isNull())])
     rank = F.coalesce(F.unix_micros(F.col(RANK_TIME)), F.lit(-(2**63 - 1)))
-    stats = ranked.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.count_distinct(EVENT_TIME).alias("distinct_times"),
-        F.max(F.struct(rank.alias("r"), content.alias("c"))).alias("hi"),
-        F.min(F.struct((-rank).alias("r"), content.alias("c"))).alias("lo"),
+    per_time = ranked.groupBy("order_id", rank.alias("r")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.col(EVENT_TIME).isNotNull()).alias("timed"),
+        F.min(content).alias("lo"),
+        F.max(content).alias("hi"),
+    )
+    stats = per_time.groupBy("order_id").agg(
+        F.sum("n").alias("versions"),
+        F.count_if(F.col("timed")).alias("distinct_times"),
+        F.max_by(F.col("hi") != F.col("lo"), "r").alias("top_tied"),
     )
     return stats.where(F.col("versions") >= 2).select(
-        "order_id", "versions", "distinct_times",
-        (~F.col("hi.c").eqNullSafe(F.col("lo.c"))).alias("top_tied"))
+        "order_id", F.col("versions").cast("bigint").alias("versions"),
+        F.col("distinct_times").cast("bigint").alias("distinct_times"), "top_tied")
 
 
 # ---------------------------------------------------------------------------------------

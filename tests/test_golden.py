@@ -235,3 +235,17 @@ def test_presentation_orders(spark, shop):
         kpis.monthly_revenue_by_category(shop["items"], shop["products"], shop["orders"])).collect()
     keys = [(r["year_month"], r["orders"]) for r in monthly]
     assert keys == sorted(keys, reverse=True)
+
+
+def test_version_stats_tell_null_positions_apart(spark):
+    from basketflow.operators.audits import order_version_stats
+
+    # Two versions at the same time whose only difference is which column holds the NULL.
+    rows = [("ORD-1", None, "P1", "1", "1.00", "1.00", "SHIPPED", "2025-01-01 00:00:00", None),
+            ("ORD-1", "P1", None, "1", "1.00", "1.00", "SHIPPED", "2025-01-01 00:00:00", None),
+            ("ORD-2", "C1", "P1", "1", "1.00", "1.00", "SHIPPED", "2025-01-01 00:00:00", None),
+            ("ORD-2", "C1", "P1", "1", "1.00", "1.00", "SHIPPED", "2025-01-01 00:00:00", None)]
+    _, _, feed = fx.frames(spark, orders=rows)
+    got = {r["order_id"]: r for r in order_version_stats(feed).collect()}
+    assert got["ORD-1"]["top_tied"] is True and got["ORD-2"]["top_tied"] is False
+    assert got["ORD-1"]["versions"] == 2 and got["ORD-1"]["distinct_times"] == 1
