@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import exact_dedup, near_dedup, quality, token_counts, toxicity
+from basketflow.llm import exact_dedup, lm_scores, near_dedup, quality, token_counts, toxicity
 from basketflow.session import configure
 
 
@@ -35,6 +35,13 @@ def token_counts_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.token_counts(_table(spark, tables_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of four fifths of them."""
+    held_out = _fold(5) == 1
+    return lm_scores.lm_scores(_table(spark, tables_dir, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity and toxic passages of every document; a fifth of the labels is held out."""
     docs = _table(spark, tables_dir, "documents")
