@@ -1,6 +1,6 @@
 """How likely a language model finds each text: a probabilistic suffix tree over letters.
 
-The tree's states are contexts of up to seven bytes. A longer context becomes a state only where
+The tree's states are contexts of up to four bytes. A longer context becomes a state only where
 its next letters differ enough from those after its shorter suffix; each state's distribution is
 smoothed with that of its suffix. What the tree expects after the letters so far is mixed with how
 often each word occurs at all. Beside it stands a plain word-frequency score as a base.
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from basketflow.llm.scratch import stored
 from basketflow.llm.words import text_chunks, word_bounds, word_hashes
 
-DEPTH = 7                       # bytes of the longest context; with the next one they fill 64 bits
+DEPTH = 4                       # bytes of the longest context (7 at most: runs are packed into 64 bits)
 LEAST_SHARE = 2.0 ** -20        # of all letters: rarer letter runs get no entry, so a level has 2^20 at most
+CHUNK_BYTES = 1 << 20
 FREQUENT_SHARE = 2.0 ** -22     # of all words: at most 2^22 words are frequent
 TREE_SHARE = 0.15               # of a token's probability comes from the tree, the rest from its frequency
 END, SPACE = 10, 32
@@ -155,15 +156,15 @@ def _counts(kind: str):
     def run(batches):
         keys, counts, size = [], [], 0
         for batch in batches:
-            for _, data, offsets in text_chunks(batch.column(0)):
+            for _, data, offsets in text_chunks(batch.column(0), CHUNK_BYTES):
                 found = word_hashes(data, offsets)[0] if kind == "words" else letter_runs(*letters(data, offsets))[0]
                 own = np.unique(found, return_counts=True)
                 keys.append(own[0])
                 counts.append(own[1])
                 size += len(own[0])
-                if size > 4_000_000:
+                if size > 1_500_000:
                     merged = _merged(keys, counts)
-                    if len(merged[0]) > 2_000_000:
+                    if len(merged[0]) > 750_000:
                         yield _rows(*merged)
                         keys, counts, size = [], [], 0
                     else:
@@ -235,7 +236,7 @@ def lm_scores(docs: DataFrame, training: Column) -> DataFrame:
     def score(batches):
         frequent, seen, tree = model.value
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(1)):
+            for first, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
                 row, begins = letters(data, offsets)
                 runs, text_begins = letter_runs(row, begins)
                 order = np.argsort(runs)

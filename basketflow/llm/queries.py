@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import exact_dedup, lm_scores, near_dedup, quality, token_counts, toxicity
+from basketflow.llm import exact_dedup, line_dedup, lm_scores, mixing, near_dedup, quality, token_counts, toxicity
 from basketflow.session import configure
 
 
@@ -30,11 +30,23 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_scores(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of one and a half corpora takes."""
+    return mixing.mix_sources(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
 def token_counts_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 1024."""
     return token_counts.token_counts(_table(spark, tables_dir, "documents"))
 
 
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that stood earlier in the corpus."""
+    return line_dedup.remove_repeated_lines(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "text", "removed_runs")
+
+
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a model of four fifths of them."""
     held_out = _fold(5) == 1
