@@ -12,6 +12,7 @@ from basketflow.llm.scratch import stored
 WORD = r"[^\x20\x09-\x0D]+"
 PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}++[.,;:!?]?(?![^\x20\x09-\x0D])"
 BLOCK_ROWS = 5000
+ROUNDS = 3
 
 
 def word_quality(text: Column) -> Column:
@@ -49,8 +50,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
     A source's target buys complete epochs of it first. The rest is sampled: every document draws an
     exponential key with its quality as the rate (by default ``word_quality`` of its text), and
-    documents are taken in order of their keys while they fit. One more document, of those left the
-    one whose size is nearest to the words still missing, closes the gap. Keys depend on doc_id and
+    documents are taken in order of their keys while they fit. A long one that does not is passed
+    over, and shorter ones behind it fill the gap. Keys depend on doc_id and
     ``seed`` alone, so a rerun takes the same documents.
 
     A null text counts as empty and has size 0; null is a source of its own. Rows that repeat a
@@ -69,33 +70,52 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
                                     weights, share, most_epochs))
     blocks = rows.count() // BLOCK_ROWS + 1
-    rows = rows.withColumn("block", F.floor((1 - F.exp(-F.col("key"))) * blocks))
-    so_far = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before = (rows.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
-              .select("source", "block", F.coalesce(F.sum("block_size").over(so_far), F.lit(0)).alias("before")))
-    within = Window.partitionBy("source", "block").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-
-    placed = rows.withColumn("inner", F.coalesce(F.sum("size").over(within), F.lit(0))).alias("r")
-    placed = placed.join(before.alias("b"), F.expr("r.source <=> b.source AND r.block = b.block"))
-    placed = placed.join(targets.alias("t"), F.expr("r.source <=> t.source"))
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    rest = F.col("target") - epochs * F.col("source_size")
-    fits = (rest > 0) & (F.col("before") + F.col("inner") + F.col("size") <= rest)
-    placed = stored(placed.select("doc_id", "r.source", "size", "source_size", "target", "key",
-                                  epochs.cast("int").alias("epochs"), rest.alias("rest"), fits.alias("fits")))
-    missing = (placed.groupBy(F.col("source").alias("gap_source"))
-               .agg((F.max("rest") - F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))), F.lit(0))).alias("gap")))
+    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
+    state = (
+        rows.alias("r").join(targets.alias("t"), F.expr("r.source <=> t.source")).select("r.*", "source_size", "target")
+        .withColumn("block", F.floor((1 - F.exp(-F.col("key"))) * blocks)).withColumn("epochs", epochs)
+        .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")).withColumn("fits", F.lit(False))
+    )
+    for _ in range(ROUNDS):
+        state = stored(_fill(state))
+    # Of the documents left, the one with the size nearest to the words still missing closes the gap.
     distance = F.abs(F.col("size") - F.col("gap"))
-    closing = (placed.where(~F.col("fits")).join(missing, F.expr("source <=> gap_source")).where(distance < F.col("gap"))
+    closing = (_with_gaps(state).where(~F.col("fits")).where(distance < F.col("gap"))
                .groupBy("source").agg(F.min_by("doc_id", F.struct(distance, "key", "doc_id")).alias("closing_id"))
                .select("closing_id", F.lit(1).alias("closes")))
     return (
-        placed.join(closing, F.col("doc_id") == F.col("closing_id"), "left")
+        state.join(closing, F.col("doc_id") == F.col("closing_id"), "left")
         .withColumn("copies", F.col("epochs") + F.greatest(F.col("fits").cast("int"), F.coalesce("closes", F.lit(0))))
         .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
 
+def _with_gaps(state: DataFrame) -> DataFrame:
+    """``state`` with ``gap``: the words that each source's sample still lacks."""
+    gaps = state.groupBy("source").agg(
+        (F.max("rest") - F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))), F.lit(0))).alias("gap"))
+    return state.alias("s").join(gaps.alias("g"), F.expr("s.source <=> g.source")).select("s.*", "gap")
+
+
+def _fill(state: DataFrame) -> DataFrame:
+    """One pass in order of the keys over the documents that are no longer than their source's gap.
+
+    Taken are those before the gap is full. A next pass can go on behind a document that was too long.
+    """
+    may_fit = ~F.col("fits") & (F.col("gap") > 0) & (F.col("size") <= F.col("gap"))
+    rows = _with_gaps(state).withColumn("own", F.when(may_fit, F.col("size")))
+    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy("source", "block").agg(F.sum("own").alias("own"))
+              .select("source", "block", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("before")))
+    within = Window.partitionBy("source", "block").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("up_to", F.sum("own").over(within)).alias("r")
+    return (
+        rows.join(before.alias("b"), F.expr("r.source <=> b.source AND r.block = b.block"))
+        .withColumn("fits", F.col("fits") | F.coalesce(F.col("own").isNotNull() & (F.col("before") + F.col("up_to") <= F.col("gap")), F.lit(False)))
+        .select(*[f"r.{c}" if c != "fits" else c for c in state.columns])
+    )
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs`` with all their columns, each as often as it is taken.
 

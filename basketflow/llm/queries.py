@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import exact_dedup, line_dedup, lm_scores, mixing, near_dedup, quality, token_counts, toxicity
+from basketflow.llm import exact_dedup, line_dedup, lm_scores, mixing, near_dedup, personal_data, quality, token_counts, toxicity
 from basketflow.session import configure
 
 
@@ -30,6 +30,19 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_scores(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the exact formats, and all spans."""
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    exact = "filter(spans, s -> s.exact)"
+    return personal_data.personal_spans(_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        *[F.expr(f"CAST(size(filter({exact}, s -> s.kind = '{kind}')) AS LONG)").alias(f"n_{kind}")
+          for kind in personal_data.EXACT],
+        F.sha2(F.expr(listed(exact)), 256).alias("base_sha256"), F.expr(listed("spans")).alias("spans"))
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of one and a half corpora takes."""
     return mixing.mix_sources(_table(spark, tables_dir, "documents")).select(
