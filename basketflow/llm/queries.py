@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import exact_dedup, line_dedup, lm_scores, mixing, near_dedup, personal_data, quality, token_counts, toxicity
+from basketflow.llm import (decontamination, exact_dedup, line_dedup, lm_scores, mixing, near_dedup, personal_data,
+                            quality, token_counts, toxicity)
 from basketflow.session import configure
 
 
@@ -43,6 +44,12 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.expr(listed(exact)), 256).alias("base_sha256"), F.expr(listed("spans")).alias("spans"))
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, and where."""
+    return decontamination.benchmark_leaks(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of one and a half corpora takes."""
     return mixing.mix_sources(_table(spark, tables_dir, "documents")).select(
