@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole number text: optional sign, ASCII digits.
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal text: optional minus, digits, optional point followed by digits.
-DECIMAL_TEXT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_quantity(text: Column) -> Column:

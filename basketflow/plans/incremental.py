@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from basketflow.operators.staging import STG_ORDERS_SQL, type_order_versions
 from basketflow.operators.versions import keep_latest, upsert_versions, with_event_times
+from basketflow.sources.sinks import path_exists
 
 LOG_SCHEMA = T.StructType([
     T.StructField("step", T.LongType()),
@@ -29,10 +30,9 @@ LOG_SCHEMA = T.StructType([
 
 
 def _read_log(spark: SparkSession, store: str) -> list:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{store}/log").orderBy("step").collect()
-    except Exception:
+    if not path_exists(spark, f"{store}/log"):
         return []
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{store}/log").orderBy("step").collect()
 
 
 def merged_table(spark: SparkSession, store: str) -> DataFrame | None:

@@ -21,7 +21,7 @@ from basketflow.operators.quality import (
     check_report,
     collect_report,
 )
-from basketflow.sources.sinks import materialize_table, publish_view
+from basketflow.sources.sinks import materialize_table, path_exists, publish_view
 
 log = logging.getLogger(__name__)
 
@@ -140,10 +140,9 @@ class LayerFailed(RuntimeError):
 
 
 def _read_state(spark: SparkSession, path: str, run_id: str) -> dict[str, tuple[str, int]]:
-    try:
-        rows = spark.read.schema(STATE_SCHEMA).parquet(path).where(F.col("run_id") == run_id).collect()
-    except Exception:
+    if not path_exists(spark, path):
         return {}
+    rows = spark.read.schema(STATE_SCHEMA).parquet(path).where(F.col("run_id") == run_id).collect()
     return {r["layer"]: (r["status"], r["failed_checks"]) for r in rows}
 
 

@@ -59,7 +59,11 @@ def check_documents(envelopes: DataFrame, spec: EntitySpec) -> DataFrame:
     or ``invalid_record``.
     """
     docs = envelopes.where(F.col("entity") == spec.entity).dropDuplicates(["doc_id"])
-    parsed = docs.withColumn("_v", F.try_parse_json("body"))
+    # The parser stops after the first value. Inside a list and inside an object, anything that
+    # follows it breaks the text, so only a body that is one value passes both.
+    single = (F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
+              & F.try_parse_json(F.concat(F.lit('{"d":'), "body", F.lit("}"))).isNotNull())
+    parsed = docs.withColumn("_v", F.when(single, F.try_parse_json("body")))
     records = F.try_variant_get(F.col("_v"), f"$.{spec.entity}", "array<variant>")
     all_ok = F.forall(records, lambda r: F.coalesce(_record_ok(spec, r), F.lit(False)))
     reason = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def materialize_table(df: DataFrame, path: str) -> DataFrame:
@@ -37,3 +37,9 @@ def load_landing(df: DataFrame, path: str, allow_empty: bool = False) -> int:
     df.write.mode("overwrite").parquet(path)
     # Parquet keeps row counts in its file footers, so this count reads no data pages.
     return df.sparkSession.read.parquet(path).count()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is there; any trouble in finding out is raised, never taken for a no."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)

@@ -1,8 +1,8 @@
 """Landing customer and product records from raw documents arriving as a stream.
 
-Copies of a delivery repeat the whole row, including its arrival time, so the stream drops
-them with state keyed on (doc_id, received_at) under an event-time watermark, which keeps
-that state bounded. Each micro-batch writes its accepted records and its rejected documents
+Copies of a delivery repeat the whole row, including its arrival time. The ids handled so far are
+stored by day of arrival, and a micro-batch is compared with those of its own days only, so a late
+document is landed however late it is, and a copy never twice. Each micro-batch writes its accepted records and its rejected documents
 into its own ``batch=<id>`` folder with overwrite, so replaying a micro-batch after a
 failure rewrites the same files instead of appending twice.
 """
@@ -14,26 +14,41 @@ from pyspark.sql import functions as F
 
 from basketflow.schemas import RECORD_ENVELOPES
 from basketflow.sources import envelopes as env
+from basketflow.sources.sinks import path_exists
 
 SPECS = (env.CUSTOMERS, env.PRODUCTS)
 ID_FIELD = {"customers": "customer_id", "products": "product_id"}
 
 
-def read_envelope_stream(spark: SparkSession, source: str, files_per_trigger: int = 1,
-                         copy_delay: str = "1 day") -> DataFrame:
-    """Envelope files as a stream, oldest first, with repeated deliveries removed."""
-    stream = (spark.readStream.schema(RECORD_ENVELOPES)
+def read_envelope_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+    """Envelope files as a stream, oldest first."""
+    return (spark.readStream.schema(RECORD_ENVELOPES)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
-    return stream.withWatermark("received_at", copy_delay).dropDuplicates(["doc_id", "received_at"])
+
+def _new_documents(batch: DataFrame, batch_id: int, handled: str) -> DataFrame:
+    """The documents that no other micro-batch has handled. Its own entries don't count, so that a
+    micro-batch replayed after a failure does the same work again."""
+    spark = batch.sparkSession
+    batch = batch.withColumn("day", F.to_date("received_at"))
+    if not path_exists(spark, handled):
+        return batch
+    earlier = (spark.read.schema("doc_id long, day date, batch long").parquet(handled)
+               .where(F.col("batch") != batch_id))
+    return batch.join(earlier, ["doc_id", "day"], "left_anti")
+
 
 
 def land_envelope_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    handled = f"{target}/handled"
+    batch = _new_documents(batch, batch_id, handled)
     for spec in SPECS:
         checked = env.check_documents(batch, spec)
         rows = env.unwrap_records(checked, spec)
         rows.write.mode("overwrite").parquet(f"{target}/{spec.entity}/batch={batch_id}")
         env.rejected_documents(checked).write.mode("overwrite").parquet(
             f"{target}/rejected/{spec.entity}/batch={batch_id}")
+    (batch.select("doc_id", "day").distinct().write.mode("overwrite").partitionBy("day")
+     .parquet(f"{handled}/batch={batch_id}"))
 
 
 def stream_landing_envelopes(spark: SparkSession, source: str, target: str,

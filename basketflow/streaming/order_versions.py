@@ -25,6 +25,7 @@ from basketflow.operators.versions import (
 )
 from basketflow.plans.incremental import INCREMENTAL_ORDER_MERGE_SQL
 from basketflow.schemas import ORDER_FEED
+from basketflow.sources.sinks import path_exists
 
 APPLIED = T.StructType([T.StructField("batch_id", T.LongType()),
                         T.StructField("version", T.LongType())])
@@ -38,11 +39,10 @@ class VersionedStore:
         self.spark, self.path = spark, path
 
     def _log(self) -> list:
-        try:
-            return self.spark.read.schema(APPLIED).parquet(f"{self.path}/_applied").orderBy(
-                "version").collect()
-        except Exception:
+        log = f"{self.path}/_applied"
+        if not path_exists(self.spark, log):
             return []
+        return self.spark.read.schema(APPLIED).parquet(log).orderBy("version").collect()
 
     def last_batch(self) -> int:
         log = self._log()
