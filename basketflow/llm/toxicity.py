@@ -14,6 +14,7 @@ from basketflow.llm.words import mix, text_chunks, word_bounds, word_hashes
 STEM_BYTES = 4
 LEAST_RATIO = 4.0       # words that mark a passage are this much likelier in toxic texts
 LEAST_DEVIATION = 4.0   # and deviate by so many standard deviations
+SLICES = 16
 PRIOR = 0.5             # pseudo-count of the symmetric Dirichlet prior
 
 
@@ -46,14 +47,21 @@ def log_odds(words: np.ndarray, stems: np.ndarray, label: np.ndarray) -> tuple[n
 
     A word counts once for each pair of neighbours it has, so copies of a text add nothing.
     """
-    before, after = np.append(words[:1], words[:-1]), np.append(words[1:], words[-1:])
-    context = mix(before ^ mix(words ^ mix(after))) ^ label.astype(np.uint64)
-    _, once = np.unique(context, return_index=True)
-    keys, index = np.unique(np.concatenate([words[once], stems[once]]), return_inverse=True)
-    toxic = np.tile(label[once], 2).astype(bool)
-    t = np.bincount(index[toxic], minlength=len(keys)).astype(float)
-    c = np.bincount(index[~toxic], minlength=len(keys)).astype(float)
-    total_t, total_c = max(toxic.sum() / 2, 1), max((~toxic).sum() / 2, 1)
+    counted, total_t, total_c = [], 0, 0
+    # A context holds its word, so words can be counted in slices; that keeps the arrays short.
+    for part in range(SLICES):
+        own = np.flatnonzero(words % np.uint64(SLICES) == part)
+        before, after = words[np.maximum(own - 1, 0)], words[np.minimum(own + 1, len(words) - 1)]
+        context = mix(before ^ mix(words[own] ^ mix(after))) ^ label[own].astype(np.uint64)
+        once = own[np.unique(context, return_index=True)[1]]
+        toxic = label[once].astype(bool)
+        total_t, total_c = total_t + int(toxic.sum()), total_c + int((~toxic).sum())
+        for features in (words[once], stems[once]):
+            found, index = np.unique(features, return_inverse=True)
+            counted.append((found, *(np.bincount(index[rows], minlength=len(found)) for rows in (toxic, ~toxic))))
+    keys, index = np.unique(np.concatenate([c[0] for c in counted]), return_inverse=True)
+    t, c = (np.bincount(index, np.concatenate([own[i] for own in counted]), len(keys)) for i in (1, 2))
+    total_t, total_c = max(total_t, 1), max(total_c, 1)
     odds = np.log((t + PRIOR) / (total_t + PRIOR)) - np.log((c + PRIOR) / (total_c + PRIOR))
     share = total_t / (total_t + total_c)
     expected_t, expected_c = (t + c) * share, (t + c) * (1 - share)
@@ -130,9 +138,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 5000, mo
     """
     sample = labelled_sample(docs, labels, "toxic", most_rows, most_chars)
     parts, label = [], sample["label"].to_numpy()
-    for _, data, offsets in text_chunks(sample["text"]):
+    for _, data, offsets in text_chunks(sample["text"], 1 << 20):
         words, stems, ranges = word_features(data, offsets)
         parts += [(words[a:b], stems[a:b]) for a, b in zip(ranges[:-1], ranges[1:])]
+    del sample
+    pa.default_memory_pool().release_unused()
     if not parts:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -1.0, 1.0, 1.0, fit_logistic(np.zeros((0, 2)), label))
     # Equal beginnings share a half, so that copies do not vouch for each other.
