@@ -81,7 +81,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, mos
     second text makes the dictionaries; the others, unknown to them, calibrate the score.
     """
     sample = labelled_sample(docs, labels, "quality", most_rows, most_chars)
-    texts = [t.encode() for t in sample["text"].to_pylist()]
+    texts = sample["text"].cast(pa.binary()).to_pylist()
     label = sample["label"].to_numpy()
     lines = Counter(line for text in texts for line in set(text.split(b"\n")))
     shared = {line for line, n in lines.items() if n > 1}
