@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int, most_chars: int) -> pa.Table:
-    """Texts with a 0 or 1 in ``labels[label]``: doc_id, text and label, in order of doc_id.
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, most_rows: int, most_chars: int) -> DataFrame:
+    """Texts with a 0 or 1 in ``labels[label]``: doc_id, text and label.
 
     At most ``most_rows`` of each label value, chosen by a hash of doc_id, and the first
-    ``most_chars`` characters of each text, so that the sample fits in the driver at any size of
+    ``most_chars`` characters of each text, so that the sample fits in one task at any size of
     the corpus. Rows without an id, a text or a label teach nothing and are left out.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id IS NOT NULL")
@@ -22,7 +22,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: i
         chosen = part if chosen is None else chosen.union(part)
     # The chosen ids are at most twice most_rows, so every executor can hold them.
     return (docs.select("doc_id", F.substring("text", 1, most_chars).alias("text")).where("text IS NOT NULL")
-            .join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id"))
+            .join(F.broadcast(chosen), "doc_id"))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int, most_chars: int) -> pa.Table:
+    """The rows of ``labelled_rows`` in the driver, in order of doc_id."""
+    return labelled_rows(docs, labels, label, most_rows, most_chars).toArrow().sort_by("doc_id")
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2) -> np.ndarray:

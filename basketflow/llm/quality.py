@@ -11,7 +11,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from basketflow.llm.learning import fit_logistic, labelled_sample, probabilities
+from basketflow.llm.learning import fit_logistic, labelled_rows, probabilities
 
 DICTIONARY_BYTES = 96 << 10
 PIECE_BYTES = 2048      # compressed against the dictionary alone
@@ -74,13 +74,8 @@ def compression_features(text: bytes, good: bytes, bad: bytes) -> tuple[float, f
     return 10 * (b - a) / ((a + b) / 2 + SHORT_BYTES), float(shrunk), float(min(shrunk, 0) ** 2)
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, most_chars: int = 20_000) -> QualityModel:
-    """Dictionaries and calibration from ``labels`` (doc_id, quality 0 or 1).
-
-    Reads at most ``most_rows`` texts of each label, ``most_chars`` characters of each. Every
-    second text makes the dictionaries; the others, unknown to them, calibrate the score.
-    """
-    sample = labelled_sample(docs, labels, "quality", most_rows, most_chars)
+def _fit(sample: pa.Table) -> QualityModel:
+    """The model of a sample (text, label), in the order of its rows."""
     texts = sample["text"].cast(pa.binary()).to_pylist()
     label = sample["label"].to_numpy()
     lines = Counter(line for text in texts for line in set(text.split(b"\n")))
@@ -92,6 +87,25 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, mos
     return QualityModel(good, bad, fit_logistic(features, label[rest]))
 
 
+def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, most_chars: int = 20_000) -> QualityModel:
+    """Dictionaries and calibration from ``labels`` (doc_id, quality 0 or 1).
+
+    Reads at most ``most_rows`` texts of each label, ``most_chars`` characters of each. Every
+    second text makes the dictionaries; the others, unknown to them, calibrate the score. One task
+    learns from the bounded sample, and only the model reaches the driver.
+    """
+    def fit(sample: pa.Table) -> pa.Table:
+        good, bad, weights = _fit(sample.sort_by("doc_id"))
+        return pa.table({"good": pa.array([good], pa.binary()), "bad": pa.array([bad], pa.binary()),
+                         "weights": pa.array([weights.tolist()], pa.list_(pa.float64()))})
+
+    sample = labelled_rows(docs, labels, "quality", most_rows, most_chars)
+    found = sample.groupBy().applyInArrow(fit, "good binary, bad binary, weights array<double>").first()
+    if found is None:  # nothing is labelled
+        return _fit(pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.int32())}))
+    return QualityModel(bytes(found.good), bytes(found.bad), np.array(found.weights))
+
+
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The quality of every whole text in ``docs`` (doc_id, text, any other columns).
 
