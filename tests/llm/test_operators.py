@@ -151,6 +151,45 @@ def test_reworded_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()} == {(7, 0), (9, 3)}
 
 
+def test_items_with_two_thirds_of_their_words_are_found(spark):
+    rng = random.Random(12)
+    items = [prose(rng, rng.randint(15, 60)) for _ in range(120)]
+    texts = []
+    for i, item in enumerate(items):
+        words = [f"other{rng.randrange(999)}" if n % 3 == i % 3 else word for n, word in enumerate(item.split())]
+        texts.append(" ".join([prose(rng, 30 + i % 4), *words, prose(rng, 30)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    kept = {i: sum(word in texts[i].split()[30 + i % 4:-30] for word in item.split()) / len(item.split()) for i, item in enumerate(items)}
+    assert min(kept.values()) >= 0.6 and found >= {(i, i) for i in kept}
+
+
+def test_leaks_match_comparing_every_place(spark):
+    rng = random.Random(13)
+    items = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(1, 24))) for _ in range(25)]
+    texts = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=60)) for _ in range(25)]
+    for i in range(0, 25, 2):
+        texts[i] += " " + " ".join(w for w in items[i].split() if rng.random() < 0.7)
+
+    def leaked(item: list, text: list) -> bool:
+        reach = len(item) + 2 * (4 + len(item) // 8)
+        for start in range(len(text)):
+            lengths = [0] * (len(item) + 1)
+            for word in text[start:start + reach]:
+                before = list(lengths)
+                for n, own in enumerate(item, 1):
+                    lengths[n] = before[n - 1] + 1 if word == own else max(before[n], lengths[n - 1])
+            if lengths[-1] / len(item) >= 0.6:  # these items are all answer, so the weaker rule adds none
+                return True
+        return False
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()} == {
+        (i, j) for i, text in enumerate(texts) for j, item in enumerate(items) if leaked(item.split(), text.split())}
+
+
 def test_classifiers_on_held_out_texts(spark):
     """Bad texts are tables of words, toxic ones hold made-up insults."""
     rng = random.Random(4)
