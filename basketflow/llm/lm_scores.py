@@ -2,7 +2,8 @@
 
 The tree's states are contexts of up to four bytes. A longer context becomes a state only where
 its next letters differ enough from those after its shorter suffix; each state's distribution is
-smoothed with that of its suffix. What the tree expects after the letters so far is mixed with how
+smoothed with that of its suffix. The tree has every letter run of the training texts, however rare,
+and grows with them: its branches are grown in parallel, and none depends on another. What the tree expects after the letters so far is mixed with how
 often each word occurs at all. Beside it stands a plain word-frequency score as a base.
 """
 
@@ -19,7 +20,7 @@ from basketflow.llm.scratch import stored
 from basketflow.llm.words import text_chunks, word_bounds, word_hashes
 
 DEPTH = 4                       # bytes of the longest context (7 at most: runs are packed into 64 bits)
-LEAST_SHARE = 2.0 ** -20        # of all letters: rarer letter runs get no entry, so a level has 2^20 at most
+MOST_SENT = 1 << 21             # letter runs whose chances are sent to every task; rarer ones are joined
 CHUNK_BYTES = 1 << 20
 FREQUENT_SHARE = 2.0 ** -22     # of all words: at most 2^22 words are frequent
 TREE_SHARE = 0.15               # of a token's probability comes from the tree, the rest from its frequency
@@ -69,7 +70,7 @@ class Level(NamedTuple):
     """The states whose contexts have one length."""
 
     contexts: np.ndarray    # sorted
-    fallback: np.ndarray    # what the suffix's probability is multiplied by for letters without entry
+    fallback: np.ndarray    # what the suffix's probability is multiplied by for letters not seen here
     runs: np.ndarray        # sorted contexts with their next letter
     chances: np.ndarray     # smoothed probability of that letter
 
@@ -96,53 +97,52 @@ class SuffixTree(NamedTuple):
         return result
 
 
-class Counted(NamedTuple):
-    """Letter runs and contexts of one context length, with how often each occurs."""
+def tree_top(pairs: np.ndarray, counts: np.ndarray) -> SuffixTree:
+    """The states of no letter and of one, from how often each letter follows each other one."""
+    root = 0.5 + np.bincount((pairs & np.uint64(255)).astype(np.int64), counts, 256)
+    top = SuffixTree(root / root.sum(), [])
+    order = np.argsort(pairs)
+    top.levels.append(_level(*_states(pairs[order]), pairs[order], counts[order].astype(float), top))
+    return top
 
-    runs: np.ndarray
-    run_counts: np.ndarray
-    contexts: np.ndarray
-    context_counts: np.ndarray
 
-
-def grow_tree(counted: list[Counted]) -> SuffixTree:
-    """The tree from the counts for each context length from 0 to DEPTH.
-
-    What a context's count has beyond its runs (rare letters without an entry) goes to its suffix.
+def grow_tree(runs: np.ndarray, counts: np.ndarray, top: SuffixTree) -> SuffixTree:
+    """The tree below ``top``, from letter runs and how often each occurs.
 
     A context stays when its letters' log-likelihood gain over its suffix pays for stating them
-    (half a log of its count for each), or when a longer context that stays ends in it.
+    (half a log of its count for each), or when a longer context that stays ends in it. Contexts
+    with different last two letters don't touch each other, so runs can be split by these.
     """
-    root = np.full(256, 0.5)
-    root[counted[0].runs.astype(np.int64)] += counted[0].run_counts
-    tree = SuffixTree(root / root.sum(), [])
+    full = SuffixTree(top.root, top.levels[:1])
     candidates = []
-    full = SuffixTree(tree.root, [])
-    for depth in range(1, len(counted)):
-        order = np.argsort(counted[depth].runs)
-        runs, counts = counted[depth].runs[order], counted[depth].run_counts[order].astype(float)
-        contexts, state, kinds = np.unique(runs >> np.uint64(8), return_inverse=True, return_counts=True)
-        order = np.argsort(counted[depth].contexts)
-        total = counted[depth].context_counts[order][
-            np.searchsorted(counted[depth].contexts[order], contexts)].astype(float)
-        gain = np.bincount(state, counts * np.log(counts / total[state] / full.chances(runs)), len(contexts))
-        candidates.append((contexts, state, kinds, total, runs, counts, gain > kinds * np.log(total + 1) / 2))
-        full.levels.append(_level(*candidates[-1][:6], full))
+    for depth in range(2, DEPTH + 1):
+        own, own_counts = _merged([_low_bytes(runs, depth + 1)], [counts])
+        contexts, state, kinds = _states(own)
+        total = np.bincount(state, own_counts, len(contexts))
+        gain = np.bincount(state, own_counts * np.log(own_counts / total[state] / full.chances(own)), len(contexts))
+        candidates.append((contexts, state, kinds, own, own_counts, gain > kinds * np.log(total + 1) / 2))
+        full.levels.append(_level(*candidates[-1][:5], full))
     keep = [c[-1].copy() for c in candidates]
-    for depth in range(len(candidates) - 1, 0, -1):
-        suffixes = np.unique(_low_bytes(candidates[depth][0][keep[depth]], depth))
-        keep[depth - 1] |= np.isin(candidates[depth - 1][0], suffixes)
-    for (contexts, state, kinds, total, runs, counts, _), kept in zip(candidates, keep):
+    for i in range(len(candidates) - 1, 0, -1):
+        suffixes = np.unique(_low_bytes(candidates[i][0][keep[i]], i + 1))
+        keep[i - 1] |= np.isin(candidates[i - 1][0], suffixes)
+    tree = SuffixTree(top.root, top.levels[:1])
+    for (contexts, state, kinds, own, own_counts, _), kept in zip(candidates, keep):
         rows = kept[state]
         renumbered = np.cumsum(kept) - 1
-        tree.levels.append(_level(contexts[kept], renumbered[state[rows]], kinds[kept], total[kept],
-                                  runs[rows], counts[rows], tree))
+        tree.levels.append(_level(contexts[kept], renumbered[state[rows]], kinds[kept], own[rows], own_counts[rows], tree))
     return tree
 
 
-def _level(contexts, state, kinds, total, runs, counts, shorter: SuffixTree) -> Level:
+def _states(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts of sorted runs, which of them each run has, and how many letters follow each."""
+    return np.unique(runs >> np.uint64(8), return_inverse=True, return_counts=True)
+
+
+def _level(contexts, state, kinds, runs, counts, shorter: SuffixTree) -> Level:
     """A level smoothed with the shorter ones, each weighing as much as the state has kinds of letters."""
-    fallback = (kinds + total - np.bincount(state, counts, len(contexts))) / (total + kinds)
+    total = np.bincount(state, counts, len(contexts))
+    fallback = kinds / (total + kinds)
     return Level(contexts, fallback, runs, counts / (total + kinds)[state] + fallback[state] * shorter.chances(runs))
 
 
@@ -183,18 +183,38 @@ def _arrays(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
 
 
-def learn_tree(training: DataFrame) -> SuffixTree:
-    """Count the letter runs of all ``training`` texts and grow the tree from them."""
-    runs = stored(training.select("text").mapInArrow(_counts("letters"), "key long, n long")
-                  .groupBy("key").agg(F.sum("n").alias("n")))
-    least = (runs.agg(F.sum("n")).first()[0] or 0) * LEAST_SHARE
-    counted = []
-    for depth in range(DEPTH + 1):
-        low = F.col("key") if depth == 7 else F.col("key").bitwiseAND(F.lit((1 << (8 * depth + 8)) - 1))
-        own = [_arrays(runs.groupBy(key.alias("key")).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-               for key in (low, F.shiftrightunsigned(low, 8))]
-        counted.append(Counted(*own[0], *own[1]))
-    return grow_tree(counted)
+def letter_chances(docs: DataFrame, training: Column) -> DataFrame:
+    """Every letter run of ``docs`` (key), how often it occurs (n) and the log10 of its last letter's
+    probability in the tree of the ``training`` rows (chance)."""
+    learned = F.coalesce(training, F.lit(False))
+    runs = stored(
+        docs.where(learned).select("text").mapInArrow(_counts("letters"), "key long, n long").withColumn("learned", F.col("n"))
+        .union(docs.where(~learned).select("text").mapInArrow(_counts("letters"), "key long, n long").withColumn("learned", F.lit(0)))
+        .groupBy("key").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned")))
+    top = docs.sparkSession.sparkContext.broadcast(tree_top(*_arrays(
+        runs.where("learned > 0").groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("key")).agg(F.sum("learned").alias("n")))))
+
+    def grow(batches):
+        parts = [batch for batch in batches if batch.num_rows]
+        if parts:
+            table = pa.Table.from_batches(parts)
+            keys, counts = table["key"].to_numpy().view(np.uint64), table["learned"].to_numpy()
+            tree = grow_tree(keys[counts > 0], counts[counts > 0], top.value)
+            result = pa.table({"key": table["key"], "n": table["n"], "chance": np.log10(tree.chances(keys))})
+            yield from result.combine_chunks().to_batches()
+
+    branch = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit(0xFFFF))
+    return stored(runs.repartition(branch).mapInArrow(grow, "key long, n long, chance double"))
+
+
+def _least_sent(chances: DataFrame) -> int:
+    """The least count, a power of two, that at most MOST_SENT letter runs reach."""
+    sizes = dict(chances.groupBy(F.length(F.bin("n")).alias("digits")).count().collect())
+    digits, sent = max(sizes, default=0), 0
+    while digits and sent + sizes.get(digits, 0) <= MOST_SENT:
+        sent += sizes.get(digits, 0)
+        digits -= 1
+    return 1 << digits
 
 
 def lm_scores(docs: DataFrame, training: Column) -> DataFrame:
@@ -207,7 +227,7 @@ def lm_scores(docs: DataFrame, training: Column) -> DataFrame:
     unknown.
 
     Words that make up a fixed share of the training words are few enough to be sent to every
-    task. All rarer words are looked up by a join.
+    task, and so are the most frequent letter runs. All rarer words and runs are looked up by joins.
 
     All words that training lacks are one token, as likely as the words that it has once (the
     Good-Turing estimate). A token's probability mixes its frequency with the probability in the
@@ -231,60 +251,95 @@ def lm_scores(docs: DataFrame, training: Column) -> DataFrame:
     least = n_words * FREQUENT_SHARE
     keys, counts = _arrays(words.where(F.col("n") >= least))
     order = np.argsort(keys)
-    model = context.broadcast((keys[order], counts[order], learn_tree(learned)))
+    chances = letter_chances(docs, training)
+    least_sent = _least_sent(chances)
+    sent = chances.where(F.col("n") >= least_sent).select("key", "chance").toArrow()
+    run_keys = sent["key"].to_numpy().view(np.uint64)
+    run_order = np.argsort(run_keys)
+    model = context.broadcast((keys[order], counts[order], run_keys[run_order], sent["chance"].to_numpy()[run_order]))
 
     def score(batches):
-        frequent, seen, tree = model.value
+        frequent, seen, sent_runs, sent_chances = model.value
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
                 row, begins = letters(data, offsets)
                 runs, text_begins = letter_runs(row, begins)
                 order = np.argsort(runs)
                 new = np.append(True, np.diff(runs[order]) > 0)
-                chance = np.empty(len(runs))
-                chance[order] = np.log10(tree.chances(runs[order][new]))[np.cumsum(new) - 1]
+                distinct = runs[order][new]
+                entry = np.minimum(np.searchsorted(sent_runs, distinct), max(len(sent_runs) - 1, 0))
+                held = sent_runs[entry] == distinct if len(sent_runs) else np.zeros(len(distinct), bool)
+                chance, missing = np.empty(len(runs)), np.empty(len(runs), bool)
+                chance[order] = (np.where(held, sent_chances[entry], 0) if len(sent_runs) else np.zeros(len(distinct)))[np.cumsum(new) - 1]
+                missing[order] = ~held[np.cumsum(new) - 1]
                 hashes, ranges = word_hashes(data, offsets)
                 after_space = (runs >> np.uint64(8)) & np.uint64(255) == SPACE
                 after_space[text_begins] = True
-                spelt = np.add.reduceat(chance, np.flatnonzero(after_space))
+                token_begins = np.flatnonzero(after_space)
+                spelt = np.add.reduceat(chance, token_begins)
+                n_missing = np.add.reduceat(missing.astype(np.int64), token_begins)
                 ends = ranges[1:] + np.arange(len(ranges) - 1)
-                end_scores = np.log10(per_count * n_texts + TREE_SHARE * 10 ** spelt[ends])
-                spelt = np.delete(spelt, ends)
+                end_scores = np.where(n_missing[ends] > 0, 0, np.log10(per_count * n_texts + TREE_SHARE * 10 ** spelt[ends]))
 
                 at = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0))
                 known = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
-                count = np.where(known, seen[at], 0) if len(frequent) else np.zeros(len(hashes))
+                count = np.where(known, seen[at], 0) if len(frequent) else np.zeros(len(hashes), np.int64)
+
+                # Tokens with letter runs that were not sent: word (none for an end), count if known, the runs.
+                is_word = np.ones(len(spelt), bool)
+                is_word[ends] = False
+                token_words, token_counts = np.zeros(len(spelt), np.uint64), np.full(len(spelt), n_texts)
+                token_words[is_word], token_counts[is_word] = hashes, np.where(known, count, -1)
+                open_ = np.flatnonzero(n_missing)
+                open_runs = pa.ListArray.from_arrays(
+                    pa.array(np.append(0, np.cumsum(n_missing[open_])).astype(np.int32)), pa.array(runs[missing].view(np.int64)))
+                open_tokens = pa.StructArray.from_arrays(
+                    [pa.array(token_words[open_].view(np.int64), mask=token_counts[open_] >= 0),
+                     pa.array(token_counts[open_], mask=token_counts[open_] < 0), pa.array(spelt[open_]), open_runs],
+                    ["key", "count", "spelt", "runs"])
+                open_bounds = np.searchsorted(open_, np.append(0, ends + 1)).astype(np.int32)
+                spelt, whole = spelt[is_word], n_missing[is_word] == 0
                 sums = [np.append(0, np.cumsum(x))[ranges] for x in (
                     known, np.where(known, np.log10(count + 0.5), 0),
-                    np.where(known, np.log10(per_count * np.where(known, count, 1) + TREE_SHARE * 10 ** spelt), 0))]
+                    np.where(known & whole, np.log10(per_count * np.where(known, count, 1) + TREE_SHARE * 10 ** spelt), 0))]
                 n_known, base, scores = (np.diff(x) for x in sums)
                 scores = scores + end_scores
-                rare = np.flatnonzero(~known)
+                rare = np.flatnonzero(~known & whole)
                 bounds = np.searchsorted(rare, ranges).astype(np.int32)
                 rare_words = pa.StructArray.from_arrays(
                     [pa.array(hashes[rare].view(np.int64)), pa.array(spelt[rare])], ["key", "spelt"])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(scores)), pa.array(np.diff(ranges) + 1),
                      pa.array(n_known), pa.array(base), pa.array(scores),
-                     pa.ListArray.from_arrays(pa.array(bounds), rare_words)],
-                    ["doc_id", "n_tokens", "n_known", "base", "score", "rare"])
+                     pa.ListArray.from_arrays(pa.array(bounds), rare_words),
+                     pa.ListArray.from_arrays(pa.array(open_bounds), open_tokens)],
+                    ["doc_id", "n_tokens", "n_known", "base", "score", "rare", "open"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(docs.select("doc_id", "text").mapInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, base double, score double, "
-               "rare array<struct<key: long, spelt: double>>"))
-    frequency = F.coalesce(F.col("n") * per_count, F.lit((1 - TREE_SHARE) * unseen))
+               "rare array<struct<key: long, spelt: double>>, "
+               "open array<struct<key: long, count: long, spelt: double, runs: array<long>>>"))
+    tokens = scored.select("doc_id", F.inline("rare")).withColumn("count", F.lit(None).cast("long"))
+    if least_sent > 1:
+        tokens = tokens.unionByName(
+            scored.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode("open").alias("token", "open"))
+            .select("doc_id", "row", "token", "open.key", "open.count", "open.spelt", F.explode("open.runs").alias("run"))
+            .join(chances.where(F.col("n") < least_sent).select(F.col("key").alias("run"), "chance"), "run")
+            .groupBy("row", "token").agg(*[F.first(c).alias(c) for c in ("doc_id", "key", "count")],
+                                         (F.first("spelt") + F.sum("chance")).alias("spelt"))
+            .drop("row", "token"))
+    frequency = F.coalesce(F.coalesce("n", "count") * per_count, F.lit((1 - TREE_SHARE) * unseen))
     rare = (
-        scored.select("doc_id", F.inline("rare"))
-        .join(words.where(F.col("n") < least), "key", "left")
+        tokens.join(words.where(F.col("n") < least), "key", "left")
         .groupBy("doc_id").agg(
             F.count("n").alias("rare_known"),
-            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_base"),
+            F.sum(F.when(F.col("count").isNull(), F.log10(F.coalesce("n", F.lit(0)) + 0.5)).otherwise(0.0)).alias("rare_base"),
             F.sum(F.log10(frequency + TREE_SHARE * F.pow(F.lit(10.0), "spelt"))).alias("rare_score"))
     )
     end = float(np.log10(n_texts + 0.5))
     return (
-        scored.drop("rare").join(rare, "doc_id", "left").na.fill(0, ["rare_known", "rare_base", "rare_score"])
+        scored.drop("rare", "open").join(rare, "doc_id", "left").na.fill(0, ["rare_known", "rare_base", "rare_score"])
         .select("doc_id", "n_tokens", (F.col("n_known") + F.col("rare_known") + int(n_texts > 0)).alias("n_known"),
                 F.lit(total).cast("long").alias("train_tokens"),
                 (F.col("base") + F.col("rare_base") + end - F.col("n_tokens") * log_total).alias("base_score"),

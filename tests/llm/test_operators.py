@@ -118,12 +118,35 @@ def test_word_scores_match_counting_and_chances_sum_to_one(corpus):
         base = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert r.base_score == pytest.approx(base) and r.score < 0
-    tree = lm_scores.learn_tree(docs)
+    own = [lm_scores.letter_runs(*lm_scores.letters(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())])))[0]
+           for t in texts.values()]
+    every, n = np.unique(np.concatenate(own), return_counts=True)
+    pairs, of = np.unique(every & np.uint64(0xFFFF), return_inverse=True)
+    tree = lm_scores.grow_tree(every, n, lm_scores.tree_top(pairs, np.bincount(of, n)))
+    found = {r.key: r.chance for r in lm_scores.letter_chances(docs, F.lit(True)).collect()}
+    assert found == pytest.approx(dict(zip(every.view(np.int64).tolist(), np.log10(tree.chances(every)).tolist())))
     runs = lm_scores.letter_runs(*lm_scores.letters(np.frombuffer(b"ka lomi xyz", np.uint8), np.array([0, 11])))[0]
     for run in runs:
         assert tree.chances((run & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)).sum() == pytest.approx(1)
 
 
+def test_rare_letter_runs_are_looked_up(corpus, monkeypatch):
+    docs, _ = corpus
+    whole = {r.doc_id: tuple(r) for r in lm_scores.lm_scores(docs, F.col("doc_id") % 3 != 0).collect()}
+    for most in (0, 300):
+        monkeypatch.setattr(lm_scores, "MOST_SENT", most)
+        rows = lm_scores.lm_scores(docs, F.col("doc_id") % 3 != 0).collect()
+        assert {r.doc_id: tuple(r) for r in rows} == {i: pytest.approx(row) for i, row in whole.items()}
+
+
+def test_rare_letter_runs_are_learnt_in_a_large_corpus(spark):
+    texts = ["ka lo mi " * 40_000] * 8 + ["ka zyxwv lo " * 2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    run = int.from_bytes(b"vwxyz", "little")  # the last letter first
+    chances = {r.key: r.chance for r in lm_scores.letter_chances(docs, F.lit(True)).collect()}
+    assert chances[run] > np.log10(0.4)
+
+
 def test_exact_formats_of_personal_data(spark):
     # All made up for the test.
     texts = ["mail a.b@c.example.org, a@b.cc_x@d.ee!", "hosts 1.2.3.4.5.6.7.8 0255.1.1.1 256.1.1.1",
