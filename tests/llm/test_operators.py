@@ -188,6 +188,18 @@ def test_items_with_two_thirds_of_their_words_are_found(spark):
     assert min(kept.values()) >= 0.6 and found >= {(i, i) for i in kept}
 
 
+def test_items_of_common_words_are_found_beside_others(spark):
+    rng = random.Random(14)
+    common = prose(rng, 300).split()[:24]
+    texts = [" ".join(rng.sample(common, 24) + prose(rng, 20).split()) for _ in range(40)]
+    item = " ".join(rng.sample(common, 20))
+    texts[5] += " " + item
+    rare = [" ".join(f"rare{i}x{n}" for n in range(30)) for i in range(10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate([item, *rare])), "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()] == [(5, 0)]
+
+
 def test_leaks_match_comparing_every_place(spark):
     rng = random.Random(13)
     items = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(1, 24))) for _ in range(25)]
