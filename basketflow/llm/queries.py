@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import (decontamination, exact_dedup, line_dedup, lm_scores, mixing, near_dedup, personal_data,
-                            quality, token_counts, toxicity)
+from basketflow.llm import (clustering, decontamination, exact_dedup, line_dedup, lm_scores, mixing, near_dedup,
+                            personal_data, quality, token_counts, toxicity, vector_dedup)
+from basketflow.llm.scratch import stored
 from basketflow.session import configure
 
 
@@ -91,3 +92,22 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every usable vector, how tight the clusters are, and a digest of their centres."""
+    points = clustering.whole_vectors(_table(spark, tables_dir, "embeddings"))
+    centroids = clustering.learn_centroids(points)
+    found = stored(clustering.assign(points, centroids))
+    clusters = spark.createDataFrame(
+        [(number, ",".join(map(str, centre))) for number, centre in enumerate(centroids)], "cluster int, centre string")
+    # One row per centroid: small enough to broadcast whatever the number of vectors.
+    sizes = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).select(
+        "*", F.expr("sum(cluster_inertia) OVER ()").alias("inertia"))
+    return found.join(F.broadcast(sizes.join(clusters, "cluster")), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centre", 256).alias("centroid_sha256"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more."""
+    return vector_dedup.similar_vectors(_table(spark, tables_dir, "embeddings"))
