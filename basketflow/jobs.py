@@ -13,14 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators import audits, kpis, marts, quality, staging
-from basketflow.plans import incremental
+from basketflow.operators import audits, history, kpis, marts, quality, staging
+from basketflow.plans import incremental, kpi_refresh
 from basketflow.plans import landing as landing_plans
-from basketflow.plans import layers
-from basketflow.sources import envelopes, generate
+from basketflow.plans import layers, publication
+from basketflow.sources import envelopes, generate, order_contract
 from basketflow.session import configure, dataset_root
 from basketflow.sources.landing import read_landing
 from basketflow.sources.sinks import materialize_table, publish_view
+from basketflow.sources.tables import StoredTables
 
 AS_OF = staging.DEFAULT_AS_OF
 
@@ -53,6 +54,11 @@ def _stg_orders(spark, source_dir):
     return staging.stg_orders(_feed(spark, source_dir))
 
 
+def _new_folder(spark, source_dir, name) -> str:
+    """A folder of this run's own, so that a job that reports on a whole store starts with an empty one."""
+    return f"{dataset_root(spark, source_dir)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def _orders_snapshot(spark, source_dir) -> DataFrame:
     """Typed preferred versions, written once for a job that reads orders in several
     branches: each branch then scans the snapshot instead of re-running the dedup shuffle
@@ -156,11 +162,8 @@ def daily_revenue_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct orders and item revenue per order month and category (stored)."""
-    orders = _orders_snapshot(spark, source_dir)
     stored = _store(spark, source_dir, "monthly_revenue_by_category",
-                    kpis.monthly_revenue_by_category(marts.fact_order_items(orders),
-                                                     _dim_products(spark, source_dir),
-                                                     marts.fact_orders(orders)))
+                    kpis.monthly_revenue_by_category(_items(spark, source_dir), _dim_products(spark, source_dir)))
     return kpis.sort_monthly_by_category(stored)
 
 
@@ -197,9 +200,7 @@ def top_products_by_category_90d(spark: SparkSession, source_dir: str) -> DataFr
 
 def category_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's share of its month's item revenue."""
-    orders = _orders_snapshot(spark, source_dir)
-    monthly = kpis.monthly_revenue_by_category(
-        marts.fact_order_items(orders), _dim_products(spark, source_dir), marts.fact_orders(orders))
+    monthly = kpis.monthly_revenue_by_category(_items(spark, source_dir), _dim_products(spark, source_dir))
     return kpis.category_contribution(monthly)
 
 
@@ -252,10 +253,13 @@ def revenue_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_orders_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Runs on the stored order fact: the estimate and the exact recount of small days are
-    two passes, and each should scan the fact rather than re-run the order dedup."""
-    facts = _store(spark, source_dir, "fact_orders", _fact_orders(spark, source_dir))
-    return kpis.daily_orders_approx(facts)
+    """Approximate distinct orders and customers per order day."""
+    return kpis.daily_orders_approx(_fact_orders(spark, source_dir))
+
+
+def kpi_metrics_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, customers, units and revenue by month, category and status, with all subtotals."""
+    return kpis.kpi_metrics_cube(_stg_orders(spark, source_dir), _dim_products(spark, source_dir))
 
 
 def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,7 +289,7 @@ def _kpi_relations(spark, source_dir):
     products = _dim_products(spark, source_dir)
     return {
         "daily_revenue_by_date": kpis.daily_revenue_by_date(facts),
-        "monthly_revenue_by_category": kpis.monthly_revenue_by_category(items, products, facts),
+        "monthly_revenue_by_category": kpis.monthly_revenue_by_category(items, products),
         "customer_ltv_30d": kpis.customer_ltv_30d(facts),
         "top_products_90d": kpis.top_products_90d(items, products, AS_OF),
     }
@@ -342,7 +346,7 @@ def kpi_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     products = _dim_products(spark, source_dir)
     return quality.kpi_total_reconciliation(
         kpis.daily_revenue_by_date(facts), facts,
-        kpis.monthly_revenue_by_category(items, products, facts), items, products)
+        kpis.monthly_revenue_by_category(items, products), items, products)
 
 
 def quarantine_invalid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -387,6 +391,11 @@ def late_arriving_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.late_arriving_orders(_feed(spark, source_dir), 24)
 
 
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every status of every order, with when it began and ended."""
+    return history.order_status_history(_feed(spark, source_dir))
+
+
 def order_version_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order id with several feed rows: versions, distinct times, tied top."""
     return audits.order_version_stats(_feed(spark, source_dir))
@@ -394,23 +403,28 @@ def order_version_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Layer builds --------------------------------------------------------------------------
 
+def _recorded(spark, source_dir, outcome: layers.LayerOutcome) -> DataFrame:
+    layers.record_run(StoredTables(spark, dataset_root(spark, source_dir)), outcome.layer, AS_OF, outcome.report)
+    return outcome.report
+
+
 def build_staging_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the staging views, then report their nine checks."""
-    return layers.build_staging_layer(spark, _landing(spark, source_dir), AS_OF).report
+    """Publish the staging views, then report their nine checks and record the outcome."""
+    return _recorded(spark, source_dir, layers.build_staging_layer(spark, _landing(spark, source_dir), AS_OF))
 
 
 def build_marts_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write dimensions, calendar and facts, then report their thirteen checks."""
-    return layers.build_marts_layer(spark, _landing(spark, source_dir),
-                                    dataset_root(spark, source_dir), AS_OF).report
+    """Write dimensions, calendar and facts, then report their thirteen checks and record the outcome."""
+    return _recorded(spark, source_dir, layers.build_marts_layer(
+        spark, _landing(spark, source_dir), dataset_root(spark, source_dir), AS_OF))
 
 
 def build_kpi_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the KPI tables from the marts (building the marts first, since KPIs read the
-    stored marts), then run the six KPI checks."""
+    stored marts), then run the six KPI checks and record the outcome."""
     target = dataset_root(spark, source_dir)
     layers.build_marts(spark, _landing(spark, source_dir), target, AS_OF)
-    return layers.build_kpi_layer(spark, target, AS_OF).report
+    return _recorded(spark, source_dir, layers.build_kpi_layer(spark, target, AS_OF))
 
 
 def refresh_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -419,6 +433,23 @@ def refresh_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
                                      dataset_root(spark, source_dir) + "/refresh", AS_OF)
 
 
+def publish_checked_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and check staging and marts out of readers' sight; publish all tables or none."""
+    return publication.publish_checked_layers(spark, _landing(spark, source_dir),
+                                              f"{dataset_root(spark, source_dir)}/published", AS_OF)
+
+
+def build_kpis_for_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts and KPI tables of delivered orders only; rows and revenue per table."""
+    return publication.build_kpis_for_statuses(spark, _stg_orders(spark, source_dir), _dim_products(spark, source_dir),
+                                               f"{dataset_root(spark, source_dir)}/delivered", AS_OF)
+
+
+def clean_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Marts and KPIs from valid customers, products and orders; rows per reason to be kept or not."""
+    return publication.clean_refresh(spark, _landing(spark, source_dir), f"{dataset_root(spark, source_dir)}/clean", AS_OF)
+
+
 # Landing loads --------------------------------------------------------------------------
 
 SEED = 42
@@ -429,6 +460,15 @@ def _envelopes(spark, source_dir):
     return read_landing(spark, source_dir, "record_envelopes")
 
 
+def ingest_orders_by_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest valid version of every order (stored); rows that break the landing contract are
+    written with the rule they break."""
+    root = dataset_root(spark, source_dir)
+    checked = materialize_table(order_contract.checked_rows(_feed(spark, source_dir)), f"{root}/_work/order_rows_checked")
+    materialize_table(checked.where("broken_rule IS NOT NULL"), f"{root}/quarantined_order_rows")
+    return _store(spark, source_dir, "contract_orders", order_contract.orders_from_valid_rows(checked))
+
+
 def ingest_customer_envelopes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer rows of accepted customer documents; rejected documents are written with
     their reason."""
@@ -482,3 +522,20 @@ def incremental_order_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     per step, resuming after the last merged batch; returns the stored table, typed."""
     return incremental.merge_batches(spark, _feed(spark, source_dir),
                                      f"{dataset_root(spark, source_dir)}/order_merge")
+
+
+def compact_order_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the feed to a new store in steps of 90 days, compact it, and report rows per landing month."""
+    return incremental.compacted_months(spark, _feed(spark, source_dir), _new_folder(spark, source_dir, "compacted_orders"))
+
+
+def incremental_kpi_refresh(spark: SparkSession, source_dir: str, since_batch: int = 16800) -> DataFrame:
+    """Build the KPI tables from the batches before ``since_batch``, refresh them with the rest, and
+    report every KPI row that this added, changed or removed."""
+    feed, products = _feed(spark, source_dir), _dim_products(spark, source_dir)
+    store = _new_folder(spark, source_dir, "kpi_refresh")
+    states = []
+    for batches in (feed.where(F.col("batch_id") < since_batch), feed):
+        tables = kpi_refresh.refresh_kpis(spark, batches, products, store, AS_OF).tables
+        states.append({name: tables.read(name) for name in kpi_refresh.KPI_KEYS})
+    return kpi_refresh.kpi_differences(*states)

@@ -231,40 +231,16 @@ def daily_revenue_calendar(fact_orders: DataFrame, calendar: DataFrame) -> DataF
         F.col("aov"))
 
 
-def daily_orders_approx(fact_orders: DataFrame, lg_config_k: int = 12,
-                        exact_below: int = 100) -> DataFrame:
+def daily_orders_approx(fact_orders: DataFrame, lg_entries: int = 12) -> DataFrame:
     """Approximate distinct orders and customers per UTC order day (NULL day included).
 
-    Each day keeps one HyperLogLog sketch per column (``2**lg_config_k`` buckets, a relative
-    standard error of about 1.6% at the default), merged across partitions like any partial
-    aggregate, so no order id is shuffled. Small counts must be exact: days whose estimate
-    is under a margin above ``exact_below`` are recounted exactly, and only their rows take
-    part in that second, small aggregation.
+    Each day keeps one theta sketch per column, merged across partitions like any partial aggregate,
+    so no id is shuffled. A sketch holds up to ``2**lg_entries`` hashes: counts up to that are exact,
+    larger ones have a relative standard error of about 1.6% at the default.
     """
-    days = fact_orders.select(F.to_date("order_created_at").alias("order_date"), "order_id",
-                              "customer_id")
-    approx = days.groupBy("order_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k)).alias("orders_est"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("customers_est"))
-    margin = int(exact_below * 1.5) + 10
-    small = approx.where((F.col("orders_est") < margin) | (F.col("customers_est") < margin)).select(
-        F.col("order_date").alias("small_date"))
-    # Bounded: at most one row per UTC day in the data's time span (36,600 per century).
-    small_rows = days.join(F.broadcast(small), F.col("order_date").eqNullSafe(F.col("small_date")),
-                           "left_semi")
-    exact = small_rows.groupBy(F.col("order_date").alias("exact_date")).agg(
-        F.count_distinct("order_id").alias("orders_exact"),
-        F.count_distinct("customer_id").alias("customers_exact"))
-    joined = approx.join(exact, F.col("order_date").eqNullSafe(F.col("exact_date")), "left")
-
-    def pick(exact_col: str, est_col: str, name: str) -> F.Column:
-        return F.when(F.col(est_col) < margin, F.col(exact_col)).otherwise(
-            F.col(est_col)).cast("double").alias(name)
-
-    return joined.select(
-        "order_date",
-        pick("orders_exact", "orders_est", "orders_approx"),
-        pick("customers_exact", "customers_est", "customers_approx"))
+    return fact_orders.groupBy(F.to_date("order_created_at").alias("order_date")).agg(*[
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(column, lg_entries)), F.lit(0)).cast("double").alias(name)
+        for column, name in (("order_id", "orders_approx"), ("customer_id", "customers_approx"))])
 
 
 def order_value_quantiles(fact_orders: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -287,26 +263,65 @@ def order_value_quantiles(fact_orders: DataFrame, accuracy: int = 10000) -> Data
 # Item-grain KPIs (from fact_order_items and dim_products)
 
 
-def monthly_revenue_by_category(items: DataFrame, products: DataFrame,
-                                fact_orders: DataFrame) -> DataFrame:
+def _category_copies(products: DataFrame) -> DataFrame:
+    """How often each product id is listed in each of its categories."""
+    return products.where(F.col("product_id").isNotNull()).groupBy("product_id", "category").agg(
+        F.count(F.lit(1)).alias("copies"))
+
+
+def _order_month() -> F.Column:
+    """Month of an item's order; an item without an order id belongs to no order and so to no month."""
+    return F.when(F.col("order_id").isNotNull(), year_month(F.col("order_created_at")))
+
+
+def monthly_revenue_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct orders and item revenue per order month and product category.
 
-    Each item joins every product row with its id (none: NULL category) and the order row
-    with its id (none: NULL month). A repeated product row multiplies its items' revenue.
-    The product join is a dimension lookup on a possibly hot key; adaptive execution
-    broadcasts the product side when its measured size is small and otherwise splits skewed
-    partitions, since the grouping after it shuffles on other keys anyway.
+    Each item counts in the category of every product row with its id (none: NULL category), so a
+    repeated product row multiplies its items' revenue. An item carries its order's time, and there is
+    one item per order id. So items are summed per product and month before anything is joined, and a
+    best seller reaches the join as one row per month.
     """
-    orders = fact_orders.where(F.col("order_id").isNotNull()).select(
-        F.col("order_id").alias("o_order_id"), F.col("order_created_at").alias("o_time"))
-    joined = (
-        items.select("order_id", "product_id", "quantity", "unit_price")
-        .join(products.select("product_id", "category"), "product_id", "left")
-        .join(orders, F.col("order_id") == F.col("o_order_id"), "left")
-    )
-    return joined.groupBy(year_month(F.col("o_time")).alias("year_month"), "category").agg(
-        F.count_distinct("o_order_id").alias("orders"),
-        F.sum(_line()).cast(ITEM_REVENUE).alias("revenue"))
+    per_product = items.groupBy("product_id", _order_month().alias("year_month")).agg(
+        F.count("order_id").alias("orders"), F.sum(_line()).alias("revenue"))
+    return per_product.join(_category_copies(products), "product_id", "left").groupBy("year_month", "category").agg(
+        F.sum("orders").alias("orders"),
+        F.sum(F.col("revenue") * F.coalesce("copies", F.lit(1))).cast(ITEM_REVENUE).alias("revenue"))
+
+
+CUBE = {"by_month": "year_month", "by_category": "category", "by_status": "order_status"}
+
+
+def kpi_metrics_cube(stg_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, customers, units and revenue for all combinations of month, category and status.
+
+    ``by_month``, ``by_category`` and ``by_status`` tell which of the three a row is split by, and so a
+    NULL group from a subtotal. Months and categories are those of ``monthly_revenue_by_category``.
+    Subtotals count orders and customers afresh: an order whose product is listed in two categories
+    counts in both, but once in their sum. For that, one of a product's categories stands for all.
+
+    Orders are first summed per product, month, status and customer, and again after the categories
+    have joined, so the cube multiplies sums instead of orders.
+    """
+    first = Window.partitionBy("product_id").orderBy(F.col("category").asc_nulls_first())
+    categories = _category_copies(products).withColumn("place", F.row_number().over(first))
+    status = F.when(F.col("order_id").isNotNull(), F.col("order_status"))
+    sums = stg_orders.groupBy(
+        "product_id", "customer_id", _order_month().alias("year_month"), status.alias("order_status"),
+    ).agg(F.count("order_id").alias("orders"), F.sum("quantity").alias("units"), F.sum(_line()).alias("revenue"))
+    copies = F.coalesce("copies", F.lit(1))
+    listed = sums.join(categories, "product_id", "left").groupBy(*CUBE.values(), "customer_id").agg(
+        F.sum("orders").alias("orders"),
+        F.sum(F.when(F.coalesce("place", F.lit(1)) == 1, F.col("orders")).otherwise(0)).alias("orders_once"),
+        F.sum(F.col("units") * copies).alias("units"), F.sum(F.col("revenue") * copies).alias("revenue"))
+    cube = listed.cube(*CUBE.values()).agg(
+        *[(F.grouping(column) == 0).alias(flag) for flag, column in CUBE.items()],
+        F.sum("orders").alias("orders"), F.sum("orders_once").alias("orders_once"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("units").cast("long").alias("units"), F.sum("revenue").cast(ITEM_REVENUE).alias("revenue"))
+    return cube.select(*CUBE, *CUBE.values(),
+                       F.when(F.col("by_category"), F.col("orders")).otherwise(F.col("orders_once")).alias("orders"),
+                       "customers", "units", "revenue")
 
 
 def category_contribution(monthly_by_category: DataFrame) -> DataFrame:

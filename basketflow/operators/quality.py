@@ -152,10 +152,10 @@ def check_report(relations: dict[str, DataFrame], checks: list[ColumnCheck]) ->
         (F.col("failures") == 0).alias("passed"), pos[key].alias("_pos")).orderBy("_pos").drop("_pos")
 
 
-def collect_report(spark: SparkSession, report: DataFrame) -> DataFrame:
-    """Run a check report once and keep its rows as a small local frame."""
+def collect_report(spark: SparkSession, report: DataFrame, schema=CHECK_REPORT) -> DataFrame:
+    """Run a report once and keep its few rows as a local frame."""
     rows = report.collect()
-    return spark.createDataFrame(rows, CHECK_REPORT)
+    return spark.createDataFrame(rows, schema)
 
 
 def duplicate_key_violations(relations: dict[str, DataFrame],
@@ -200,6 +200,20 @@ def unexpected_order_statuses(stg_orders: DataFrame, accepted=ACCEPTED_STATUSES)
     ).groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
 
 
+def order_reference_report(stg_orders: DataFrame, stg_customers: DataFrame, stg_products: DataFrame,
+                           accepted=ACCEPTED_STATUSES) -> DataFrame:
+    """Three checks of stg_orders in the form of ``check_report``: rows whose customer or product doesn't
+    exist, and distinct statuses outside the accepted list."""
+    orphans = orphan_order_keys(stg_orders, stg_customers, stg_products).agg(*[
+        F.coalesce(F.sum(F.when(F.col("ref_column") == name, F.col("orders"))), F.lit(0)).cast("long").alias(name)
+        for name in ("customer_id", "product_id")])
+    statuses = unexpected_order_statuses(stg_orders, accepted).agg(F.count("*").alias("order_status"))
+    rows = orphans.selectExpr("stack(2, 'customer_id', 'relationships', customer_id, 'product_id', 'relationships',"
+                              " product_id) AS (column_name, check_name, failures)").unionByName(
+        statuses.selectExpr("'order_status' AS column_name", "'accepted_values' AS check_name", "order_status AS failures"))
+    return rows.select(F.lit("stg_orders").alias("relation"), "*", (F.col("failures") == 0).alias("passed"))
+
+
 def revenue_rule_violations(stg_orders: DataFrame) -> DataFrame:
     """Rows breaking 'total equals price times quantity' and 'nothing negative'."""
     line = line_amount(F.col("quantity"), F.col("unit_price"))
@@ -259,14 +273,16 @@ def rejection_rules() -> list[tuple[str, F.Column]]:
     ]
 
 
+def first_broken(rules: list[tuple[str, F.Column]]) -> F.Column:
+    """The name of the first rule whose condition holds, NULL if none does."""
+    return F.coalesce(F.lit(None).cast("string"), *[F.when(broken, F.lit(name)) for name, broken in rules])
+
+
 def with_rejection_reason(stg_orders: DataFrame) -> DataFrame:
     """Deduplicated orders with the first broken rule, NULL for rows that are kept."""
-    reason = F.lit(None).cast("string")
-    for name, broken in reversed(rejection_rules()):
-        reason = F.when(F.coalesce(broken, F.lit(False)), F.lit(name)).otherwise(reason)
     return stg_orders.select(
         "order_id", "customer_id", "product_id", "quantity", "unit_price", "order_total",
-        "order_created_at", reason.alias("rejection_reason"))
+        "order_created_at", first_broken(rejection_rules()).alias("rejection_reason"))
 
 
 # ---------------------------------------------------------------------------------------

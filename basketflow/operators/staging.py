@@ -69,8 +69,8 @@ ORDER_COLUMNS = [
 ]
 
 
-def type_order_versions(rows: DataFrame) -> DataFrame:
-    """Typed order columns of feed rows that already carry their resolved time.
+def type_order_versions(rows: DataFrame, *more: str) -> DataFrame:
+    """Typed order columns of feed rows that already carry their resolved time, and ``more`` columns.
 
     Quantity parses leniently (bad text is NULL). Money text must be decimal text; anything
     else fails the job, because it is evaluated only on rows that survive dedup.
@@ -82,7 +82,7 @@ def type_order_versions(rows: DataFrame) -> DataFrame:
         parse_money_strict(F.col("order_total"), "order_total").alias("order_total"),
         "order_status",
         F.col(EVENT_TIME).alias("order_created_at"),
-        *[c for c in rows.columns if c == "_raw_payload"],
+        *more,
     )
 
 
@@ -96,7 +96,7 @@ def stg_orders(feed: DataFrame) -> DataFrame:
     landing columns as a JSON payload."""
     landing_cols = feed.columns
     winners = latest_order_versions(feed)
-    return type_order_versions(winners.withColumn("_raw_payload", row_to_json(*landing_cols)))
+    return type_order_versions(winners.withColumn("_raw_payload", row_to_json(*landing_cols)), "_raw_payload")
 
 
 # ---------------------------------------------------------------------------------------

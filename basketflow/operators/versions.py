@@ -58,44 +58,37 @@ def merge_versions(stored: DataFrame, incoming: DataFrame, key: str = ORDER_KEY)
     return keep_latest(with_event_times(both), key)
 
 
-def _key_set(rows: DataFrame, key: str) -> DataFrame:
-    return rows.select(F.col(key).alias("_k")).distinct()
+SIGN = "_sign"
 
 
-def _with_keys(df: DataFrame, keys: DataFrame, how: str, key: str) -> DataFrame:
-    return df.join(keys, df[key].eqNullSafe(keys["_k"]), how).select(*df.columns)
+def changed_versions(stored: DataFrame, incoming: DataFrame, key: str = ORDER_KEY) -> DataFrame:
+    """What new feed rows change about the preferred versions among ``stored`` feed rows.
 
-
-def upsert_versions(stored: DataFrame, incoming: DataFrame,
-                    key: str = ORDER_KEY) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Merge new feed rows into stored preferred versions, re-ranking only the keys the new
-    rows touch.
-
-    Returns (table, replaced, merged): the full new table, the stored rows of touched keys,
-    and their merged winners. Untouched stored rows pass through an anti join without being
-    sorted again; when the incoming key set is small, adaptive execution broadcasts it and
-    the stored table is not shuffled at all. NULL keys form one key.
+    A new preferred row has the sign 1, the one that it replaces the sign -1; orders that keep
+    their row are absent. Only stored rows of the orders that arrive are ranked again. They are
+    found by a semi join, for which the stored table isn't shuffled when few orders arrive.
     """
-    keys = _key_set(incoming, key)
-    replaced = _with_keys(stored, keys, "left_semi", key)
-    merged = merge_versions(replaced, incoming, key)
-    table = _with_keys(stored, keys, "left_anti", key).unionByName(merged)
-    return table, replaced, merged
+    keys = incoming.select(F.col(key).alias("_k")).distinct()
+    touched = stored.join(keys, stored[key].eqNullSafe(keys["_k"]), "left_semi")
+    before = keep_latest(with_event_times(touched), key)
+    after = merge_versions(before, incoming, key)
+    both = after.withColumn(SIGN, F.lit(1)).unionByName(before.withColumn(SIGN, F.lit(-1)))
+    return both.groupBy(*after.columns).agg(F.sum(SIGN).cast("int").alias(SIGN)).where(F.col(SIGN) != 0)
 
 
-def order_contributions(winners: DataFrame) -> DataFrame:
-    """Per UTC order day, the additive parts of daily revenue contributed by winning order
-    rows: distinct (non-NULL) orders, rows, sum and count of known totals.
+def order_contributions(changes: DataFrame) -> DataFrame:
+    """Per UTC order day, what ``changed_versions`` add to or take from the parts of daily
+    revenue: distinct (non-NULL) orders, rows, sum and count of known totals.
 
     Winners are unique per order id, so counting non-NULL ids counts distinct orders, and the
     parts can be added and subtracted as versions change.
     """
-    total = parse_order_total(F.col("order_total"))
-    return winners.groupBy(F.to_date(F.col(EVENT_TIME)).alias("order_date")).agg(
-        F.count("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(total).alias("revenue_sum"),
-        F.count(total).alias("revenue_n"),
+    total, sign = parse_order_total(F.col("order_total")), F.col(SIGN).cast("long")
+    return changes.groupBy(F.to_date(F.col(EVENT_TIME)).alias("order_date")).agg(
+        F.coalesce(F.sum(F.when(F.col("order_id").isNotNull(), sign)), F.lit(0)).alias("orders"),
+        F.sum(sign).alias("rows"),
+        F.coalesce(F.sum(total * F.col(SIGN)), F.lit(0)).cast("decimal(38,2)").alias("revenue_sum"),
+        F.coalesce(F.sum(F.when(total.isNotNull(), sign)), F.lit(0)).alias("revenue_n"),
     )
 
 

@@ -1,80 +1,96 @@
-"""Merging the order feed into a stored table of preferred versions, batch range by batch
-range, with a log that lets a stopped run resume.
+"""Storing the order feed batch by batch, by adding rows only.
 
-Store layout under ``store``:
-
-* ``versions/step=<k>``: the merged table after step k (feed columns of each order's
-  preferred row plus its resolved times);
-* ``log``: one row per finished step with the last batch id it merged.
-
-A step is written before its log row, so a crash between the two only leaves an unused
-version that the next run overwrites. Merging is idempotent: re-applying a batch leaves
-every order's preferred row unchanged.
+A step writes the rows of its batches and nothing else. Which row of an order counts is decided on
+reading; compaction, at a time of its own, leaves only the preferred rows. Rows and the mark of the
+last batch are published together, so a stopped run resumes with nothing lost or applied twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketflow.operators.staging import STG_ORDERS_SQL, type_order_versions
-from basketflow.operators.versions import keep_latest, upsert_versions, with_event_times
-from basketflow.sources.sinks import path_exists
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("step", T.LongType()),
-    T.StructField("first_batch", T.LongType()),
-    T.StructField("last_batch", T.LongType()),
-])
-
-
-def _read_log(spark: SparkSession, store: str) -> list:
-    if not path_exists(spark, f"{store}/log"):
-        return []
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{store}/log").orderBy("step").collect()
-
-
-def merged_table(spark: SparkSession, store: str) -> DataFrame | None:
-    """The stored table after the last finished step, or None before the first."""
-    log = _read_log(spark, store)
-    if not log:
-        return None
-    return spark.read.parquet(f"{store}/versions/step={log[-1]['step']}")
-
-
-def merge_batches(spark: SparkSession, feed: DataFrame, store: str,
-                  batches_per_step: int = 2160, max_steps: int | None = None) -> DataFrame:
-    """Merge feed batches with ids above the last merged one, ``batches_per_step``
-    consecutive batch ids per step, in ascending order. Returns the typed stored table
-    (stg_orders columns without the payload)."""
-    log = _read_log(spark, store)
-    last = log[-1]["last_batch"] if log else None
-    step = log[-1]["step"] if log else 0
+from basketflow.operators.versions import keep_latest, parse_order_total, with_event_times
+from basketflow.schemas import ORDER_FEED
+from basketflow.sources.tables import StoredTables
+
+ROWS = "feed_rows"
+
+
+class OrderStore:
+    """Feed rows under ``root`` and the preferred version of every order among them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.tables = spark, StoredTables(spark, root)
+
+    def add(self, rows: DataFrame, marks: Mapping[str, object] | None = None) -> None:
+        """Add feed rows; rows stored earlier are not touched."""
+        self.tables.publish(added={ROWS: self.tables.write(ROWS, rows.select(*ORDER_FEED.names))}, marks=marks)
+
+    def rows(self) -> DataFrame:
+        """All stored feed rows, since the last compaction also those that newer ones replace."""
+        folders = self.tables.folders(ROWS)
+        return self.tables.scan(folders) if folders else self.spark.createDataFrame([], ORDER_FEED)
+
+    def winners(self) -> DataFrame:
+        """The preferred feed row of every order (NULL ids form one group), with its resolved times."""
+        return keep_latest(with_event_times(self.rows()))
+
+    def orders(self) -> DataFrame:
+        """The preferred rows, typed."""
+        return type_order_versions(self.winners())
+
+    def compact(self) -> None:
+        """Keep only the preferred rows. Readers get the same orders before, meanwhile and after, and
+        rows added meanwhile stay. Replaced folders that this object wrote are removed; others are
+        listed by ``tables.unused_folders``."""
+        replaced = self.tables.folders(ROWS)
+        if replaced:
+            preferred = keep_latest(with_event_times(self.tables.scan(replaced))).select(*ORDER_FEED.names)
+            self.tables.publish({ROWS: self.tables.write(ROWS, preferred)}, instead_of=replaced)
+            self.tables.discard_unpublished()
+
+
+def add_batches(spark: SparkSession, feed: DataFrame, store: str, batches_per_step: int = 2160,
+                max_steps: int | None = None) -> OrderStore:
+    """Add the feed batches above the last stored one, in ascending order and ``batches_per_step``
+    consecutive batch ids at a time."""
+    orders = OrderStore(spark, store)
+    last = orders.tables.mark("last_batch")
     pending = feed if last is None else feed.where(F.col("batch_id") > F.lit(last))
-    bounds = pending.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
-    done = 0
-    if bounds["lo"] is not None:
-        lo, hi = bounds["lo"], bounds["hi"]
-        start = lo
-        while start <= hi and (max_steps is None or done < max_steps):
-            end = start + batches_per_step - 1
-            rows = feed.where(F.col("batch_id").between(start, end))
-            current = merged_table(spark, store)
-            if current is None:
-                merged = keep_latest(with_event_times(rows))
-            else:
-                merged, _, _ = upsert_versions(current, rows)
-            step += 1
-            merged.write.mode("overwrite").parquet(f"{store}/versions/step={step}")
-            spark.createDataFrame([(step, start, min(end, hi))], LOG_SCHEMA).coalesce(1).write \
-                .mode("append").parquet(f"{store}/log")
-            start = end + 1
-            done += 1
-    table = merged_table(spark, store)
-    if table is None:
-        return type_order_versions(with_event_times(feed.where(F.lit(False))))
-    return type_order_versions(table)
+    start, end = pending.agg(F.min("batch_id"), F.max("batch_id")).first()
+    steps = 0
+    while start is not None and start <= end and steps != max_steps:
+        upper = min(start + batches_per_step - 1, end)
+        orders.add(feed.where(F.col("batch_id").between(start, upper)), {"last_batch": upper})
+        start, steps = upper + 1, steps + 1
+    return orders
+
+
+def merge_batches(spark: SparkSession, feed: DataFrame, store: str, batches_per_step: int = 2160,
+                  max_steps: int | None = None) -> DataFrame:
+    """Add all new batches and return the typed orders (stg_orders columns without the payload)."""
+    return add_batches(spark, feed, store, batches_per_step, max_steps).orders()
+
+
+def compacted_months(spark: SparkSession, feed: DataFrame, store: str, batches_per_step: int = 2160) -> DataFrame:
+    """Add all new batches, compact the store, and report per landing month how many rows were stored
+    before, how many stay, and the typed total of those."""
+    def monthly(rows: DataFrame, *values) -> DataFrame:
+        return rows.groupBy(F.date_format("landed_at", "yyyy-MM").alias("landed_month")).agg(*values)
+
+    orders = add_batches(spark, feed, store, batches_per_step)
+    # Counted before the compaction removes the rows; one row per month.
+    added = spark.createDataFrame(monthly(orders.rows(), F.count("*").alias("rows_added")).collect(),
+                                  "landed_month string, rows_added long")
+    orders.compact()
+    kept = monthly(orders.winners(), F.count("*").alias("kept"), F.sum(parse_order_total(F.col("order_total"))).alias("total"))
+    return added.join(kept.withColumnRenamed("landed_month", "month"), F.col("landed_month").eqNullSafe(F.col("month")), "left").select(
+        "landed_month", "rows_added", F.coalesce("kept", F.lit(0).cast("long")).alias("rows_kept"),
+        F.col("total").cast("decimal(28,2)").alias("order_total"))
 
 
 # Reference SQL (DuckDB over the landing tables): after every batch is merged, the stored

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from basketflow.sources import envelopes as env
 from basketflow.sources import generate as gen
+from basketflow.sources.landing import read_table
 from basketflow.sources.sinks import EmptyLoadError, load_landing, materialize_table
 
 LOAD_REPORT = T.StructType([
@@ -63,8 +64,8 @@ def generate_and_land(spark: SparkSession, customer_records: DataFrame,
     n_p = _load_or_keep(products, f"{target}/products")
     n_o = 0
     if n_c and n_p:
-        orders = gen.generate_orders(spark.read.parquet(f"{target}/customers"),
-                                     spark.read.parquet(f"{target}/products"), n_orders, seed, as_of)
+        orders = gen.generate_orders(read_table(spark, f"{target}/customers"),
+                                     read_table(spark, f"{target}/products"), n_orders, seed, as_of)
         n_o = _load_or_keep(orders, f"{target}/orders")
     return spark.createDataFrame(
         [("customers", n_c), ("products", n_p), ("orders", n_o)], LOAD_REPORT)

@@ -6,6 +6,7 @@ are visible even when a check fails, and the failure stops every later layer.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -21,7 +22,9 @@ from basketflow.operators.quality import (
     check_report,
     collect_report,
 )
+from basketflow.sources.landing import read_table
 from basketflow.sources.sinks import materialize_table, path_exists, publish_view
+from basketflow.sources.tables import StoredTables
 
 log = logging.getLogger(__name__)
 
@@ -78,17 +81,30 @@ def build_marts(spark: SparkSession, landing: Landing, target: str, as_of) -> di
     rel = staging_relations(landing, as_of)
     orders = materialize_table(rel["stg_orders"].drop("_raw_payload"),
                                f"{target}/_work/stg_orders_snapshot")
-    out = {
-        "dim_customers": materialize_table(marts.dim_customers(rel["stg_customers"]),
-                                           f"{target}/dim_customers"),
-        "dim_products": materialize_table(marts.dim_products(rel["stg_products"]),
-                                          f"{target}/dim_products"),
-        "dim_date": materialize_table(marts.dim_date(spark, as_of), f"{target}/dim_date"),
-        "fact_order_items": materialize_table(marts.fact_order_items(orders),
-                                              f"{target}/fact_order_items"),
-        "fact_orders": materialize_table(marts.fact_orders(orders), f"{target}/fact_orders"),
+    relations = mart_relations(spark, rel["stg_customers"], rel["stg_products"], orders, as_of)
+    return {name: materialize_table(df, f"{target}/{name}") for name, df in relations.items()}
+
+
+def mart_relations(spark: SparkSession, stg_customers: DataFrame, stg_products: DataFrame, stg_orders: DataFrame,
+                   as_of) -> dict[str, DataFrame]:
+    """The five marts tables over staging relations."""
+    return {
+        "dim_customers": marts.dim_customers(stg_customers),
+        "dim_products": marts.dim_products(stg_products),
+        "dim_date": marts.dim_date(spark, as_of),
+        "fact_order_items": marts.fact_order_items(stg_orders),
+        "fact_orders": marts.fact_orders(stg_orders),
+    }
+
+
+def kpi_relations(facts: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
+    """The four KPI tables over marts tables."""
+    return {
+        "daily_revenue_by_date": kpis.daily_revenue_by_date(facts["fact_orders"]),
+        "monthly_revenue_by_category": kpis.monthly_revenue_by_category(facts["fact_order_items"], facts["dim_products"]),
+        "customer_ltv_30d": kpis.customer_ltv_30d(facts["fact_orders"]),
+        "top_products_90d": kpis.top_products_90d(facts["fact_order_items"], facts["dim_products"], as_of),
     }
-    return out
 
 
 def build_marts_layer(spark: SparkSession, landing: Landing, target: str, as_of) -> LayerOutcome:
@@ -99,25 +115,13 @@ def build_marts_layer(spark: SparkSession, landing: Landing, target: str, as_of)
 
 
 def read_marts(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{target}/{name}") for name in MART_TABLES}
+    return {name: read_table(spark, f"{target}/{name}") for name in MART_TABLES}
 
 
 def build_kpis(spark: SparkSession, target: str, as_of) -> dict[str, DataFrame]:
     """Write the four KPI tables from the stored marts and return scans of them."""
-    m = read_marts(spark, target)
-    return {
-        "daily_revenue_by_date": materialize_table(
-            kpis.daily_revenue_by_date(m["fact_orders"]), f"{target}/daily_revenue_by_date"),
-        "monthly_revenue_by_category": materialize_table(
-            kpis.monthly_revenue_by_category(m["fact_order_items"], m["dim_products"],
-                                             m["fact_orders"]),
-            f"{target}/monthly_revenue_by_category"),
-        "customer_ltv_30d": materialize_table(
-            kpis.customer_ltv_30d(m["fact_orders"]), f"{target}/customer_ltv_30d"),
-        "top_products_90d": materialize_table(
-            kpis.top_products_90d(m["fact_order_items"], m["dim_products"], as_of),
-            f"{target}/top_products_90d"),
-    }
+    relations = kpi_relations(read_marts(spark, target), as_of)
+    return {name: materialize_table(df, f"{target}/{name}") for name, df in relations.items()}
 
 
 def build_kpi_layer(spark: SparkSession, target: str, as_of) -> LayerOutcome:
@@ -127,6 +131,19 @@ def build_kpi_layer(spark: SparkSession, target: str, as_of) -> LayerOutcome:
     return LayerOutcome("kpis", report, _failed(report))
 
 
+RUNS = "layer_runs"
+
+
+def record_run(tables: StoredTables, layer: str, as_of, report: DataFrame) -> bool:
+    """Add to the table ``layer_runs`` whether a layer passed, and which checks failed; returns whether it did."""
+    failed = [f"{r.relation}.{r.column_name} {r.check_name}" for r in report.where(~F.col("passed")).collect()]
+    row = (layer, str(as_of), "failed" if failed else "passed", failed, dt.datetime.now(dt.timezone.utc))
+    run = tables.spark.createDataFrame(
+        [row], "layer string, as_of string, status string, failed_checks array<string>, finished_at timestamp")
+    tables.publish(added={RUNS: tables.write(RUNS, run.coalesce(1))})
+    return not failed
+
+
 STATUS_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()),
     T.StructField("status", T.StringType()),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions import money_from_float, parse_time_strict
 from basketflow.schemas import LANDING
+from basketflow.sources.tables import table_at
 
 
 def landing_path(source_dir: str, name: str) -> str:
@@ -20,7 +21,8 @@ def read_landing(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Scan a stored relation written by one of the jobs."""
-    return spark.read.parquet(path)
+    tables, name = table_at(spark, path)
+    return tables.read(name)
 
 
 def normalize_money(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -1,10 +1,10 @@
 """Landing customer and product records from raw documents arriving as a stream.
 
 Copies of a delivery repeat the whole row, including its arrival time. The ids handled so far are
-stored by day of arrival, and a micro-batch is compared with those of its own days only, so a late
-document is landed however late it is, and a copy never twice. Each micro-batch writes its accepted records and its rejected documents
-into its own ``batch=<id>`` folder with overwrite, so replaying a micro-batch after a
-failure rewrites the same files instead of appending twice.
+stored by day of arrival, and a micro-batch reads and compares those of its own days only, so a late
+document is landed however late it is, and a copy never twice. Each micro-batch writes its accepted
+records and its rejected documents into its own ``batch=<id>`` folder with overwrite, so replaying a
+micro-batch after a failure rewrites the same files instead of appending twice.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ def read_envelope_stream(spark: SparkSession, source: str, files_per_trigger: in
     return (spark.readStream.schema(RECORD_ENVELOPES)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
 
+
 def _new_documents(batch: DataFrame, batch_id: int, handled: str) -> DataFrame:
     """The documents that no other micro-batch has handled. Its own entries don't count, so that a
     micro-batch replayed after a failure does the same work again."""
@@ -32,10 +33,12 @@ def _new_documents(batch: DataFrame, batch_id: int, handled: str) -> DataFrame:
     batch = batch.withColumn("day", F.to_date("received_at"))
     if not path_exists(spark, handled):
         return batch
+    days = [row.day for row in batch.select("day").where("day IS NOT NULL").distinct().collect()]  # a day of arrival is one row here
     earlier = (spark.read.schema("doc_id long, day date, batch long").parquet(handled)
-               .where(F.col("batch") != batch_id))
-    return batch.join(earlier, ["doc_id", "day"], "left_anti")
-
+               .where(F.col("day").isin(days) | F.col("day").isNull()).where(F.col("batch") != batch_id))
+    # A missing time of arrival is a day like any other.
+    same = batch["doc_id"].eqNullSafe(earlier["doc_id"]) & batch["day"].eqNullSafe(earlier["day"])
+    return batch.join(earlier, same, "left_anti")
 
 
 def land_envelope_batch(batch: DataFrame, batch_id: int, target: str) -> None:
@@ -52,10 +55,10 @@ def land_envelope_batch(batch: DataFrame, batch_id: int, target: str) -> None:
 
 
 def stream_landing_envelopes(spark: SparkSession, source: str, target: str,
-                             checkpoint: str) -> DataFrame:
+                             checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
     """Process every available envelope file, then return the landed records of both
     entities as (entity, doc_id, record_no, record_id)."""
-    query = (read_envelope_stream(spark, source).writeStream
+    query = (read_envelope_stream(spark, source, files_per_trigger).writeStream
              .foreachBatch(lambda df, bid: land_envelope_batch(df, bid, target))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -1,106 +1,60 @@
-"""Keeping the preferred version of every order, and daily revenue, current from the feed
-read as a stream.
-
-Each micro-batch is merged into stored tables by ``foreachBatch``. The stream's checkpoint
-records which input files each micro-batch covered; a log of applied batch ids under the
-store makes a batch that is replayed after a failure a no-op, so no row is lost or applied
-twice. No watermark is set: a late row is merged however late it arrives, and a better
-version replaces the stored one even when it moves the order to another day.
+"""Keeping the versions of every order, and daily revenue, current from the feed read as a stream.
+
+``foreachBatch`` adds each micro-batch to a store of feed rows. The stream's checkpoint records which
+input files each micro-batch covered; the store records the micro-batches it holds, together with
+their rows. So one that is replayed after a failure changes nothing, and no row is lost or applied
+twice. No watermark is set: a late row counts however late it arrives, and a better version replaces
+the one before even when it moves the order to another day.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketflow.functions import ratio_2dp
 from basketflow.operators.kpis import DAILY_REVENUE_BY_DATE_SQL
-from basketflow.operators.staging import type_order_versions
-from basketflow.operators.versions import (
-    keep_latest,
-    order_contributions,
-    upsert_versions,
-    with_event_times,
-)
-from basketflow.plans.incremental import INCREMENTAL_ORDER_MERGE_SQL
+from basketflow.operators.versions import changed_versions, order_contributions
+from basketflow.plans.incremental import INCREMENTAL_ORDER_MERGE_SQL, ROWS, OrderStore
 from basketflow.schemas import ORDER_FEED
-from basketflow.sources.sinks import path_exists
-
-APPLIED = T.StructType([T.StructField("batch_id", T.LongType()),
-                        T.StructField("version", T.LongType())])
-
-
-class VersionedStore:
-    """A table replaced whole per micro-batch under ``path/v=<n>``, with a log of the
-    micro-batches applied. Readers use the version named by the last log row."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-
-    def _log(self) -> list:
-        log = f"{self.path}/_applied"
-        if not path_exists(self.spark, log):
-            return []
-        return self.spark.read.schema(APPLIED).parquet(log).orderBy("version").collect()
-
-    def last_batch(self) -> int:
-        log = self._log()
-        return log[-1]["batch_id"] if log else -1
-
-    def current(self, name: str) -> DataFrame | None:
-        log = self._log()
-        if not log:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={log[-1]['version']}/{name}")
-
-    def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
-        log = self._log()
-        version = (log[-1]["version"] if log else 0) + 1
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.path}/v={version}/{name}")
-        self.spark.createDataFrame([(batch_id, version)], APPLIED).coalesce(1).write.mode(
-            "append").parquet(f"{self.path}/_applied")
 
 
 def read_feed_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """The feed folder as a stream; files are taken oldest first, one per micro-batch."""
+    """The feed folder as a stream; files are taken oldest first."""
     return (spark.readStream.schema(ORDER_FEED).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(source))
 
 
-def apply_order_batch(store: VersionedStore, batch: DataFrame, batch_id: int,
-                      with_daily: bool) -> None:
-    """Merge one micro-batch of feed rows into the stored winners (and the daily table)."""
-    if batch_id <= store.last_batch():
-        return
-    old = store.current("orders")
-    if old is None:
-        winners = keep_latest(with_event_times(batch))
-        tables = {"orders": winners}
-        if with_daily:
-            tables["daily"] = order_contributions(winners)
-        store.commit(batch_id, tables)
+def apply_order_batch(store: OrderStore, batch: DataFrame, batch_id: int, with_daily: bool = False) -> None:
+    """Add one micro-batch of feed rows to the store and, if asked to, bring daily revenue up to date.
+
+    Rows, revenue and the number of the micro-batch are published together. A micro-batch that the
+    same stream has stored before changes nothing. Streams are told apart by the identity that their
+    checkpoint gives them, so one with a new checkpoint starts afresh on a store that has rows.
+    """
+    tables, context = store.tables, batch.sparkSession.sparkContext
+    stream = f"stream {context.getLocalProperty('sql.streaming.queryId')}"
+    if batch_id <= (-1 if tables.mark(stream) is None else tables.mark(stream)):
         return
-    winners, old_touched, new_touched = upsert_versions(old, batch)
-    tables = {"orders": winners}
+    rows = tables.write(ROWS, batch.select(*ORDER_FEED.names))
+    replaced = {}
     if with_daily:
-        delta = order_contributions(new_touched).unionByName(
-            order_contributions(old_touched).select(
-                "order_date", *[(-F.col(c)).alias(c) for c in ("orders", "rows", "revenue_sum",
-                                                               "revenue_n")]))
-        daily = store.current("daily").unionByName(delta).groupBy("order_date").agg(
-            *[F.sum(c).alias(c) for c in ("orders", "rows", "revenue_sum", "revenue_n")])
-        tables["daily"] = daily.where(F.col("rows") > 0)
-    store.commit(batch_id, tables)
+        parts = order_contributions(changed_versions(store.rows(), tables.scan([rows])))
+        if "daily" in tables.names():
+            parts = tables.read("daily").unionByName(parts)
+        daily = parts.groupBy("order_date").agg(*[
+            F.sum(c).cast("decimal(38,2)" if c == "revenue_sum" else "long").alias(c)
+            for c in ("orders", "rows", "revenue_sum", "revenue_n")])
+        replaced["daily"] = tables.write("daily", daily.where(F.col("rows") > 0))
+    tables.publish(replaced, {ROWS: rows}, {stream: batch_id})
 
 
 def run_order_stream(spark: SparkSession, source: str, store_path: str, checkpoint: str,
-                     with_daily: bool) -> VersionedStore:
+                     with_daily: bool, files_per_trigger: int = 1) -> OrderStore:
     """Process every file available in ``source`` and stop (restartable from
     ``checkpoint``)."""
-    store = VersionedStore(spark, store_path)
-    query = (read_feed_stream(spark, source).writeStream
+    store = OrderStore(spark, store_path)
+    query = (read_feed_stream(spark, source, files_per_trigger).writeStream
              .foreachBatch(lambda df, bid: apply_order_batch(store, df, bid, with_daily))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -108,22 +62,29 @@ def run_order_stream(spark: SparkSession, source: str, store_path: str, checkpoi
     return store
 
 
-def stream_order_versions(spark: SparkSession, source: str, store_path: str,
-                          checkpoint: str) -> DataFrame:
-    """Stream the feed into stored preferred versions; returns the typed stored table."""
-    store = run_order_stream(spark, source, store_path, checkpoint, with_daily=False)
-    return type_order_versions(store.current("orders"))
+def stream_order_versions(spark: SparkSession, source: str, store_path: str, checkpoint: str,
+                          files_per_trigger: int = 1) -> DataFrame:
+    """Stream the feed into a store of order versions; returns the preferred ones, typed."""
+    return run_order_stream(spark, source, store_path, checkpoint, False, files_per_trigger).orders()
+
+
+def applied_order_versions(store: OrderStore) -> DataFrame:
+    """The preferred version of every order, typed, and how many stored feed rows it was chosen from.
+
+    Rows are counted per order before they meet the orders, so an id with very many rows is one row there.
+    """
+    counts = store.rows().groupBy(F.col("order_id").alias("counted_id")).agg(F.count("*").alias("rows_applied"))
+    return store.orders().join(counts, F.col("order_id").eqNullSafe(F.col("counted_id"))).drop("counted_id")
 
 
-def stream_daily_revenue(spark: SparkSession, source: str, store_path: str,
-                         checkpoint: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, source: str, store_path: str, checkpoint: str,
+                         files_per_trigger: int = 1) -> DataFrame:
     """Stream the feed into a stored daily table of orders, revenue and average order
     value, kept equal to the batch KPI over the preferred versions seen so far."""
-    store = run_order_stream(spark, source, store_path, checkpoint, with_daily=True)
-    daily = store.current("daily")
+    daily = run_order_stream(spark, source, store_path, checkpoint, True, files_per_trigger).tables.read("daily")
     revenue = F.when(F.col("revenue_n") > 0, F.col("revenue_sum")).cast("decimal(28,2)")
     return daily.select(
-        "order_date", F.col("orders").cast("bigint").alias("orders"), revenue.alias("revenue"),
+        "order_date", "orders", revenue.alias("revenue"),
         ratio_2dp(revenue, F.col("orders")).cast("decimal(38,2)").alias("aov"))
 
 

@@ -97,5 +97,5 @@ def test_incremental_merge_matches_staged_orders(spark, folder, tmp_path):
     from basketflow.operators.staging import type_order_versions
     from basketflow.operators.versions import merge_versions
 
-    again = type_order_versions(merge_versions(incremental.merged_table(spark, store), feed))
+    again = type_order_versions(merge_versions(incremental.OrderStore(spark, store).winners(), feed))
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, result.collect()), key=repr)

@@ -77,7 +77,7 @@ def test_daily_revenue(shop):
 
 
 def test_monthly_revenue_by_category(shop):
-    got = rows(kpis.monthly_revenue_by_category(shop["items"], shop["products"], shop["orders"]),
+    got = rows(kpis.monthly_revenue_by_category(shop["items"], shop["products"]),
                "year_month", "category", "orders", "revenue")
     assert got == sorted([
         ("2025-06", "Apparel", 1, Decimal("50.00")),
@@ -175,7 +175,7 @@ def test_unknown_product_counts_in_months_not_in_top(spark):
     stg = staging.stg_orders(feed)
     items, orders = marts.fact_order_items(stg), marts.fact_orders(stg)
     products = marts.dim_products(staging.stg_products(p, fx.AS_OF))
-    monthly = kpis.monthly_revenue_by_category(items, products, orders)
+    monthly = kpis.monthly_revenue_by_category(items, products)
     assert monthly.where("category IS NULL").count() == 1
     top = kpis.top_products_90d(items, products, fx.AS_OF)
     assert top.where("product_id = 'P404'").count() == 0
@@ -211,7 +211,7 @@ def test_repeated_product_row_doubles_item_revenue(spark):
     top = {r["product_id"]: r for r in kpis.top_products_90d(items, dim, fx.AS_OF).collect()}
     assert top["P1"]["revenue_90d"] == Decimal("180.00")
     monthly = {(r["year_month"], r["category"]): r for r in
-               kpis.monthly_revenue_by_category(items, dim, orders).collect()}
+               kpis.monthly_revenue_by_category(items, dim).collect()}
     assert monthly[("2025-06", "Apparel")]["revenue"] == Decimal("100.00")
     assert monthly[("2025-06", "Apparel")]["orders"] == 1
 
@@ -232,7 +232,7 @@ def test_presentation_orders(spark, shop):
     daily = [r["order_date"] for r in kpis.sort_daily(kpis.daily_revenue_by_date(shop["orders"])).collect()]
     assert daily == sorted(daily)
     monthly = kpis.sort_monthly_by_category(
-        kpis.monthly_revenue_by_category(shop["items"], shop["products"], shop["orders"])).collect()
+        kpis.monthly_revenue_by_category(shop["items"], shop["products"])).collect()
     keys = [(r["year_month"], r["orders"]) for r in monthly]
     assert keys == sorted(keys, reverse=True)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from basketflow.operators.quality import STAGING_CHECKS, check_report
 from basketflow.plans import layers
+from basketflow.sources.landing import read_table
 from basketflow.sources.sinks import EmptyLoadError, load_landing
 from tests import fixtures as fx
 
@@ -18,8 +19,8 @@ def test_clean_shop_passes_all_layers(spark, tmp_path):
     status = layers.refresh_all_layers(spark, landing(spark), target, fx.AS_OF)
     assert [tuple(r) for r in status.collect()] == [
         ("staging", "passed", 0), ("marts", "passed", 0), ("kpis", "passed", 0)]
-    assert spark.read.parquet(f"{target}/top_products_90d").count() == 3
-    assert spark.read.parquet(f"{target}/dim_date").count() == 4016
+    assert read_table(spark, f"{target}/top_products_90d").count() == 3
+    assert read_table(spark, f"{target}/dim_date").count() == 4016
 
 
 def test_failed_staging_stops_later_layers(spark, tmp_path):
@@ -38,19 +39,19 @@ def test_rerun_resumes_at_the_first_unfinished_layer(spark, tmp_path):
     bad = landing(spark, orders=orders)
     first = layers.refresh_all_layers(spark, bad, target, fx.AS_OF)
     assert [r["status"] for r in first.collect()] == ["passed", "failed", "skipped"]
-    marts_before = (tmp_path / "wh" / "fact_orders").stat().st_mtime_ns
+    marts_before = read_table(spark, f"{target}/fact_orders").inputFiles()
     second = layers.refresh_all_layers(spark, landing(spark), target, fx.AS_OF)
     assert [r["status"] for r in second.collect()] == ["passed", "passed", "passed"]
-    assert (tmp_path / "wh" / "fact_orders").stat().st_mtime_ns != marts_before
+    assert not set(marts_before) & set(read_table(spark, f"{target}/fact_orders").inputFiles())
 
 
 def test_rerun_gives_identical_tables(spark, tmp_path):
     target = str(tmp_path / "wh")
     layers.refresh_all_layers(spark, landing(spark), target, fx.AS_OF)
-    before = {t: sorted(map(tuple, spark.read.parquet(f"{target}/{t}").collect()), key=repr)
+    before = {t: sorted(map(tuple, read_table(spark, f"{target}/{t}").collect()), key=repr)
               for t in layers.MART_TABLES + layers.KPI_TABLES}
     layers.refresh_all_layers(spark, landing(spark), target, fx.AS_OF)
-    after = {t: sorted(map(tuple, spark.read.parquet(f"{target}/{t}").collect()), key=repr)
+    after = {t: sorted(map(tuple, read_table(spark, f"{target}/{t}").collect()), key=repr)
              for t in layers.MART_TABLES + layers.KPI_TABLES}
     assert before == after
 
@@ -73,4 +74,4 @@ def test_empty_load_is_refused_and_keeps_the_table(spark, tmp_path):
         raise AssertionError("empty load accepted")
     except EmptyLoadError:
         pass
-    assert spark.read.parquet(path).count() == 4
+    assert read_table(spark, path).count() == 4

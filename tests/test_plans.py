@@ -83,45 +83,18 @@ def test_status_filter_stays_above_the_dedup(spark):
     assert all("order_status" not in line for line in pushed)
 
 
-SKEW_CONF = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.shuffle.partitions": "32",
-}
-
-
-@pytest.fixture()
-def skew_sensitive(spark):
-    """Adaptive execution with thresholds small enough for a test folder's hot keys."""
-    before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
-    for k, v in SKEW_CONF.items():
-        spark.conf.set(k, v)
-    yield spark
-    for k, v in before.items():
-        if v is None:
-            spark.conf.unset(k)
-        else:
-            spark.conf.set(k, v)
-
-
-def test_hot_product_partition_is_split(skew_sensitive, tmp_path):
-    """The best-selling product's items are split across tasks in the category join."""
+def test_items_are_summed_before_they_meet_their_category(spark):
+    """A best seller reaches the join as one row per month, and the facts aren't joined with each other."""
     from basketflow.operators import kpis, marts
     from basketflow.operators.staging import stg_orders, stg_products
     from basketflow.sources.landing import read_landing
-    from basketflow.sources.sinks import materialize_table
 
-    spark, src = skew_sensitive, data_dir("sf0.01")
-    orders = materialize_table(stg_orders(read_landing(spark, src, "order_feed")),
-                               str(tmp_path / "orders"))
+    src = data_dir(SRC)
+    orders = stg_orders(read_landing(spark, src, "order_feed"))
     products = marts.dim_products(stg_products(read_landing(spark, src, "product_catalog")))
-    df = kpis.monthly_revenue_by_category(marts.fact_order_items(orders), products,
-                                          marts.fact_orders(orders))
-    df.collect()
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    assert "SortMergeJoin(skew=true)" in out.getvalue(), [l for l in out.getvalue().splitlines() if "Join" in l or "Shuffle" in l]
+    for df in (kpis.monthly_revenue_by_category(marts.fact_order_items(orders), products), kpis.kpi_metrics_cube(orders, products)):
+        lines = plan(df).split("== Initial Plan ==")[-1].splitlines()
+        joins = [n for n, line in enumerate(lines) if "Join" in line and "(" in line]
+        assert len({lines[n].strip() for n in joins}) >= 1 and sum("order_id" in lines[n] for n in joins) == 0
+        below = "\n".join(lines[joins[0] + 1:])
+        assert "HashAggregate" in below and below.count("Window") >= 1

@@ -11,7 +11,7 @@ from basketflow.functions.amounts import parse_quantity
 from basketflow.functions.times import parse_time_text
 from basketflow.sources import envelopes
 from basketflow.streaming.envelopes import land_envelope_batch
-from basketflow.streaming.order_versions import VersionedStore
+from basketflow.sources.tables import StoredTables
 
 BODY = ('{"customers": [{"customer_id": "CUST-1", "first_name": "a", "last_name": "b", "email": "a@b.example", '
         '"created_at": "2025-01-01"}]}')
@@ -44,9 +44,9 @@ def test_late_documents_land_once_and_replays_change_nothing(spark, tmp_path):
     assert sorted(r.doc_id for r in spark.read.parquet(f"{target}/customers").collect()) == [1, 2]
 
 
-def test_an_unreadable_log_is_not_an_empty_store(spark, tmp_path):
-    (tmp_path / "_applied").mkdir()
-    (tmp_path / "_applied" / "part-0.parquet").write_text("not a table")
-    with pytest.raises(Exception):
-        VersionedStore(spark, str(tmp_path)).last_batch()
-    assert VersionedStore(spark, str(tmp_path / "new")).last_batch() == -1
+def test_an_unreadable_list_is_not_an_empty_store(spark, tmp_path):
+    (tmp_path / "_published").mkdir()
+    (tmp_path / "_published" / "1.json").write_text("not a list\n")
+    with pytest.raises(ValueError):
+        StoredTables(spark, str(tmp_path)).mark("last_batch")
+    assert StoredTables(spark, str(tmp_path / "new")).mark("last_batch") is None
