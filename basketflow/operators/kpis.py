@@ -28,14 +28,16 @@ def _line() -> F.Column:
 
 
 def daily_revenue_by_date(fact_orders: DataFrame) -> DataFrame:
-    """Distinct orders, revenue and average order value per UTC day of the order time.
+    """Orders, revenue and average order value per UTC day of the order time.
+
+    The fact has one row per order id, so counting ids that aren't NULL counts distinct orders.
 
     Days without orders are absent; orders without a time form a NULL day. Every status
     counts. The average is revenue over distinct orders, so an order with a NULL total still
     counts in the denominator.
     """
     daily = fact_orders.groupBy(F.to_date("order_created_at").alias("order_date")).agg(
-        F.count_distinct("order_id").alias("orders"),
+        F.count("order_id").alias("orders"),
         F.sum("order_total").alias("revenue"),
     )
     return daily.select(
@@ -55,10 +57,10 @@ def sort_monthly_by_category(monthly: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(fact_orders: DataFrame) -> DataFrame:
-    """Distinct orders, revenue and average order value per order month (NULL month for
-    orders without a time)."""
+    """Orders, revenue and average order value per order month (NULL month for orders without a
+    time), counted as in ``daily_revenue_by_date``."""
     monthly = fact_orders.groupBy(year_month(F.col("order_created_at")).alias("year_month")).agg(
-        F.count_distinct("order_id").alias("orders"),
+        F.count("order_id").alias("orders"),
         F.sum("order_total").alias("revenue"),
     )
     return monthly.select(

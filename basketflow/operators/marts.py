@@ -118,7 +118,7 @@ def product_metrics(dim_products_df: DataFrame, items: DataFrame) -> DataFrame:
     per_product = items.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.sum("quantity").alias("units"),
         F.sum(line_amount(F.col("quantity"), F.col("unit_price"))).alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
+        F.count("order_id").alias("orders"),  # an order has one item
     )
     return products.join(per_product, "product_id", "left").select(
         "product_id",

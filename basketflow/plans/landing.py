@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketflow.schemas import CUSTOMER_RECORDS, ORDERS, PRODUCT_CATALOG
 from basketflow.sources import envelopes as env
 from basketflow.sources import generate as gen
-from basketflow.sources.landing import read_table
+from basketflow.sources.landing import conformed, read_table
 from basketflow.sources.sinks import EmptyLoadError, load_landing, materialize_table
 
 LOAD_REPORT = T.StructType([
@@ -18,10 +19,13 @@ LOAD_REPORT = T.StructType([
 ENVELOPE_REPORT = T.StructType(LOAD_REPORT.fields + [T.StructField("docs_rejected", T.LongType())])
 
 
-def _load_or_keep(df: DataFrame, path: str) -> int:
+SCHEMAS = {"customers": CUSTOMER_RECORDS, "products": PRODUCT_CATALOG, "orders": ORDERS}
+
+
+def _load_or_keep(df: DataFrame, target: str, table: str) -> int:
     """Replace the table with ``df``; an empty frame leaves the table as it was."""
     try:
-        return load_landing(df, path)
+        return load_landing(conformed(df, SCHEMAS[table]), f"{target}/{table}")
     except EmptyLoadError:
         return 0
 
@@ -45,7 +49,7 @@ def land_envelopes(spark: SparkSession, envelopes: DataFrame, target: str) -> Da
     for spec in specs:
         rows = env.unwrap_records(checked[spec.entity], spec).select(
             *env.LANDING_COLUMNS[spec.entity])
-        loaded = _load_or_keep(rows, f"{target}/{spec.entity}")
+        loaded = _load_or_keep(rows, target, spec.entity)
         report.append((spec.entity, loaded, int(rejected.get(spec.entity, 0))))
     return spark.createDataFrame(report, ENVELOPE_REPORT)
 
@@ -55,17 +59,13 @@ def generate_and_land(spark: SparkSession, customer_records: DataFrame,
                       n_products: int = 30, n_orders: int = 500, seed: int = 42,
                       as_of=None) -> DataFrame:
     """Generate stand-in customers, products and orders and land them as three tables
-    under ``target``. Orders draw from the generated customers and products as stored, so
-    every order key resolves. Returns rows loaded per table (0 where a generator yields
-    nothing, in which case that table is left as it was)."""
-    customers = gen.generate_customers(customer_records, n_customers, seed, as_of)
-    products = gen.generate_products(product_catalog, n_products, seed, as_of)
-    n_c = _load_or_keep(customers, f"{target}/customers")
-    n_p = _load_or_keep(products, f"{target}/products")
-    n_o = 0
-    if n_c and n_p:
-        orders = gen.generate_orders(read_table(spark, f"{target}/customers"),
-                                     read_table(spark, f"{target}/products"), n_orders, seed, as_of)
-        n_o = _load_or_keep(orders, f"{target}/orders")
-    return spark.createDataFrame(
-        [("customers", n_c), ("products", n_p), ("orders", n_o)], LOAD_REPORT)
+    under ``target``, each replaced whole. Orders draw from the generated customers and products as
+    stored, so every order key resolves. Returns rows loaded per table: 0 where a generator yields
+    nothing, in which case that table is empty afterwards."""
+    def load(table: str, df: DataFrame) -> int:
+        return load_landing(conformed(df, SCHEMAS[table]), f"{target}/{table}", allow_empty=True)
+
+    loaded = [("customers", load("customers", gen.generate_customers(customer_records, n_customers, seed, as_of))),
+              ("products", load("products", gen.generate_products(product_catalog, n_products, seed, as_of)))]
+    orders = gen.generate_orders(read_table(spark, f"{target}/customers"), read_table(spark, f"{target}/products"), n_orders, seed, as_of)
+    return spark.createDataFrame([*loaded, ("orders", load("orders", orders))], LOAD_REPORT)

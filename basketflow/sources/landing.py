@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketflow.functions import money_from_float, parse_time_strict
 from basketflow.schemas import LANDING
@@ -33,3 +34,16 @@ def normalize_money(df: DataFrame, cols: list[str]) -> DataFrame:
 def normalize_timestamps(df: DataFrame, cols: list[str]) -> DataFrame:
     """Time text columns to timestamps; malformed text fails the load."""
     return df.withColumns({c: parse_time_strict(F.col(c), c) for c in cols})
+
+
+def conformed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with the columns and types of a landing table.
+
+    Float amounts and time text, as sources without those types deliver them, are normalised; anything
+    else is cast. A column that the source lacks fails the load.
+    """
+    def of_types(target: type, *sources: type) -> list[str]:
+        return [f.name for f in schema if isinstance(f.dataType, target) and isinstance(df.schema[f.name].dataType, sources)]
+
+    money, times = of_types(T.DecimalType, T.FloatType, T.DoubleType), of_types(T.TimestampType, T.StringType)
+    return normalize_timestamps(normalize_money(df, money), times).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
