@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators import audits, history, kpis, marts, quality, staging
+from basketflow.operators import audits, buyers, history, kpis, marts, quality, restatements, staging
 from basketflow.plans import incremental, kpi_refresh
 from basketflow.plans import landing as landing_plans
 from basketflow.plans import layers, publication
@@ -267,6 +267,28 @@ def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.order_value_quantiles(_fact_orders(spark, source_dir))
 
 
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue as known at the end of each month, and what changed since the close before."""
+    return restatements.revenue_restatements(_feed(spark, source_dir))
+
+
+def order_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order's price beside the catalogue price in force, and the revenue gained or lost."""
+    return restatements.order_price_audit(_orders_snapshot(spark, source_dir), _dim_products(spark, source_dir))
+
+
+def unified_customer_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """30-day lifetime value per buyer, over all accounts that shared email addresses link. The table
+    ``account_buyers`` keeps every account with its buyer."""
+    tables = StoredTables(spark, dataset_root(spark, source_dir))
+    facts = marts.fact_orders(_orders_snapshot(spark, source_dir))
+    customers = staging.stg_customers(_customers(spark, source_dir), AS_OF)
+    found = buyers.account_buyers(customers, facts, lambda df: tables.scan([tables.write("account_links", df)]))
+    accounts = tables.replace("account_buyers", found)
+    tables.discard_unpublished()
+    return buyers.unified_customer_ltv(accounts, facts)
+
+
 # Checks and rule reports ---------------------------------------------------------------
 
 def _staging_relations(spark, source_dir):
