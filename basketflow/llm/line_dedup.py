@@ -59,10 +59,11 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     # The first place of each content, in two steps of plain minima that combine before the shuffle.
     first_text = likely.groupBy("content").agg(F.min("doc_id").alias("first_id"))
     likely = likely.join(first_text, "content")
-    first_line = (likely.where(F.col("doc_id") == F.col("first_id")).groupBy("content")
-                  .agg(F.min("first_line").alias("first_place")))
-    repeats = likely.join(first_line, "content").where(
-        (F.col("doc_id") != F.col("first_id")) | (F.col("first_line") != F.col("first_place")))
+    first_place = (likely.where(F.col("doc_id") == F.col("first_id")).groupBy("content")
+                   .agg(F.min("first_line").alias("from"), F.min("last_line").alias("to")))
+    # In its own text a repeat counts from where the first copy ends, so that copy stays whole.
+    begins = F.when(F.col("doc_id") == F.col("first_id"), F.greatest("first_line", F.col("to") + 1)).otherwise(F.col("first_line"))
+    repeats = likely.join(first_place, "content").withColumn("first_line", begins).where("first_line <= last_line")
 
     by_line = text.orderBy("first_line", "last_line")
     reach = F.max("last_line").over(by_line.rowsBetween(Window.unboundedPreceding, -1))
@@ -88,13 +89,14 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     Returns the columns of ``docs`` with the new ``text``, and last ``removed_runs``: an array of
     (first_line, last_line) of the old text, counted from 0; empty if nothing was deleted.
     """
-    runs = repeated_runs(docs.where("doc_id IS NOT NULL"), least_words).select(
-        F.col("doc_id").alias("run_id"), F.col("text_hash").alias("run_hash"), F.col("runs").alias("found_runs"))
-    rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != "removed_runs"]).join(
-        runs, (docs["doc_id"] == runs["run_id"]) & (F.xxhash64(docs["text"]) == runs["run_hash"]), "left")
-    kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.exists(
-        "found_runs", lambda run: (i >= run["first_line"]) & (i <= run["last_line"])))
-    text = F.when(F.col("found_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    found = repeated_runs(docs.where("doc_id IS NOT NULL"), least_words)
+    # The input's columns stay in a struct of their own until the end, so no name can clash.
+    columns = [c for c in docs.columns if c != "removed_runs"]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
+    rows = rows.join(found, (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash")), "left")
+    kept = F.filter(F.split("row.text", "\n", -1), lambda line, i: ~F.exists(
+        "runs", lambda run: (i >= run["first_line"]) & (i <= run["last_line"])))
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     none = F.array().cast("array<struct<first_line: int, last_line: int>>")
-    return (rows.withColumn("text", text).withColumn("removed_runs", F.coalesce("found_runs", none))
-            .drop("run_id", "run_hash", "found_runs"))
+    return rows.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns],
+                       F.coalesce("runs", none).alias("removed_runs"))

@@ -222,8 +222,7 @@ def lm_scores(docs: DataFrame, training: Column) -> DataFrame:
 
     ``training`` says which rows the model and the word counts learn from. A text's tokens are its
     words, A to Z lower-cased, and one end; a null text counts as empty and has the end alone. Rows
-    with equal texts are scored alike, and rows that repeat a doc_id share the rare words' part of
-    their base score. An empty table gives an empty result; without training rows every word is
+    with equal texts are scored alike, whatever their doc_id. An empty table gives an empty result; without training rows every word is
     unknown.
 
     Words that make up a fixed share of the training words are few enough to be sent to every
@@ -319,27 +318,28 @@ def lm_scores(docs: DataFrame, training: Column) -> DataFrame:
     scored = stored(docs.select("doc_id", "text").mapInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, base double, score double, "
                "rare array<struct<key: long, spelt: double>>, "
-               "open array<struct<key: long, count: long, spelt: double, runs: array<long>>>"))
-    tokens = scored.select("doc_id", F.inline("rare")).withColumn("count", F.lit(None).cast("long"))
+               "open array<struct<key: long, count: long, spelt: double, runs: array<long>>>")
+                    ).withColumn("row", F.monotonically_increasing_id())
+    tokens = scored.select("row", F.inline("rare")).withColumn("count", F.lit(None).cast("long"))
     if least_sent > 1:
         tokens = tokens.unionByName(
-            scored.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode("open").alias("token", "open"))
-            .select("doc_id", "row", "token", "open.key", "open.count", "open.spelt", F.explode("open.runs").alias("run"))
+            scored.select("row", F.posexplode("open").alias("token", "open"))
+            .select("row", "token", "open.key", "open.count", "open.spelt", F.explode("open.runs").alias("run"))
             .join(chances.where(F.col("n") < least_sent).select(F.col("key").alias("run"), "chance"), "run")
-            .groupBy("row", "token").agg(*[F.first(c).alias(c) for c in ("doc_id", "key", "count")],
+            .groupBy("row", "token").agg(*[F.first(c).alias(c) for c in ("key", "count")],
                                          (F.first("spelt") + F.sum("chance")).alias("spelt"))
-            .drop("row", "token"))
+            .drop("token"))
     frequency = F.coalesce(F.coalesce("n", "count") * per_count, F.lit((1 - TREE_SHARE) * unseen))
     rare = (
         tokens.join(words.where(F.col("n") < least), "key", "left")
-        .groupBy("doc_id").agg(
+        .groupBy("row").agg(
             F.count("n").alias("rare_known"),
             F.sum(F.when(F.col("count").isNull(), F.log10(F.coalesce("n", F.lit(0)) + 0.5)).otherwise(0.0)).alias("rare_base"),
             F.sum(F.log10(frequency + TREE_SHARE * F.pow(F.lit(10.0), "spelt"))).alias("rare_score"))
     )
     end = float(np.log10(n_texts + 0.5))
     return (
-        scored.drop("rare", "open").join(rare, "doc_id", "left").na.fill(0, ["rare_known", "rare_base", "rare_score"])
+        scored.drop("rare", "open").join(rare, "row", "left").na.fill(0, ["rare_known", "rare_base", "rare_score"])
         .select("doc_id", "n_tokens", (F.col("n_known") + F.col("rare_known") + int(n_texts > 0)).alias("n_known"),
                 F.lit(total).cast("long").alias("train_tokens"),
                 (F.col("base") + F.col("rare_base") + end - F.col("n_tokens") * log_total).alias("base_score"),

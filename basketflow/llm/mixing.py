@@ -119,10 +119,11 @@ def _fill(state: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs`` with all their columns, each as often as it is taken.
 
-    The column ``copy`` numbers a document's repeats from 1. Options are those of ``mix_sources``.
+    The column ``copy`` numbers a document's repeats from 1 and replaces one of that name. Options are those of ``mix_sources``.
     Rows without a doc_id can't be found again and are left out.
     """
-    taken = (mix_sources(docs, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-             .select(F.col("doc_id").alias("taken_id"), F.sequence(F.lit(1), "copies").alias("taken_copies")))
-    columns = [F.col(f"`{c}`") for c in docs.columns if c != "copy"]
-    return docs.join(taken, docs["doc_id"] == taken["taken_id"]).select(*columns, F.explode("taken_copies").alias("copy"))
+    taken = mix_sources(docs, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    # The input's columns stay in a struct of their own until the end, so no name can clash.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "copy"]).alias("row"))
+    return rows.join(taken, F.col("row.doc_id") == F.col("doc_id")).select(
+        "row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*", "copy")
