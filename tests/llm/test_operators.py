@@ -183,9 +183,10 @@ def test_items_with_two_thirds_of_their_words_are_found(spark):
         texts.append(" ".join([prose(rng, 30 + i % 4), *words, prose(rng, 30)]))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    found = {(r.doc_id, r.item_id): r.by_latent for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
     kept = {i: sum(word in texts[i].split()[30 + i % 4:-30] for word in item.split()) / len(item.split()) for i, item in enumerate(items)}
-    assert min(kept.values()) >= 0.6 and found >= {(i, i) for i in kept}
+    assert min(kept.values()) >= 0.6 and found.keys() >= {(i, i) for i in kept}
+    assert np.mean([found[i, i] for i in kept]) >= 0.9  # the latent search alone
 
 
 def test_items_of_common_words_are_found_beside_others(spark):
