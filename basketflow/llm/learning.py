@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PIECES = 20
+
+
+def spread_pieces(text: Column, most_chars: int) -> Column:
+    """A text of up to ``most_chars`` characters whole; of a longer one so many, in pieces spread evenly from end to end."""
+    size = most_chars // PIECES
+    step = (F.char_length(text) - size) / (PIECES - 1)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)),
+                         lambda i: F.substring(text, F.floor(i * step).cast("int") + 1, F.lit(size)))
+    return F.when(F.char_length(text) <= most_chars, text).otherwise(F.concat_ws("\n", pieces))
+
 
 def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, most_rows: int, most_chars: int) -> DataFrame:
     """Texts with a 0 or 1 in ``labels[label]``: doc_id, text and label.
 
-    At most ``most_rows`` of each label value, chosen by a hash of doc_id, and the first
-    ``most_chars`` characters of each text, so that the sample fits in one task at any size of
+    At most ``most_rows`` of each label value, chosen by a hash of doc_id, and ``most_chars``
+    characters of each text (``spread_pieces``), so that the sample fits in one task at any size of
     the corpus. Rows without an id, a text or a label teach nothing and are left out.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id IS NOT NULL")
@@ -21,15 +31,10 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, most_rows: int
         part = known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
         chosen = part if chosen is None else chosen.union(part)
     # The chosen ids are at most twice most_rows, so every executor can hold them.
-    return (docs.select("doc_id", F.substring("text", 1, most_chars).alias("text")).where("text IS NOT NULL")
+    return (docs.select("doc_id", spread_pieces(F.col("text"), most_chars).alias("text")).where("text IS NOT NULL")
             .join(F.broadcast(chosen), "doc_id"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int, most_chars: int) -> pa.Table:
-    """The rows of ``labelled_rows`` in the driver, in order of doc_id."""
-    return labelled_rows(docs, labels, label, most_rows, most_chars).toArrow().sort_by("doc_id")
-
-
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     """Weights (the last one is the intercept) of a ridge logistic regression, by Newton steps.
 

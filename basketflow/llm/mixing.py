@@ -11,8 +11,8 @@ from basketflow.llm.scratch import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}++[.,;:!?]?(?![^\x20\x09-\x0D])"
-BLOCK_ROWS = 5000
-ROUNDS = 3
+BLOCK_ROWS = 20_000
+ROUNDS = 3             # passes that fill a source's sample
 
 
 def word_quality(text: Column) -> Column:
@@ -51,29 +51,32 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     A source's target buys complete epochs of it first. The rest is sampled: every document draws an
     exponential key with its quality as the rate (by default ``word_quality`` of its text), and
     documents are taken in order of their keys while they fit. A long one that does not is passed
-    over, and shorter ones behind it fill the gap. Keys depend on doc_id and
+    over, and shorter ones behind it fill the gap, in three passes; then the document whose size is nearest
+    to the words still missing is added if that brings the source nearer to its target. Keys depend on doc_id and
     ``seed`` alone, so a rerun takes the same documents.
 
     A null text counts as empty and has size 0; null is a source of its own. Rows that repeat a
     doc_id and text are told apart by nothing but are counted each. An empty table gives an empty
     result.
 
-    The order within a source is cut into blocks of keys, so that no task sorts a whole source.
+    The order within a source is cut into blocks of about as many rows each, wherever its keys lie, so
+    that no task sorts a whole source.
 
     Returns doc_id, size, source_size, target, copies and taken (words taken, repeats counted).
     """
     text = F.coalesce("text", F.lit(""))
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2 ** 52)) + 1) / F.lit(2.0 ** 52 + 1)
-    rows = stored(docs.select(
+    blocks = docs.count() // BLOCK_ROWS + 1
+    rows = docs.select(
         "doc_id", F.col("source").alias("source"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-        (-F.log(draw) / F.greatest(quality if quality is not None else word_quality(text), F.lit(1e-6))).alias("key")))
+        (-F.log(draw) / F.greatest(quality if quality is not None else word_quality(text), F.lit(1e-6))).alias("key"))
+    rows = stored(rows.repartitionByRange(blocks, "source", "key").withColumn("block", F.spark_partition_id()))
     targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
                                     weights, share, most_epochs))
-    blocks = rows.count() // BLOCK_ROWS + 1
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
     state = (
         rows.alias("r").join(targets.alias("t"), F.expr("r.source <=> t.source")).select("r.*", "source_size", "target")
-        .withColumn("block", F.floor((1 - F.exp(-F.col("key"))) * blocks)).withColumn("epochs", epochs)
+        .withColumn("epochs", epochs)
         .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")).withColumn("fits", F.lit(False))
     )
     for _ in range(ROUNDS):

@@ -87,11 +87,13 @@ def _fit(sample: pa.Table) -> QualityModel:
     return QualityModel(good, bad, fit_logistic(features, label[rest]))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, most_chars: int = 20_000) -> QualityModel:
+def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, most_chars: int = 100_000) -> QualityModel:
     """Dictionaries and calibration from ``labels`` (doc_id, quality 0 or 1).
 
-    Reads at most ``most_rows`` texts of each label, ``most_chars`` characters of each. Every
-    second text makes the dictionaries; the others, unknown to them, calibrate the score. One task
+    Reads at most ``most_rows`` texts of each label; of texts longer than ``most_chars`` characters so
+    many, spread over the whole text. Every second text is for the dictionaries, which take a short piece
+    of each until they hold DICTIONARY_BYTES (some 380 texts each), because longer ones compress no better;
+    the others, unknown to them, calibrate the score. One task
     learns from the bounded sample, and only the model reaches the driver.
     """
     def fit(sample: pa.Table) -> pa.Table:
@@ -106,6 +108,23 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, mos
     return QualityModel(bytes(found.good), bytes(found.bad), np.array(found.weights))
 
 
+def good_texts(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``docs`` (text, any other columns) that score 0.5 or more, as they are.
+
+    Every row is judged by its own text alone, so ids may be null or repeat.
+    """
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(batch.schema.get_field_index("text")), model) >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def _scores(texts: pa.Array, model: QualityModel) -> np.ndarray:
+    features = [compression_features(t or b"", model.good, model.bad) for t in texts.cast(pa.binary()).to_pylist()]
+    return probabilities(np.array(features).reshape(-1, 3), model.weights)
+
+
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The quality of every whole text in ``docs`` (doc_id, text, any other columns).
 
@@ -117,9 +136,7 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
     def score(batches):
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            features = np.array([compression_features(t or b"", model.good, model.bad) for t in texts]).reshape(-1, 3)
-            found = probabilities(features, model.weights)
+            found = _scores(batch.column(1), model)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found), pa.array((found >= 0.5).astype(np.int32))],
                 ["doc_id", "score", "predicted"])

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from basketflow.llm.learning import fit_logistic, labelled_sample, probabilities
+from basketflow.llm.learning import fit_logistic, labelled_rows, probabilities
 from basketflow.llm.words import mix, text_chunks, word_bounds, word_hashes
 
 STEM_BYTES = 4
@@ -79,7 +79,9 @@ def segments(scores: list[tuple[int, float]], other: float) -> list[tuple[int, i
     ``scores`` holds the (position, score) of the words above 0 in order; every other word scores
     ``other`` (below 0). Returns (first word, one past the last, score).
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, total before, total after
+    # Start, end, total before, total after, and the nearest earlier segment that began lower. All between
+    # the two began no lower, so a search passes over them at once.
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, 0
     for at, score in scores:
         total += (at - last) * other
@@ -90,14 +92,14 @@ def segments(scores: list[tuple[int, float]], other: float) -> list[tuple[int, i
         held = len(found) - 1
         while held >= 0:
             while held >= 0 and found[held][2] >= before:
-                held -= 1
+                held = found[held][4]
             if held < 0 or found[held][3] >= total:
                 break
             start, before = found[held][0], found[held][2]
             del found[held:]
             held = len(found) - 1
-        found.append((start, last, before, total))
-    return [(a, b, y - x) for a, b, x, y in found]
+        found.append((start, last, before, total, held))
+    return [(a, b, y - x) for a, b, x, y, _ in found]
 
 
 def toxic_segments(words: np.ndarray, stems: np.ndarray, ranges: np.ndarray, keys: np.ndarray, odds: np.ndarray,
@@ -130,19 +132,37 @@ def _chance(found: list, sizes: np.ndarray, clean: np.ndarray, odds: np.ndarray,
     return decay, (len(best) + 0.5) * np.exp(decay * floor) / max(float(sizes[clean].sum()), 1.0)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 5000, most_chars: int = 20_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 5000, most_chars: int = 100_000) -> ToxicityModel:
     """Word scores and calibration from ``labels`` (doc_id, toxic 0 or 1).
 
-    Reads at most ``most_rows`` texts of each label, ``most_chars`` characters of each. For the
-    calibration, each half of the texts is scored with the word scores of the other half.
+    Reads at most ``most_rows`` texts of each label; of texts longer than ``most_chars`` characters so many,
+    spread over the whole text. One task learns from this bounded sample, and only the model reaches
+    the driver.
+    """
+    def fit(sample: pa.Table) -> pa.Table:
+        model = _fit(sample.sort_by("doc_id"))
+        return pa.table({
+            "keys": pa.array([model.keys.view(np.int64)], pa.list_(pa.int64())), "odds": pa.array([model.odds], pa.list_(pa.float64())),
+            "other": [float(model.other)], "decay": [float(model.decay)], "scale": [float(model.scale)],
+            "weights": pa.array([model.weights], pa.list_(pa.float64()))})
+
+    found = labelled_rows(docs, labels, "toxic", most_rows, most_chars).groupBy().applyInArrow(
+        fit, "keys array<long>, odds array<double>, other double, decay double, scale double, weights array<double>").toArrow()
+    if not found.num_rows:  # nothing is labelled
+        return _fit(pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.int32())}))
+    keys, odds, weights = (found[c].combine_chunks().flatten().to_numpy() for c in ("keys", "odds", "weights"))
+    return ToxicityModel(keys.view(np.uint64), odds, *(found[c][0].as_py() for c in ("other", "decay", "scale")), weights)
+
+
+def _fit(sample: pa.Table) -> ToxicityModel:
+    """The model of a sample (text, label), in the order of its rows.
+
+    For the calibration, each half of the texts is scored with the word scores of the other half.
     """
-    sample = labelled_sample(docs, labels, "toxic", most_rows, most_chars)
     parts, label = [], sample["label"].to_numpy()
     for _, data, offsets in text_chunks(sample["text"], 1 << 20):
         words, stems, ranges = word_features(data, offsets)
         parts += [(words[a:b], stems[a:b]) for a, b in zip(ranges[:-1], ranges[1:])]
-    del sample
-    pa.default_memory_pool().release_unused()
     if not parts:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -1.0, 1.0, 1.0, fit_logistic(np.zeros((0, 2)), label))
     # Equal beginnings share a half, so that copies do not vouch for each other.

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketflow.llm import (decontamination, exact_dedup, line_dedup, lm_scores, mixing, near_dedup, personal_data,
+from basketflow.llm import (decontamination, exact_dedup, learning, line_dedup, lm_scores, mixing, near_dedup, personal_data,
                             quality, token_counts, toxicity)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -226,6 +227,66 @@ def test_leaks_match_comparing_every_place(spark):
         (i, j) for i, text in enumerate(texts) for j, item in enumerate(items) if leaked(item.split(), text.split())}
 
 
+def test_segments_match_repeated_maxima():
+    """The best run of words is a segment; so are those of what lies before and behind it."""
+    def maxima(totals: list, first: int, end: int) -> list:
+        runs = [(totals[b] - totals[a], a - b, -a, b) for a in range(first, end) for b in range(a + 1, end + 1)]
+        best = max(runs, default=(0,))
+        if best[0] <= 0:
+            return []
+        a, b = -best[2], best[3]
+        return maxima(totals, first, a) + [(a, b, best[0])] + maxima(totals, b, end)
+
+    rng = random.Random(21)
+    for _ in range(300):
+        scores = [rng.choice([-1.25, -1.25, rng.uniform(0.5, 4)]) for _ in range(rng.randint(1, 25))]
+        totals = [0.0]
+        for score in scores:
+            totals.append(totals[-1] + score)
+        found = toxicity.segments([(i, s) for i, s in enumerate(scores) if s > 0], -1.25)
+        expected = maxima(totals, 0, len(scores))
+        assert [f[:2] for f in found] == [e[:2] for e in expected]
+        assert [f[2] for f in found] == pytest.approx([e[2] for e in expected])
+
+
+def test_segments_of_many_marking_words_take_linear_time():
+    marking = [(3 * i, 1.0) for i in range(200_000)]  # none joins another, and each begins lower than the last
+    started = time.process_time()
+    assert len(toxicity.segments(marking, -1.0)) == len(marking)
+    assert time.process_time() - started < 5
+
+
+def test_learning_sees_the_end_of_long_texts(spark):
+    texts = ["short", "".join(chr(97 + i // 100) for i in range(2600))]
+    whole, pieces = (r[0] for r in spark.createDataFrame(list(enumerate(texts)), "id long, text string").orderBy("id")
+                     .select(learning.spread_pieces(F.col("text"), 400)).collect())
+    assert whole == "short" and pieces.startswith("a") and pieces.endswith("z") and len(pieces.replace("\n", "")) == 400
+
+
+def test_good_texts_are_judged_row_by_row(spark):
+    model = quality.QualityModel(b"good words of a text " * 9, b"| 0 | 1 | 2 | 3 | 4 " * 9, np.array([5.0, 0, 0, 0]))
+    rows = [(None, "good words of a text", 1), (7, "| 0 | 1 | 2 | 3 | 4 |", 2), (7, "words of a good text", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, predicted long")
+    assert sorted(r.predicted for r in quality.good_texts(docs, model).collect()) == [1, 3]
+
+
+def test_blocks_of_a_mix_hold_equal_shares(spark, monkeypatch):
+    """Texts of low quality have keys far out; they too are spread over the blocks."""
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", 100)
+    docs = spark.range(2000).selectExpr("id AS doc_id", "repeat('7 ', int(1 + id % 50 * (id % 7))) AS text", "'web' AS source")
+    blocks, stored = [], mixing.stored
+
+    def seen(df):
+        if "block" in df.columns:
+            blocks.append(df.groupBy("block").count().toPandas()["count"])
+        return stored(df)
+
+    monkeypatch.setattr(mixing, "stored", seen)
+    rows = mixing.mix_sources(docs).collect()
+    assert max(blocks[0]) < 300 and len(blocks[0]) > 15
+    assert sum(r.taken for r in rows) == pytest.approx(rows[0].target, rel=0.01)
+
+
 def test_classifiers_on_held_out_texts(spark):
     """Bad texts are tables of words, toxic ones hold made-up insults."""
     rng = random.Random(4)
