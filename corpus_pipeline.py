@@ -17,10 +17,9 @@ from basketflow.session import configure
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the compression classifier doesn't reject. Those without an id can't be traced and go."""
+    """Documents that the compression classifier doesn't reject, each judged by its own text."""
     labels = configure(spark).read.parquet(f"{tables_dir}/labels.parquet")
-    rejected = quality.quality_scores(docs, quality.learn_quality(docs, labels)).where("predicted = 0").select("doc_id")
-    return docs.where("doc_id IS NOT NULL").join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return quality.good_texts(docs, quality.learn_quality(docs, labels))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
