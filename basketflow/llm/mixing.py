@@ -66,10 +66,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     """
     text = F.coalesce("text", F.lit(""))
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2 ** 52)) + 1) / F.lit(2.0 ** 52 + 1)
-    blocks = docs.count() // BLOCK_ROWS + 1
-    rows = docs.select(
+    rows = stored(docs.select(
         "doc_id", F.col("source").alias("source"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-        (-F.log(draw) / F.greatest(quality if quality is not None else word_quality(text), F.lit(1e-6))).alias("key"))
+        (-F.log(draw) / F.greatest(quality if quality is not None else word_quality(text), F.lit(1e-6))).alias("key")))
+    # Stored before, because Spark also draws a sample of the rows to find where blocks should end.
+    blocks = rows.count() // BLOCK_ROWS + 1
     rows = stored(rows.repartitionByRange(blocks, "source", "key").withColumn("block", F.spark_partition_id()))
     targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
                                     weights, share, most_epochs))
