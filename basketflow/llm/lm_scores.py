@@ -1,10 +1,10 @@
-"""How likely a language model finds each text: a probabilistic suffix tree over letters.
+"""How likely a language model finds each text: a probabilistic suffix tree over words.
 
-The tree's states are contexts of up to four bytes. A longer context becomes a state only where
-its next letters differ enough from those after its shorter suffix; each state's distribution is
-smoothed with that of its suffix. The tree has every letter run of the training texts, however rare,
-and grows with them: its branches are grown in parallel, and none depends on another. What the tree expects after the letters so far is mixed with how
-often each word occurs at all. Beside it stands a plain word-frequency score as a base.
+The tree's states are contexts of up to two preceding words. A context becomes a state only where
+the words after it differ enough from those after its shorter suffix; each state's distribution is
+smoothed with that of its suffix. The root knows how often every word of the training texts occurs,
+and spells words that they lack by a second suffix tree, over letters, learnt from the vocabulary.
+Beside the model's score stands a plain word-frequency score as a base.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from basketflow.llm.scratch import stored
 from basketflow.llm.words import text_chunks, word_bounds, word_hashes
 
-DEPTH = 4                       # bytes of the longest context (7 at most: runs are packed into 64 bits)
-MOST_SENT = 1 << 21             # letter runs whose chances are sent to every task; rarer ones are joined
+CONTEXT = 2                     # words of the longest context
+DEPTH = 4                       # bytes of the longest context of a letter (7 at most: runs are packed into 64 bits)
 CHUNK_BYTES = 1 << 20
-FREQUENT_SHARE = 2.0 ** -22     # of all words: at most 2^22 words are frequent
-TREE_SHARE = 0.15               # of a token's probability comes from the tree, the rest from its frequency
+FREQUENT_SHARE = 2.0 ** -22     # of all tokens: at most 2^22 words, or word runs of one length, are frequent
 END, SPACE = 10, 32
+TEXT_END = np.uint64(1)         # stands for the end of a text among the hashes of words
 
 
 def letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,20 +151,20 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return every, np.bincount(index, np.concatenate(counts), len(every)).astype(np.int64)
 
 
-def _counts(kind: str):
-    """Counts of words or letter runs within an input partition; parts are merged as they grow."""
+def _counts(found_in):
+    """Counts of the keys that ``found_in`` gives for a run of texts, within an input partition; parts
+    are merged as they grow."""
     def run(batches):
         keys, counts, size = [], [], 0
         for batch in batches:
             for _, data, offsets in text_chunks(batch.column(0), CHUNK_BYTES):
-                found = word_hashes(data, offsets)[0] if kind == "words" else letter_runs(*letters(data, offsets))[0]
-                own = np.unique(found, return_counts=True)
+                own = np.unique(found_in(data, offsets), return_counts=True)
                 keys.append(own[0])
                 counts.append(own[1])
                 size += len(own[0])
-                if size > 1_500_000:
+                if size > 3_000_000:
                     merged = _merged(keys, counts)
-                    if len(merged[0]) > 750_000:
+                    if len(merged[0]) > 1_500_000:
                         yield _rows(*merged)
                         keys, counts, size = [], [], 0
                     else:
@@ -178,6 +178,10 @@ def _counts(kind: str):
     return run
 
 
+def _runs_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return letter_runs(*letters(data, offsets))[0]
+
+
 def _arrays(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     table = df.toArrow()
     return table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
@@ -188,8 +192,8 @@ def letter_chances(docs: DataFrame, training: Column) -> DataFrame:
     probability in the tree of the ``training`` rows (chance)."""
     learned = F.coalesce(training, F.lit(False))
     runs = stored(
-        docs.where(learned).select("text").mapInArrow(_counts("letters"), "key long, n long").withColumn("learned", F.col("n"))
-        .union(docs.where(~learned).select("text").mapInArrow(_counts("letters"), "key long, n long").withColumn("learned", F.lit(0)))
+        docs.where(learned).select("text").mapInArrow(_counts(_runs_of), "key long, n long").withColumn("learned", F.col("n"))
+        .union(docs.where(~learned).select("text").mapInArrow(_counts(_runs_of), "key long, n long").withColumn("learned", F.lit(0)))
         .groupBy("key").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned")))
     top = docs.sparkSession.sparkContext.broadcast(tree_top(*_arrays(
         runs.where("learned > 0").groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("key")).agg(F.sum("learned").alias("n")))))
@@ -207,14 +211,120 @@ def letter_chances(docs: DataFrame, training: Column) -> DataFrame:
     return stored(runs.repartition(branch).mapInArrow(grow, "key long, n long, chance double"))
 
 
-def _least_sent(chances: DataFrame) -> int:
-    """The least count, a power of two, that at most MOST_SENT letter runs reach."""
-    sizes = dict(chances.groupBy(F.length(F.bin("n")).alias("digits")).count().collect())
-    digits, sent = max(sizes, default=0), 0
-    while digits and sent + sizes.get(digits, 0) <= MOST_SENT:
-        sent += sizes.get(digits, 0)
-        digits -= 1
-    return 1 << digits
+def vocabulary(docs: DataFrame, training: Column) -> DataFrame:
+    """Every word of ``docs``: its hash (key), itself (text) and how often the ``training`` rows have it (n)."""
+    def words(batches):
+        for batch in batches:
+            learned = batch.column(1).to_numpy(zero_copy_only=False)
+            for first, data, offsets in text_chunks(batch.column(0)):
+                hashes, ranges = word_hashes(data, offsets)
+                starts, ends, _ = word_bounds(data, offsets)
+                keys, at, which = np.unique(hashes, return_index=True, return_inverse=True)
+                counts = np.bincount(which, np.repeat(learned[first:first + len(offsets) - 1], np.diff(ranges)), len(keys))
+                bounds = np.append(0, np.cumsum(ends[at] - starts[at]))
+                own = data[np.arange(bounds[-1]) + np.repeat(starts[at] - bounds[:-1], np.diff(bounds))]
+                own = own + np.uint8(32) * ((own >= 65) & (own <= 90))
+                text = pa.LargeStringArray.from_buffers(len(keys), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(own))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view(np.int64)), text.cast(pa.string()), pa.array(counts.astype(np.int64))], ["key", "text", "n"])
+
+    return stored(docs.select("text", F.coalesce(training, F.lit(False)).alias("learned"))
+                  .mapInArrow(words, "key long, text string, n long").groupBy("key", "text").agg(F.sum("n").alias("n")))
+
+
+def spellings(words: DataFrame) -> DataFrame:
+    """The log10 probability (spelt) of the letters of each word (key) that training lacks (n = 0)."""
+    def runs(batches):
+        for batch in batches:
+            for first, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
+                found, begins = letter_runs(*letters(data, offsets))
+                keys = batch.column(0).slice(first, len(offsets) - 1).to_numpy()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(keys, np.diff(begins, append=len(found)))), pa.array(found.view(np.int64))], ["key", "run"])
+
+    chances = letter_chances(words, F.col("n") > 0).select(F.col("key").alias("run"), "chance")
+    return (words.where("n = 0").select("key", "text").mapInArrow(runs, "key long, run long")
+            .join(chances, "run").groupBy("key").agg(F.sum("chance").alias("spelt")))
+
+
+class WordRuns(NamedTuple):
+    """Frequent runs of one number of words, the last of which is predicted from those before it.
+
+    A run of two or more is named by the places of its first words and of its last words among the
+    runs that are one word shorter.
+    """
+
+    keys: np.ndarray        # sorted
+    counts: np.ndarray
+    chances: np.ndarray     # smoothed probability of the last word
+    fallback: np.ndarray    # for a run as context: what the suffix's probability is multiplied by for other words
+
+
+def word_tree_level(keys: np.ndarray, counts: np.ndarray, shorter: WordRuns) -> WordRuns:
+    """Runs one word longer than ``shorter``, whose ``fallback`` is set for the contexts that become states.
+
+    A context becomes a state when the log-likelihood that its distribution gains over its suffix
+    pays for stating its words (half a log of its count for each).
+    """
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    context, suffix = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    n = len(shorter.keys)
+    kinds, listed = np.bincount(context, minlength=n), np.bincount(context, counts, n)
+    others = shorter.counts - listed
+    fallback = (kinds + others) / (shorter.counts + kinds)
+    before = shorter.chances[suffix]
+    chances = counts / (shorter.counts + kinds)[context] + fallback[context] * before
+    gain = np.bincount(context, counts * np.log(chances / before), n) + others * np.log(np.where(kinds, fallback, 1))
+    state = gain > kinds * np.log(shorter.counts + 1) / 2
+    shorter.fallback[:] = np.where(state, fallback, 1)
+    return WordRuns(keys, counts, np.where(state[context], chances, before), np.ones(len(keys)))
+
+
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts as one row of tokens, an end before and after each text's words, and where each text begins."""
+    hashes, ranges = word_hashes(data, offsets)
+    begins = ranges + 2 * np.arange(len(ranges))
+    row = np.full(begins[-1], TEXT_END)
+    row[np.arange(len(hashes)) + np.repeat(2 * np.arange(len(ranges) - 1) + 1, np.diff(ranges))] = hashes
+    return row, begins
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key stands among sorted ones, -1 for none."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
+def _longer(places: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens that may end a frequent run one word longer, and the keys of these runs.
+
+    Both its first and its last words must be frequent; the end before a text isn't predicted.
+    """
+    possible = (places[1:] >= 0) & (places[:-1] >= 0)
+    possible[begins[1:-1] - 1] = False
+    at = np.flatnonzero(possible) + 1
+    return at, places[at - 1].astype(np.uint64) << np.uint64(32) | places[at].astype(np.uint64)
+
+
+def _grow(learned: DataFrame, levels: list[WordRuns], least: float) -> WordRuns:
+    """The next level of the tree: runs one word longer that the texts have ``least`` times or more."""
+    model = learned.sparkSession.sparkContext.broadcast([level.keys for level in levels])
+
+    def runs(data, offsets):
+        row, begins = _tokens(data, offsets)
+        places = _places(model.value[0], row)
+        for keys in model.value[1:]:
+            at, own = _longer(places, begins)
+            places = np.full(len(row), -1)
+            places[at] = _places(keys, own)
+        return _longer(places, begins)[1]
+
+    found = (learned.select("text").mapInArrow(_counts(runs), "key long, n long")
+             .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    return word_tree_level(*_arrays(found), levels[-1])
 
 
 def lm_scores(docs: DataFrame, training: Column) -> DataFrame:
@@ -222,126 +332,77 @@ def lm_scores(docs: DataFrame, training: Column) -> DataFrame:
 
     ``training`` says which rows the model and the word counts learn from. A text's tokens are its
     words, A to Z lower-cased, and one end; a null text counts as empty and has the end alone. Rows
-    with equal texts are scored alike, whatever their doc_id. An empty table gives an empty result; without training rows every word is
-    unknown.
+    with equal texts are scored alike, whatever their doc_id. An empty table gives an empty result;
+    without training rows every word is unknown.
 
-    Words that make up a fixed share of the training words are few enough to be sent to every
-    task, and so are the most frequent letter runs. All rarer words and runs are looked up by joins.
-
-    All words that training lacks are one token, as likely as the words that it has once (the
-    Good-Turing estimate). A token's probability mixes its frequency with the probability in the
-    tree of its letters and the space after them; over all tokens these sum to 1 at most.
+    Words and word runs that make up a fixed share of the training tokens are few enough to be sent
+    to every task; they are the contexts and continuations of the tree. Every rarer word is looked up
+    by a join, and so are the letters of words that training lacks. These share the probability that
+    words seen once have in training (the Good-Turing estimate), each by its spelling. After any
+    context the probabilities of all next tokens sum to 1 at most.
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score (sum of
     log10 smoothed word frequencies) and score (log10 probability of the text).
     """
-    context = docs.sparkSession.sparkContext
     learned = docs.where(training)
-    words = stored(learned.select("text").mapInArrow(_counts("words"), "key long, n long")
-                   .groupBy("key").agg(F.sum("n").alias("n")))
+    words = vocabulary(docs, training)
     n_texts = learned.count()
-    kinds, n_words, single = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)),
-                                       F.count_if(F.col("n") == 1)).first()
+    kinds, n_words, single = words.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
     total = n_words + n_texts
     kinds += int(n_texts > 0)
     log_total = float(np.log10(total + 0.5 * (kinds + 1)))
     unseen = min((single + 1) / (total + 2), 0.5)
-    per_count = (1 - TREE_SHARE) * (1 - unseen) / max(total, 1)
-    least = n_words * FREQUENT_SHARE
+    per_count = (1 - unseen) / max(total, 1)
+    least = max(total * FREQUENT_SHARE, 1)
     keys, counts = _arrays(words.where(F.col("n") >= least))
+    keys, counts = np.append(keys, TEXT_END), np.append(counts, n_texts)
     order = np.argsort(keys)
-    chances = letter_chances(docs, training)
-    least_sent = _least_sent(chances)
-    sent = chances.where(F.col("n") >= least_sent).select("key", "chance").toArrow()
-    run_keys = sent["key"].to_numpy().view(np.uint64)
-    run_order = np.argsort(run_keys)
-    model = context.broadcast((keys[order], counts[order], run_keys[run_order], sent["chance"].to_numpy()[run_order]))
+    # Without training texts an end has the chance of an unseen word.
+    levels = [WordRuns(keys[order], counts[order], np.maximum(counts[order] * per_count, 0 if total else unseen), np.ones(len(keys)))]
+    for _ in range(CONTEXT if total else 0):
+        levels.append(_grow(learned, levels, max(least, 2)))
+    model = docs.sparkSession.sparkContext.broadcast(levels)
 
     def score(batches):
-        frequent, seen, sent_runs, sent_chances = model.value
+        tree = model.value
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
-                row, begins = letters(data, offsets)
-                runs, text_begins = letter_runs(row, begins)
-                order = np.argsort(runs)
-                new = np.append(True, np.diff(runs[order]) > 0)
-                distinct = runs[order][new]
-                entry = np.minimum(np.searchsorted(sent_runs, distinct), max(len(sent_runs) - 1, 0))
-                held = sent_runs[entry] == distinct if len(sent_runs) else np.zeros(len(distinct), bool)
-                chance, missing = np.empty(len(runs)), np.empty(len(runs), bool)
-                chance[order] = (np.where(held, sent_chances[entry], 0) if len(sent_runs) else np.zeros(len(distinct)))[np.cumsum(new) - 1]
-                missing[order] = ~held[np.cumsum(new) - 1]
-                hashes, ranges = word_hashes(data, offsets)
-                after_space = (runs >> np.uint64(8)) & np.uint64(255) == SPACE
-                after_space[text_begins] = True
-                token_begins = np.flatnonzero(after_space)
-                spelt = np.add.reduceat(chance, token_begins)
-                n_missing = np.add.reduceat(missing.astype(np.int64), token_begins)
-                ends = ranges[1:] + np.arange(len(ranges) - 1)
-                end_scores = np.where(n_missing[ends] > 0, 0, np.log10(per_count * n_texts + TREE_SHARE * 10 ** spelt[ends]))
-
-                at = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0))
-                known = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
-                count = np.where(known, seen[at], 0) if len(frequent) else np.zeros(len(hashes), np.int64)
-
-                # Tokens with letter runs that were not sent: word (none for an end), count if known, the runs.
-                is_word = np.ones(len(spelt), bool)
-                is_word[ends] = False
-                token_words, token_counts = np.zeros(len(spelt), np.uint64), np.full(len(spelt), n_texts)
-                token_words[is_word], token_counts[is_word] = hashes, np.where(known, count, -1)
-                open_ = np.flatnonzero(n_missing)
-                open_runs = pa.ListArray.from_arrays(
-                    pa.array(np.append(0, np.cumsum(n_missing[open_])).astype(np.int32)), pa.array(runs[missing].view(np.int64)))
-                open_tokens = pa.StructArray.from_arrays(
-                    [pa.array(token_words[open_].view(np.int64), mask=token_counts[open_] >= 0),
-                     pa.array(token_counts[open_], mask=token_counts[open_] < 0), pa.array(spelt[open_]), open_runs],
-                    ["key", "count", "spelt", "runs"])
-                open_bounds = np.searchsorted(open_, np.append(0, ends + 1)).astype(np.int32)
-                spelt, whole = spelt[is_word], n_missing[is_word] == 0
-                sums = [np.append(0, np.cumsum(x))[ranges] for x in (
-                    known, np.where(known, np.log10(count + 0.5), 0),
-                    np.where(known & whole, np.log10(per_count * np.where(known, count, 1) + TREE_SHARE * 10 ** spelt), 0))]
-                n_known, base, scores = (np.diff(x) for x in sums)
-                scores = scores + end_scores
-                rare = np.flatnonzero(~known & whole)
-                bounds = np.searchsorted(rare, ranges).astype(np.int32)
-                rare_words = pa.StructArray.from_arrays(
-                    [pa.array(hashes[rare].view(np.int64)), pa.array(spelt[rare])], ["key", "spelt"])
+                row, begins = _tokens(data, offsets)
+                places = _places(tree[0].keys, row)
+                known = places >= 0
+                base = np.where(known, np.log10(tree[0].counts[places] + 0.5), 0)
+                chance = np.where(known, tree[0].chances[places], 1)  # of a rare word: 1 until it is looked up
+                for shorter, level in zip(tree, tree[1:]):
+                    chance[1:] *= np.where(places[:-1] >= 0, shorter.fallback[places[:-1]], 1) if len(shorter.keys) else 1
+                    at, own = _longer(places, begins)
+                    places = np.full(len(row), -1)
+                    places[at] = found = _places(level.keys, own)
+                    chance[at[found >= 0]] = level.chances[found[found >= 0]]
+                counted = known.copy()
+                chance[begins[:-1]], base[begins[:-1]], counted[begins[:-1]] = 1, 0, False
+                n_known, base, scores = (np.add.reduceat(x, begins[:-1]) for x in (counted.astype(np.int64), base, np.log10(chance)))
+                rare = np.flatnonzero(~known)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(scores)), pa.array(np.diff(ranges) + 1),
-                     pa.array(n_known), pa.array(base), pa.array(scores),
-                     pa.ListArray.from_arrays(pa.array(bounds), rare_words),
-                     pa.ListArray.from_arrays(pa.array(open_bounds), open_tokens)],
-                    ["doc_id", "n_tokens", "n_known", "base", "score", "rare", "open"])
+                    [batch.column(0).slice(first, len(scores)), pa.array(np.diff(begins) - 1), pa.array(n_known),
+                     pa.array(base), pa.array(scores),
+                     pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, begins).astype(np.int32)), pa.array(row[rare].view(np.int64)))],
+                    ["doc_id", "n_tokens", "n_known", "base", "score", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {kind}, n_tokens long, n_known long, base double, score double, "
-               "rare array<struct<key: long, spelt: double>>, "
-               "open array<struct<key: long, count: long, spelt: double, runs: array<long>>>")
+        score, f"doc_id {kind}, n_tokens long, n_known long, base double, score double, rare array<long>")
                     ).withColumn("row", F.monotonically_increasing_id())
-    tokens = scored.select("row", F.inline("rare")).withColumn("count", F.lit(None).cast("long"))
-    if least_sent > 1:
-        tokens = tokens.unionByName(
-            scored.select("row", F.posexplode("open").alias("token", "open"))
-            .select("row", "token", "open.key", "open.count", "open.spelt", F.explode("open.runs").alias("run"))
-            .join(chances.where(F.col("n") < least_sent).select(F.col("key").alias("run"), "chance"), "run")
-            .groupBy("row", "token").agg(*[F.first(c).alias(c) for c in ("key", "count")],
-                                         (F.first("spelt") + F.sum("chance")).alias("spelt"))
-            .drop("token"))
-    frequency = F.coalesce(F.coalesce("n", "count") * per_count, F.lit((1 - TREE_SHARE) * unseen))
+    chances = words.where(F.col("n") < least).select("key", "n").join(spellings(words), "key", "left").select(
+        "key", "n", F.when(F.col("n") > 0, F.log10(F.col("n") * per_count)).otherwise(F.col("spelt") + float(np.log10(unseen))).alias("chance"))
     rare = (
-        tokens.join(words.where(F.col("n") < least), "key", "left")
-        .groupBy("row").agg(
-            F.count("n").alias("rare_known"),
-            F.sum(F.when(F.col("count").isNull(), F.log10(F.coalesce("n", F.lit(0)) + 0.5)).otherwise(0.0)).alias("rare_base"),
-            F.sum(F.log10(frequency + TREE_SHARE * F.pow(F.lit(10.0), "spelt"))).alias("rare_score"))
+        scored.select("row", F.explode("rare").alias("key")).join(chances, "key")
+        .groupBy("row").agg(F.count_if(F.col("n") > 0).alias("rare_known"), F.sum(F.log10(F.col("n") + 0.5)).alias("rare_base"),
+                            F.sum("chance").alias("rare_score"))
     )
-    end = float(np.log10(n_texts + 0.5))
     return (
-        scored.drop("rare", "open").join(rare, "row", "left").na.fill(0, ["rare_known", "rare_base", "rare_score"])
-        .select("doc_id", "n_tokens", (F.col("n_known") + F.col("rare_known") + int(n_texts > 0)).alias("n_known"),
+        scored.drop("rare").join(rare, "row", "left").na.fill(0, ["rare_known", "rare_base", "rare_score"])
+        .select("doc_id", "n_tokens", (F.col("n_known") + F.col("rare_known") - int(n_texts == 0)).alias("n_known"),
                 F.lit(total).cast("long").alias("train_tokens"),
-                (F.col("base") + F.col("rare_base") + end - F.col("n_tokens") * log_total).alias("base_score"),
+                (F.col("base") + F.col("rare_base") - F.col("n_tokens") * log_total).alias("base_score"),
                 (F.col("score") + F.col("rare_score")).alias("score"))
     )

@@ -131,13 +131,53 @@ def test_word_scores_match_counting_and_chances_sum_to_one(corpus):
         assert tree.chances((run & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)).sum() == pytest.approx(1)
 
 
-def test_rare_letter_runs_are_looked_up(corpus, monkeypatch):
-    docs, _ = corpus
-    whole = {r.doc_id: tuple(r) for r in lm_scores.lm_scores(docs, F.col("doc_id") % 3 != 0).collect()}
-    for most in (0, 300):
-        monkeypatch.setattr(lm_scores, "MOST_SENT", most)
-        rows = lm_scores.lm_scores(docs, F.col("doc_id") % 3 != 0).collect()
-        assert {r.doc_id: tuple(r) for r in rows} == {i: pytest.approx(row) for i, row in whole.items()}
+class PlainWordTree:
+    """The word model by its definition, from dictionaries."""
+
+    def __init__(self, texts, share):
+        self.runs = Counter(tuple(t[max(i - n, 0):i + 1]) for t in texts for i in range(1, len(t)) for n in range(3) if n <= i)
+        self.total = sum(len(t) - 1 for t in texts)
+        self.least = max(self.total * share, 2)
+        self.unseen = (sum(n == 1 for run, n in self.runs.items() if len(run) == 1) + 1) / (self.total + 2)
+
+    def chance(self, context, word, spelt):
+        if not context:
+            count = self.runs[word,]
+            return (1 - self.unseen) * count / self.total if count else self.unseen * spelt
+        shorter = self.chance(context[1:], word, spelt)
+        following = {run[-1]: n for run, n in self.runs.items() if run[:-1] == context and n >= self.least}
+        if not following:
+            return shorter
+        seen, kinds = self.runs[context], len(following)
+        others = seen - sum(following.values())
+        back = (kinds + others) / (seen + kinds)
+        before = {w: self.chance(context[1:], w, 0) for w in following}
+        own = {w: n / (seen + kinds) + back * before[w] for w, n in following.items()}
+        gain = sum(n * np.log(own[w] / before[w]) for w, n in following.items()) + others * np.log(back)
+        return shorter if gain <= kinds * np.log(seen + 1) / 2 else own.get(word, back * shorter)
+
+
+@pytest.mark.parametrize("share", [lm_scores.FREQUENT_SHARE, 2.0 ** -5])
+def test_score_is_the_probability_of_the_text(spark, monkeypatch, share):
+    texts = ["ka lo mi ka lo ti", "ka lo mi su ka lo mi", "", "mi ka lo MI", "su su ka lo mi ra", "ti ka lo mi ka",
+             "ka lo mi zu", "lo ka po po", None, "ti ka lo mi"] * 3 + ["ba"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    training = F.pmod("doc_id", F.lit(10)) < 6
+    monkeypatch.setattr(lm_scores, "FREQUENT_SHARE", share)
+    words = [("\n", *(t or "").lower().split(), "\n") for t in texts]
+    plain = PlainWordTree([w for i, w in enumerate(words) if i % 10 < 6], share)
+    vocabulary = lm_scores.vocabulary(docs, training)
+    spelt = {r.text: 10 ** r.spelt for r in vocabulary.join(lm_scores.spellings(vocabulary), "key").collect()}
+    assert set(spelt) == {"zu", "po"} and sum(spelt.values()) < 1
+    for row in lm_scores.lm_scores(docs, training).collect():
+        own = words[row.doc_id]
+        expected = sum(np.log10(plain.chance(own[max(i - 2, 0):i], own[i], spelt.get(own[i], 0))) for i in range(1, len(own)))
+        assert row.score == pytest.approx(expected)
+    known = [run[0] for run in plain.runs if len(run) == 1]
+    for context in [(), *(run for run in plain.runs if len(run) < 3 and run[-1] != "\n")]:
+        assert sum(plain.chance(context, w, 0) for w in known) + plain.chance(context, "unseen", 1) <= 1 + 1e-9
+    with_context, without = plain.chance(("ka", "lo"), "mi", 0), plain.chance((), "mi", 0)
+    assert with_context > 2 * without
 
 
 def test_rare_letter_runs_are_learnt_in_a_large_corpus(spark):
