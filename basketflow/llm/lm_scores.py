@@ -162,9 +162,9 @@ def _counts(found_in):
                 keys.append(own[0])
                 counts.append(own[1])
                 size += len(own[0])
-                if size > 3_000_000:
+                if size > 1_500_000:
                     merged = _merged(keys, counts)
-                    if len(merged[0]) > 1_500_000:
+                    if len(merged[0]) > 750_000:
                         yield _rows(*merged)
                         keys, counts, size = [], [], 0
                     else:
@@ -216,7 +216,7 @@ def vocabulary(docs: DataFrame, training: Column) -> DataFrame:
     def words(batches):
         for batch in batches:
             learned = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, data, offsets in text_chunks(batch.column(0)):
+            for first, data, offsets in text_chunks(batch.column(0), CHUNK_BYTES):
                 hashes, ranges = word_hashes(data, offsets)
                 starts, ends, _ = word_bounds(data, offsets)
                 keys, at, which = np.unique(hashes, return_index=True, return_inverse=True)
@@ -361,7 +361,7 @@ def lm_scores(docs: DataFrame, training: Column) -> DataFrame:
     levels = [WordRuns(keys[order], counts[order], np.maximum(counts[order] * per_count, 0 if total else unseen), np.ones(len(keys)))]
     for _ in range(CONTEXT if total else 0):
         levels.append(_grow(learned, levels, max(least, 2)))
-    model = docs.sparkSession.sparkContext.broadcast(levels)
+    model = docs.sparkSession.sparkContext.broadcast(levels[:1] + [level._replace(counts=None) for level in levels[1:]])
 
     def score(batches):
         tree = model.value
