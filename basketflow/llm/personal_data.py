@@ -80,28 +80,29 @@ def _features(spans: DataFrame) -> DataFrame:
     return spans.withColumns(values)
 
 
-def _choose(candidates: DataFrame, most_rows: int) -> DataFrame:
+def _choose(candidates: DataFrame) -> DataFrame:
     """The candidates that boosted trees rate like known personal data.
 
-    The trees learn to tell candidates that touch an exact span from the others, on ``most_rows``
-    candidates at most, chosen by hash. Every second of those is kept from learning; the threshold
-    is the rating that nine tenths of the known ones among them reach. Of overlapping candidates
-    the best rated one stays.
+    The trees learn to tell candidates that touch an exact span from the others. Every second
+    candidate, by hash, teaches them; the rest sets the threshold, the rating that nine tenths of
+    the known ones there reach. Candidates with the same features count as one row with their
+    number as its weight. Of overlapping candidates the best rated one stays.
     """
-    sample = stored(candidates.where("found IS NOT NULL").withColumn("draw", F.xxhash64("row", "kind", "start"))
-                    .orderBy("draw").limit(most_rows).coalesce(4))
-    classes = sample.agg(F.count_if(F.col("known") & (F.col("draw") % 2 == 0)), F.count_if(~F.col("known") & (F.col("draw") % 2 == 0)),
-                         F.count_if(F.col("known") & (F.col("draw") % 2 != 0))).first()
+    teaches = F.xxhash64("row", "kind", "start") % 2 == 0
+    lessons = stored(candidates.groupBy("known", *FEATURES).agg(
+        F.count_if(teaches).alias("taught"), F.count_if(~teaches).alias("held")))
+    classes = lessons.agg(F.count_if(F.col("known") & (F.col("taught") > 0)), F.count_if(~F.col("known") & (F.col("taught") > 0)),
+                          F.count_if(F.col("known") & (F.col("held") > 0))).first()
     if not all(classes):
         return candidates.where(F.lit(False))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=3, maxBins=32, seed=1).fit(
-        assembler.transform(sample.where("draw % 2 = 0").withColumn("label", F.col("known").cast("double"))))
+    trees = GBTClassifier(labelCol="label", weightCol="taught", maxIter=12, maxDepth=3, maxBins=32, seed=1).fit(
+        assembler.transform(lessons.where("taught > 0").withColumn("label", F.col("known").cast("double"))))
 
     def rated(df: DataFrame) -> DataFrame:
         return trees.transform(assembler.transform(df)).withColumn("rating", vector_to_array("probability")[1])
 
-    least = rated(sample.where("draw % 2 <> 0 AND known")).agg(F.percentile("rating", F.lit(0.1))).first()[0]
+    least = rated(lessons.where("held > 0 AND known")).agg(F.percentile("rating", F.lit(0.1), F.col("held"))).first()[0]
     by_start = Window.partitionBy("row").orderBy("start", "end", "kind")
     reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     best = Window.partitionBy("row", "cluster").orderBy(F.desc("rating"), F.desc(F.col("end") - F.col("start")), "start", "kind")
@@ -113,7 +114,7 @@ def _choose(candidates: DataFrame, most_rows: int) -> DataFrame:
     )
 
 
-def personal_spans(docs: DataFrame, most_rows: int = 20_000) -> DataFrame:
+def personal_spans(docs: DataFrame) -> DataFrame:
     """Where each text of ``docs`` (doc_id, text, any other columns) holds personal data.
 
     E-mail addresses, IP addresses, card numbers (13 to 19 digits that pass the Luhn check) and
@@ -151,7 +152,7 @@ def personal_spans(docs: DataFrame, most_rows: int = 20_000) -> DataFrame:
     starts_after = F.min(F.when(exact, F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
     known = F.coalesce(ends_before > F.col("start"), F.lit(False)) | F.coalesce(starts_after < F.col("end"), F.lit(False))
     candidates = stored(_features(spans.withColumn("known", known).where(~exact)))
-    chosen = _choose(candidates, most_rows).select("row", "kind", "start", "end")
+    chosen = _choose(candidates).select("row", "kind", "start", "end")
     names = F.array(*map(F.lit, KINDS))
     listed = (
         spans.where(exact).select("row", "kind", "start", "end").union(chosen).groupBy("row")

@@ -202,6 +202,17 @@ def test_exact_formats_of_personal_data(spark):
     assert personal_data.redacted(docs).where("doc_id = 3").first().text == "😀 " + "*" * 17 + ". +1 22"
 
 
+def test_every_candidate_teaches_what_personal_data_looks_like(spark):
+    # Made up for the test: only the last few candidates by hash are known personal data.
+    spans = spark.range(30_000).select(F.col("id").alias("row"), F.lit(5).alias("kind"), F.lit(0).cast("long").alias("start"),
+                                       F.lit(9).cast("long").alias("end"))
+    late = [r.row for r in spans.orderBy(F.desc(F.xxhash64("row", "kind", "start"))).limit(40).collect()]
+    alike, known = F.col("row").isin(late), F.col("row").isin(late[:30])
+    candidates = spans.select("*", known.alias("known"), *[
+        (alike if name == "plus" else F.lit(False)).cast("double").alias(name) for name in personal_data.FEATURES])
+    assert {r.row for r in personal_data._choose(candidates).collect()} == set(late[30:])
+
+
 def test_reworded_items_are_found(spark):
     rng = random.Random(9)
     items = [prose(rng, 40) for _ in range(20)]
