@@ -54,53 +54,49 @@ def term_weights(docs: DataFrame) -> np.ndarray:
     return np.log((totals[-1] + 1) / (totals[:-1] + 0.5)).clip(0.01).astype(np.float32)
 
 
-def latent_terms(docs: DataFrame, weights: np.ndarray, most_docs: int = 10_000, tasks: int = 8) -> np.ndarray:
-    """Terms in RANK latent dimensions, by randomised SVD of TF-IDF passages.
+def latent_terms(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """Terms in RANK latent dimensions, by randomised SVD of the TF-IDF passages of all texts.
 
-    Fitted on about ``most_docs`` texts chosen by hash. Every task multiplies its passages A with a
-    random matrix and back, A'(A R); the sum spans the leading right singular vectors. A small
-    second product gives the singular values, by which the dimensions are evened out. The tasks'
-    products are summed in slices of terms, so only the sum reaches the driver.
+    Every task multiplies its passages A with a random matrix R and back. The sum Y = A'(A R) spans
+    the leading right singular vectors, and Y (R'Y)^-1 Y' stands in for A'A (Nystroem's method), so one
+    pass gives the singular values too, by which the dimensions are evened out. There is one product
+    a core, and products are summed in slices of terms, so only the sum reaches the driver.
     """
-    n = docs.count()
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, most_docs / max(n, 1))))
     schema = "first long, part binary"
 
-    def product(right) -> np.ndarray:
-        """A'(A right); ``right`` gives the matrix where it is needed."""
-        def multiply(batches):
-            matrix = right()
-            total = np.zeros((BUCKETS, RANK), np.float32)
-            for batch in batches:
-                for _, data, offsets in text_chunks(batch.column(0), CHUNK_BYTES):
-                    terms = _terms(word_hashes(data, offsets)[0])
-                    terms = terms[:len(terms) // WINDOW * WINDOW].reshape(-1, WINDOW)
-                    own = weights[terms]
-                    rows = (matrix[terms] * own[:, :, None]).sum(1)
-                    for i in range(WINDOW):
-                        order = np.argsort(terms[:, i], kind="stable")
-                        held, first = np.unique(terms[order, i], return_index=True)
-                        if len(held):
-                            total[held] += np.add.reduceat((rows * own[:, i, None])[order], first)
-            for first in range(0, BUCKETS, SLICE):
-                part = total[first:first + SLICE]
-                yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([part.tobytes()], pa.binary())], ["first", "part"])
-
-        def add(parts: pa.Table) -> pa.Table:
-            # In a fixed order, so that reruns agree to the last bit.
-            total = sum(np.frombuffer(part, np.float32) for part in sorted(parts["part"].to_pylist()))
-            return pa.table({"first": parts["first"][:1], "part": pa.array([total.tobytes()], pa.binary())})
-
-        result = np.zeros((BUCKETS, RANK), np.float32)
-        summed = chosen.select("text").coalesce(tasks).mapInArrow(multiply, schema).groupBy("first").applyInArrow(add, schema)
-        for row in summed.collect():
-            result[row.first:row.first + SLICE] = np.frombuffer(row.part, np.float32).reshape(-1, RANK)
-        return result
-
-    basis = _orthonormal(product(lambda: np.random.default_rng(11).standard_normal((BUCKETS, RANK), np.float32)))
-    shared = docs.sparkSession.sparkContext.broadcast(basis)
-    squares, turn = np.linalg.eigh(basis.T @ product(lambda: shared.value))
-    shared.destroy()
+    def mixing() -> np.ndarray:
+        return np.random.default_rng(11).standard_normal((BUCKETS, RANK), np.float32)
+
+    def multiply(batches):
+        matrix = np.append(mixing() * weights[:, None], np.zeros((1, RANK), np.float32), axis=0)
+        total = np.zeros((RANK, BUCKETS + 1))
+        for batch in batches:
+            for _, data, offsets in text_chunks(batch.column(0)):
+                terms = _terms(word_hashes(data, offsets)[0])
+                # The last passage is filled up with a term of no weight.
+                terms = np.append(terms, np.full(-len(terms) % WINDOW, BUCKETS)).reshape(-1, WINDOW)
+                rows = sum(matrix[column] for column in terms.T)
+                for dimension, column in zip(total, np.ascontiguousarray(rows.T)):
+                    dimension += np.bincount(terms.ravel(), np.repeat(column, WINDOW), BUCKETS + 1)
+        total = (total[:, :BUCKETS].T * weights[:, None]).astype(np.float32)
+        for first in range(0, BUCKETS, SLICE):
+            part = total[first:first + SLICE].tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([part], pa.binary())], ["first", "part"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        # In a fixed order, so that reruns agree to the last bit.
+        total = sum(np.frombuffer(part, np.float32) for part in sorted(parts["part"].to_pylist()))
+        return pa.table({"first": parts["first"][:1], "part": pa.array([total.tobytes()], pa.binary())})
+
+    product = np.zeros((BUCKETS, RANK), np.float32)
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    summed = docs.select("text").coalesce(tasks).mapInArrow(multiply, schema).groupBy("first").applyInArrow(add, schema)
+    for row in summed.collect():
+        product[row.first:row.first + SLICE] = np.frombuffer(row.part, np.float32).reshape(-1, RANK)
+    basis = _orthonormal(product)
+    own = (basis.T @ product).astype(np.float64)
+    inner = (mixing().T @ product).astype(np.float64)
+    squares, turn = np.linalg.eigh(own @ np.linalg.pinv((inner + inner.T) / 2, hermitian=True) @ own.T)
     return (basis @ turn / np.sqrt(np.maximum(squares, squares.max() * 1e-4 + 1e-9))).astype(np.float32)
 
 

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from basketflow.llm import (decontamination, exact_dedup, learning, line_dedup, lm_scores, mixing, near_dedup, personal_data,
                             quality, token_counts, toxicity)
+from basketflow.llm.words import text_chunks, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -226,6 +227,13 @@ def test_reworded_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()} == {(7, 0), (9, 3)}
 
 
+def test_words_of_every_text_have_a_place_in_the_latent_space(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "concat('word', id, ' and some others') AS text")
+    weights = decontamination.term_weights(docs)
+    words = word_hashes(*next(text_chunks(docs.select("text").toArrow()["text"]))[1:])[0]
+    assert decontamination.latent_terms(docs, weights)[decontamination._terms(words)].any(axis=1).all()
+
+
 def test_items_with_two_thirds_of_their_words_are_found(spark):
     rng = random.Random(12)
     items = [prose(rng, rng.randint(15, 60)) for _ in range(120)]
