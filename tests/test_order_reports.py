@@ -7,10 +7,12 @@ from decimal import Decimal
 
 import pytest
 
+from basketflow import jobs
 from basketflow.operators import kpis, marts, staging
 from basketflow.operators.history import order_status_history
 from basketflow.plans.publication import build_kpis_for_statuses
 from basketflow.schemas import ORDER_FEED, PRODUCT_CATALOG
+from basketflow.session import READ_SIZE, SPARKS_READ_SIZE
 from basketflow.sources.order_contract import checked_rows, orders_from_valid_rows
 from tests import fixtures as fx
 
@@ -119,3 +121,17 @@ def test_kpis_of_delivered_orders(spark, tmp_path):
         "monthly_revenue_by_category": (2, "50.05"), "customer_ltv_30d": (1, "10.01"), "top_products_90d": (1, "40.04")}
     none = build_kpis_for_statuses(spark, staging.stg_orders(rows), dim, str(tmp_path), fx.AS_OF, ["delivered"])
     assert {(r.row_count, r.revenue) for r in none.collect()} == {(0, None)}
+
+
+@pytest.mark.parametrize("job", [jobs.kpi_metrics_cube])
+def test_order_reports_read_the_feed_in_small_parts(spark, tmp_path, job):
+    spark.createDataFrame([], ORDER_FEED).write.parquet(f"{tmp_path}/order_feed.parquet")
+    spark.createDataFrame([], PRODUCT_CATALOG).write.parquet(f"{tmp_path}/product_catalog.parquet")
+    before = spark.conf.get(READ_SIZE)
+    try:
+        for own, expected in ((SPARKS_READ_SIZE, "32m"), ("1m", "1m")):
+            spark.conf.set(READ_SIZE, own)
+            job(spark, str(tmp_path))
+            assert spark.conf.get(READ_SIZE) == expected
+    finally:
+        spark.conf.set(READ_SIZE, before)
