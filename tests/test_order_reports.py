@@ -123,7 +123,7 @@ def test_kpis_of_delivered_orders(spark, tmp_path):
     assert {(r.row_count, r.revenue) for r in none.collect()} == {(0, None)}
 
 
-@pytest.mark.parametrize("job", [jobs.kpi_metrics_cube])
+@pytest.mark.parametrize("job", [jobs.kpi_metrics_cube, jobs.revenue_restatements])
 def test_order_reports_read_the_feed_in_small_parts(spark, tmp_path, job):
     spark.createDataFrame([], ORDER_FEED).write.parquet(f"{tmp_path}/order_feed.parquet")
     spark.createDataFrame([], PRODUCT_CATALOG).write.parquet(f"{tmp_path}/product_catalog.parquet")
