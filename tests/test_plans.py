@@ -9,6 +9,8 @@ import io
 import pytest
 
 from basketflow import jobs
+from basketflow.operators.versions import changed_versions
+from basketflow.schemas import ORDER_FEED
 from tests.conftest import data_dir
 
 SRC = "sf0.001"
@@ -98,3 +100,20 @@ def test_items_are_summed_before_they_meet_their_category(spark):
         assert len({lines[n].strip() for n in joins}) >= 1 and sum("order_id" in lines[n] for n in joins) == 0
         below = "\n".join(lines[joins[0] + 1:])
         assert "HashAggregate" in below and below.count("Window") >= 1
+
+
+def test_new_versions_leave_other_stored_rows_out_of_the_shuffle(spark):
+    def feed(*rows):
+        return spark.createDataFrame([(i, "C1", "P1", "1", "1.00", "1.00", status, "2025-05-01", None, None, 1) for i, status in rows], ORDER_FEED)
+
+    stored, incoming = feed(("A", "PAID"), ("B", "PAID"), (None, "PAID"), ("D", "PAID")), feed(("A", "LOST"), ("B", "PAID"), (None, "LOST"), ("E", "PAID"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        changes = changed_versions(stored, incoming)
+        assert "SortMergeJoin" not in plan(changes)
+        assert {(r.order_id, r.order_status, r._sign) for r in changes.collect()} == {
+            ("A", "LOST", 1), ("A", "PAID", -1), (None, "LOST", 1), (None, "PAID", -1), ("E", "PAID", 1)}
+    finally:
+        spark.conf.set(limit, before)
