@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketflow.functions import plus_days, year_month
 from basketflow.operators import kpis, marts
 from basketflow.operators.staging import ORDER_COLUMNS, as_of_col, type_order_versions
-from basketflow.operators.versions import SIGN, changed_versions
+from basketflow.operators.versions import SIGN, changed_versions, with_likely_match
 from basketflow.plans.incremental import ROWS, OrderStore
 from basketflow.schemas import ORDER_FEED
 
@@ -36,8 +36,10 @@ def _among(df: DataFrame, value: Column, keys: DataFrame, how: str) -> DataFrame
 
 
 def _orders(changes: DataFrame) -> DataFrame:
-    """The orders that changes add up to."""
-    return changes.groupBy(*ORDER_COLUMNS).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) > 0).drop(SIGN)
+    """The orders that changes add up to. Only those of replaced rows are added up; the others stand as they are."""
+    marked = with_likely_match(changes, changes.where(F.col(SIGN) < 0), "order_id", "_replaced")
+    added_up = marked.where("_replaced").groupBy(*ORDER_COLUMNS).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) > 0)
+    return marked.where("NOT _replaced").select(*ORDER_COLUMNS).unionByName(added_up.drop(SIGN))
 
 
 def refresh_kpis(spark: SparkSession, feed: DataFrame, products: DataFrame, store: str, as_of) -> OrderStore:

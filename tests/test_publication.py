@@ -59,6 +59,15 @@ def test_clean_refresh_gives_every_row_its_first_reason(spark, tmp_path):
     assert [r.status for r in tables.read(layers.RUNS).collect()] == ["passed"] * 3
 
 
+def test_only_replaced_orders_are_added_up(spark):
+    columns = "order_id string, customer_id string, product_id string, quantity long, unit_price decimal(18,2), order_total decimal(18,2), order_status string, order_created_at timestamp, _sign int"
+    changes = spark.createDataFrame([(i, "C1", "P1", 1, None, None, status, None, sign) for i, status, sign in (
+        ("A", "PAID", 1), ("A", "PAID", -1), ("A", "LOST", 1), ("B", "PAID", 1), (None, "PAID", 1))], columns)
+    orders = kpi_refresh._orders(changes)
+    assert "Union" in orders._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(((r.order_id, r.order_status) for r in orders.collect()), key=str) == [("A", "LOST"), ("B", "PAID"), (None, "PAID")]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_refreshed_kpis_equal_a_full_build(spark, tmp_path, folder):
     feed = read_landing(spark, data_dir(folder), "order_feed")
