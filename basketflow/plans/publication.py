@@ -115,11 +115,13 @@ def clean_refresh(spark: SparkSession, landing: layers.Landing, target: str, as_
     products = divided("stg_products", _one_per_key(numbered(
         "stg_products", ("null_price", price.isNull()), ("negative_price", price < 0), ("null_category", F.col("category").isNull())), "product_id"))
 
-    orders = numbered("stg_orders", *quality.rejection_rules())
+    orders = staging["stg_orders"].withColumn("reason", quality.first_broken(list(quality.rejection_rules())))
     for parents, key in ((customers, "customer_id"), (products, "product_id")):
-        known = parents.select(key, F.lit(True).alias("known"))
-        orders = orders.join(known, key, "left").withColumn("reason", F.coalesce(
-            "reason", F.when(F.col("known").isNull(), F.lit(f"unknown_{key.removesuffix('_id')}")))).drop("known")
+        # Ids without a parent are few as a rule. Stored first, they reach the orders without a shuffle of whole orders.
+        missing = landing.feed.select(key).where(F.col(key).isNotNull()).distinct().join(parents, key, "left_anti")
+        unknown = tables.scan([tables.write(f"unknown_{key}", missing)]).withColumn("unknown", F.lit(True))
+        orders = orders.join(unknown, key, "left").withColumn("reason", F.coalesce("reason", F.when(
+            F.col("unknown") | F.col(key).isNull(), F.lit(f"unknown_{key.removesuffix('_id')}")))).drop("unknown")
     orders = divided("stg_orders", orders.withColumn("reason", F.coalesce(
         "reason", F.when(~F.col("order_status").isin(list(accepted)), F.lit("unexpected_status")))))
     report = quality.collect_report(spark, reduce(DataFrame.unionByName, counts), "relation string, reason string, row_count long")

@@ -59,6 +59,13 @@ def test_clean_refresh_gives_every_row_its_first_reason(spark, tmp_path):
     assert [r.status for r in tables.read(layers.RUNS).collect()] == ["passed"] * 3
 
 
+def test_clean_refresh_stores_checked_orders_once(spark, tmp_path, monkeypatch):
+    names, write = [], StoredTables.write
+    monkeypatch.setattr(StoredTables, "write", lambda self, name, df: names.append(name) or write(self, name, df))
+    clean_refresh(spark, landing(spark), str(tmp_path / "shop"), fx.AS_OF)
+    assert names.count("stg_orders_checked") == 1
+
+
 def test_only_replaced_orders_are_added_up(spark):
     columns = "order_id string, customer_id string, product_id string, quantity long, unit_price decimal(18,2), order_total decimal(18,2), order_status string, order_created_at timestamp, _sign int"
     changes = spark.createDataFrame([(i, "C1", "P1", 1, None, None, status, None, sign) for i, status, sign in (
