@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,17 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2)
     return weights
 
 
+def fit_logistic_rows(rows: DataFrame, size: int, ridge: float = 1e-2) -> np.ndarray:
+    """The weights of ``fit_logistic`` for a table of any length (features, an array of ``size`` numbers, and label)."""
+    counts = {row.label: row["count"] for row in rows.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return fit_logistic(np.zeros((1, size)), np.array([next(iter(counts))])) if counts else fit_logistic(np.zeros((0, size)), np.zeros(0))
+    # Rounded, because the order in which tasks end changes the last digits.
+    model = LogisticRegression(regParam=ridge / 100, standardization=False, tol=1e-9).fit(
+        rows.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label")))
+    return np.append(model.coefficients.toArray(), model.intercept).round(6)
+
+
 def probabilities(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The fitted probability of label 1 for each row of features."""
     z = np.clip(features @ weights[:-1] + weights[-1], -35, 35)

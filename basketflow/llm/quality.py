@@ -1,8 +1,7 @@
-"""Text quality by compression: which of two dictionaries, from good or bad texts, fits better."""
+"""Text quality by compression: which of two dictionaries, from good or bad texts, fits better, and whose words are likelier."""
 
 from __future__ import annotations
 
-from collections import Counter
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -10,39 +9,95 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from basketflow.llm.learning import fit_logistic, labelled_rows, probabilities
+from basketflow.llm.learning import fit_logistic_rows, probabilities
+from basketflow.llm.scratch import stored
+from basketflow.llm.words import text_chunks, word_bounds, word_hashes
 
 DICTIONARY_BYTES = 96 << 10
 PIECE_BYTES = 2048      # compressed against the dictionary alone
 EXCERPT_BYTES = 256
+EXCERPT_WORDS = 40
+GROUPS = DICTIONARY_BYTES // EXCERPT_BYTES
+TERMS = 1 << 16         # words are hashed to so many terms
+RARE = 5                # texts added to each term's count, so that rare terms tell little
+FEW_WORDS = 5           # added to a text's words, so that very short texts stay undecided
+CHUNK_BYTES = 1 << 20
 SHORT_BYTES = 60        # added to compressed sizes, so that very short texts stay undecided
 LEVEL = 3
 
 
 class QualityModel(NamedTuple):
-    """Two zstandard dictionaries and the calibration of their difference."""
+    """Two zstandard dictionaries, how much likelier good texts hold each term, and the calibration."""
 
     good: bytes
     bad: bytes
     weights: np.ndarray
+    odds: np.ndarray | None = None  # without them, the dictionaries decide alone
 
 
-def _dictionary(texts: list[bytes], shared_lines: set[bytes]) -> bytes:
-    """Dictionary content: one short piece of each of many texts, without lines that texts share.
+def _terms(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(48)).astype(np.int64)
 
-    Such lines (headers, licences) would win every match and say nothing about quality.
+
+def term_shares(texts: DataFrame) -> np.ndarray:
+    """The shares of bad and of good texts that hold each term, counted in all of ``texts`` (text, label)."""
+    def count(batches):
+        totals = np.zeros((2, TERMS + 1), np.int64)
+        for batch in batches:
+            label = batch.column(1).to_numpy()
+            for first, data, offsets in text_chunks(batch.column(0), CHUNK_BYTES):
+                words, ranges = word_hashes(data, offsets)
+                own = label[first:first + len(ranges) - 1]
+                once = np.unique(np.repeat(np.arange(len(own)), np.diff(ranges)) * TERMS + _terms(words))
+                for value in (0, 1):
+                    totals[value, :TERMS] += np.bincount(once[own[once // TERMS] == value] % TERMS, minlength=TERMS)
+                    totals[value, TERMS] += (own == value).sum()
+        found = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals.ravel()[found])], ["place", "n"])
+
+    table = texts.select("text", "label").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(2 * (TERMS + 1))
+    totals[table["place"].to_numpy()] = table["n"].to_numpy()
+    totals = totals.reshape(2, -1)
+    return (totals[:, :-1] + RARE) / (totals[:, -1:] + 2 * RARE)
+
+
+def _dictionaries(texts: DataFrame, shares: np.ndarray) -> tuple[bytes, bytes]:
+    """Dictionary contents of good and bad texts: the most telling excerpts of all ``texts`` (text, label).
+
+    Texts are dealt into as many groups as excerpts fit, and the best excerpt of each group is taken, so
+    that a dictionary holds many kinds of text. What good and bad texts share (headers, licences) tells
+    nothing. Texts with equal beginnings are in one group, so copies take no room.
     """
-    rng = np.random.default_rng(7)
-    content, size = [], 0
-    for i in rng.permutation(len(texts)):
-        own = b"\n".join(line for line in texts[i].split(b"\n") if line not in shared_lines)
-        start = int(rng.integers(max(1, len(own) - EXCERPT_BYTES)))
-        content.append(own[start:start + EXCERPT_BYTES])
-        size += len(content[-1]) + 1
-        if size >= DICTIONARY_BYTES:
-            break
-    return b"\n".join(content)[:DICTIONARY_BYTES]
+    weights = (shares * np.log(shares / shares[::-1])).astype(np.float32)
+
+    def choose(batches):
+        for batch in batches:
+            label, best = batch.column(1).to_numpy(), {}
+            for first, data, offsets in text_chunks(batch.column(0), CHUNK_BYTES):
+                words, ranges = word_hashes(data, offsets)
+                starts, told = word_bounds(data, offsets)[0], weights[:, _terms(words)]
+                for value, a, b, end in zip(label[first:].tolist(), ranges[:-1].tolist(), ranges[1:].tolist(), offsets[1:].tolist()):
+                    if a < b:
+                        total = np.append(0, np.cumsum(told[value, a:b], dtype=np.float64))
+                        size = min(EXCERPT_WORDS, b - a)
+                        sums = total[size:] - total[:-size]
+                        at = int(sums.argmax())
+                        begin = int(starts[a + at])
+                        group = value, int(words[a:min(a + 8, b)].sum(dtype=np.uint64) % np.uint64(GROUPS))
+                        found = float(sums[at]), data[begin:min(begin + EXCERPT_BYTES, end)].tobytes()
+                        best[group] = max(best.get(group, found), found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key[0] for key in best], pa.int32()), pa.array([key[1] for key in best], pa.int32()),
+                 pa.array([found[0] for found in best.values()], pa.float64()), pa.array([found[1] for found in best.values()], pa.binary())],
+                ["label", "part", "told", "excerpt"])
+
+    chosen = texts.select("text", "label").mapInArrow(choose, "label int, part int, told double, excerpt binary").groupBy("label", "part").agg(
+        F.max(F.struct("told", "excerpt")).alias("best")).orderBy("part").collect()
+    good, bad = (b"\n".join(bytes(row.best.excerpt) for row in chosen if row.label == value)[:DICTIONARY_BYTES] for value in (1, 0))
+    return good, bad
 
 
 @lru_cache(maxsize=4)
@@ -74,38 +129,28 @@ def compression_features(text: bytes, good: bytes, bad: bytes) -> tuple[float, f
     return 10 * (b - a) / ((a + b) / 2 + SHORT_BYTES), float(shrunk), float(min(shrunk, 0) ** 2)
 
 
-def _fit(sample: pa.Table) -> QualityModel:
-    """The model of a sample (text, label), in the order of its rows."""
-    texts = sample["text"].cast(pa.binary()).to_pylist()
-    label = sample["label"].to_numpy()
-    lines = Counter(line for text in texts for line in set(text.split(b"\n")))
-    shared = {line for line, n in lines.items() if n > 1}
-    turn = np.arange(len(texts)) % 2 == 0
-    good, bad = (_dictionary([texts[i] for i in np.flatnonzero(turn & (label == value))], shared) for value in (1, 0))
-    rest = np.flatnonzero(~turn)
-    features = np.array([compression_features(texts[i], good, bad) for i in rest]).reshape(-1, 3)
-    return QualityModel(good, bad, fit_logistic(features, label[rest]))
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Dictionaries and calibration from all texts with a 0 or 1 in ``labels`` (doc_id, quality).
 
-
-def learn_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 3000, most_chars: int = 100_000) -> QualityModel:
-    """Dictionaries and calibration from ``labels`` (doc_id, quality 0 or 1).
-
-    Reads at most ``most_rows`` texts of each label; of texts longer than ``most_chars`` characters so
-    many, spread over the whole text. Every second text is for the dictionaries, which take a short piece
-    of each until they hold DICTIONARY_BYTES (some 380 texts each), because longer ones compress no better;
-    the others, unknown to them, calibrate the score. One task
-    learns from the bounded sample, and only the model reaches the driver.
+    One half of the texts, read whole, decides what is in the dictionaries; the other half, unknown to
+    them, calibrates the score. Equal texts are in the same half. Rows without an id, a text or a label
+    teach nothing. Only counts, the chosen excerpts and the weights reach the driver.
     """
-    def fit(sample: pa.Table) -> pa.Table:
-        good, bad, weights = _fit(sample.sort_by("doc_id"))
-        return pa.table({"good": pa.array([good], pa.binary()), "bad": pa.array([bad], pa.binary()),
-                         "weights": pa.array([weights.tolist()], pa.list_(pa.float64()))})
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")
+    # Labels grow with the corpus, so they are never sent whole to every executor.
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(known.hint("merge"), "doc_id").select("text", "label")
+    first_half = F.xxhash64("text") % 2 == 0
+    shares = term_shares(texts.where(first_half))
+    odds = np.log(shares[1] / shares[0]).astype(np.float32)
+    model = QualityModel(*_dictionaries(texts.where(first_half), shares), np.zeros(0), odds)
+
+    def measure(batches):
+        for batch in batches:
+            features = pa.array(_features(batch.column(0), model).tolist(), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([features, batch.column(1)], ["features", "label"])
 
-    sample = labelled_rows(docs, labels, "quality", most_rows, most_chars)
-    found = sample.groupBy().applyInArrow(fit, "good binary, bad binary, weights array<double>").first()
-    if found is None:  # nothing is labelled
-        return _fit(pa.table({"text": pa.array([], pa.string()), "label": pa.array([], pa.int32())}))
-    return QualityModel(bytes(found.good), bytes(found.bad), np.array(found.weights))
+    measured = texts.where(~first_half).mapInArrow(measure, "features array<double>, label int")
+    return model._replace(weights=fit_logistic_rows(stored(measured), 4))
 
 
 def good_texts(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -120,9 +165,21 @@ def good_texts(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.mapInArrow(keep, docs.schema)
 
 
+def _features(texts: pa.Array, model: QualityModel) -> np.ndarray:
+    """How every text compresses, and the mean log-odds of its words."""
+    sizes = np.array([compression_features(t or b"", model.good, model.bad) for t in texts.cast(pa.binary()).to_pylist()]).reshape(-1, 3)
+    if model.odds is None:
+        return sizes
+    means = [np.zeros(0)]
+    for _, data, offsets in text_chunks(texts, CHUNK_BYTES):
+        words, ranges = word_hashes(data, offsets)
+        total = np.append(0, np.cumsum(model.odds[_terms(words)], dtype=np.float64))
+        means.append((total[ranges[1:]] - total[ranges[:-1]]) / (np.diff(ranges) + FEW_WORDS))
+    return np.column_stack([sizes, np.concatenate(means)])
+
+
 def _scores(texts: pa.Array, model: QualityModel) -> np.ndarray:
-    features = [compression_features(t or b"", model.good, model.bad) for t in texts.cast(pa.binary()).to_pylist()]
-    return probabilities(np.array(features).reshape(-1, 3), model.weights)
+    return probabilities(_features(texts, model), model.weights)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -329,6 +329,15 @@ def test_good_texts_are_judged_row_by_row(spark):
     assert sorted(r.predicted for r in quality.good_texts(docs, model).collect()) == [1, 3]
 
 
+def test_quality_is_learnt_from_every_labelled_text(spark):
+    """The texts are made up and say nothing about their labels, so the score is the share of good ones."""
+    words = [F.hash("doc_id", F.lit(i)).cast("string") for i in range(12)]
+    docs = spark.range(13_000).withColumnRenamed("id", "doc_id").select("doc_id", F.concat_ws(" ", *words).alias("text"))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 <> 0) AS quality")
+    found = quality.quality_scores(docs.where("doc_id < 500"), quality.learn_quality(docs, labels))
+    assert found.agg(F.avg("score")).first()[0] == pytest.approx(0.75, abs=0.05)
+
+
 def test_blocks_of_a_mix_hold_equal_shares(spark, monkeypatch):
     """Texts of low quality have keys far out; they too are spread over the blocks."""
     monkeypatch.setattr(mixing, "BLOCK_ROWS", 100)
