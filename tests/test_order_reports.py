@@ -12,7 +12,7 @@ from basketflow.operators import kpis, marts, staging
 from basketflow.operators.history import order_status_history
 from basketflow.plans.publication import build_kpis_for_statuses
 from basketflow.schemas import ORDER_FEED, PRODUCT_CATALOG
-from basketflow.session import READ_SIZE, SPARKS_READ_SIZE
+from basketflow.session import FIRST_PARTS, READ_SIZE, SPARKS_READ_SIZE
 from basketflow.sources.order_contract import checked_rows, orders_from_valid_rows
 from tests import fixtures as fx
 
@@ -135,3 +135,20 @@ def test_order_reports_read_the_feed_in_small_parts(spark, tmp_path, job):
             assert spark.conf.get(READ_SIZE) == expected
     finally:
         spark.conf.set(READ_SIZE, before)
+
+
+def test_shuffles_begin_with_more_parts_for_a_larger_feed(spark, tmp_path):
+    rows = [(f"O{i}", "C1", "P1", "1", "1.00", "1.00", "SHIPPED", "2025-01-05", None, fx.LANDED, 1) for i in range(200)]
+    spark.createDataFrame(rows, ORDER_FEED).repartition(20).write.parquet(f"{tmp_path}/order_feed.parquet")
+    before = spark.conf.get(READ_SIZE)
+    try:
+        for own, expected in ((None, 80), ("300", 300)):
+            spark.conf.unset(FIRST_PARTS)
+            if own:
+                spark.conf.set(FIRST_PARTS, own)
+            spark.conf.set(READ_SIZE, "4k")
+            assert [r.orders for r in jobs.revenue_restatements(spark, str(tmp_path)).collect()] == [200]
+            assert int(spark.conf.get(FIRST_PARTS)) == expected
+    finally:
+        spark.conf.set(READ_SIZE, before)
+        spark.conf.unset(FIRST_PARTS)
