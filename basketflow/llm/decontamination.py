@@ -27,7 +27,8 @@ REWORDED_SHARED = 0.45  # enough if the answer is there too
 LEAST_ANSWER = 0.8
 BLOCK_ITEMS = 2000      # benchmark items searched for in one pass
 CHUNK_BYTES = 1 << 20
-SLICE = 4096            # terms whose vectors are summed together
+RUN_BYTES = 4 << 20     # of texts cut into passages together
+SLICE = 4096            # terms or passages whose vectors are summed together
 
 
 def _terms(words: np.ndarray) -> np.ndarray:
@@ -68,20 +69,23 @@ def latent_terms(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
         return np.random.default_rng(11).standard_normal((BUCKETS, RANK), np.float32)
 
     def multiply(batches):
-        matrix = np.append(mixing() * weights[:, None], np.zeros((1, RANK), np.float32), axis=0)
+        matrix = np.zeros((BUCKETS + 1, RANK), np.float32)
+        np.multiply(mixing(), weights[:, None], out=matrix[:BUCKETS])
         total = np.zeros((RANK, BUCKETS + 1))
         for batch in batches:
-            for _, data, offsets in text_chunks(batch.column(0)):
-                terms = _terms(word_hashes(data, offsets)[0])
+            for first, _, offsets in text_chunks(batch.column(0), RUN_BYTES):
+                run = text_chunks(batch.column(0).slice(first, len(offsets) - 1), CHUNK_BYTES)
+                terms = np.concatenate([_terms(word_hashes(data, own)[0]) for _, data, own in run])
                 # The last passage is filled up with a term of no weight.
                 terms = np.append(terms, np.full(-len(terms) % WINDOW, BUCKETS)).reshape(-1, WINDOW)
-                rows = sum(matrix[column] for column in terms.T)
-                for dimension, column in zip(total, np.ascontiguousarray(rows.T)):
+                rows = np.empty((RANK, len(terms)), np.float32)
+                for i in range(0, len(terms), SLICE):
+                    rows[:, i:i + SLICE] = sum(matrix[column] for column in terms[i:i + SLICE].T).T
+                for dimension, column in zip(total, rows):
                     dimension += np.bincount(terms.ravel(), np.repeat(column, WINDOW), BUCKETS + 1)
-        total = (total[:, :BUCKETS].T * weights[:, None]).astype(np.float32)
         for first in range(0, BUCKETS, SLICE):
-            part = total[first:first + SLICE].tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([part], pa.binary())], ["first", "part"])
+            part = (total[:, first:first + SLICE].T * weights[first:first + SLICE, None]).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([part.tobytes()], pa.binary())], ["first", "part"])
 
     def add(parts: pa.Table) -> pa.Table:
         # In a fixed order, so that reruns agree to the last bit.
