Work out once which orders count again in a KPI refresh

Symptom: incremental_kpi_refresh read the stored order changes over and over: each of the four KPI tables added up the orders again for itself, the lifetime value several times.
Evidence: On a feed of 234,246 rows it read 6,062,389 rows, wrote 45 MB of shuffle data and broadcast up to 34 MB at once.
Fix: The orders that count again are added up once, stored for the run with a flag for each KPI, and removed at its end. A first build reads its new orders directly, since none replaces another, and the latest batch is noted while the rows are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2905 -> 2090 s, shuffle 11.29 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 22.17 -> 9.78 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 453 -> 521 MB; at 6 GB of input CPU 12812 -> 9910 s, shuffle 83.02 -> 57.83 GB, spill 0.00 -> 0.00 GB, read 138.89 -> 60.96 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2314 -> 1856 s, shuffle 4.66 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 22.94 -> 10.08 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 415 -> 415 MB.

@@ -33,7 +33,8 @@ class OrderStore:
     def rows(self) -> DataFrame:
         """All stored feed rows, since the last compaction also those that newer ones replace."""
         folders = self.tables.folders(ROWS)
-        return self.tables.scan(folders) if folders else self.spark.createDataFrame([], ORDER_FEED)
+        # With the limit, Spark knows that there is nothing to join and skips reading the other side.
+        return self.tables.scan(folders) if folders else self.spark.createDataFrame([], ORDER_FEED).limit(0)
 
     def winners(self) -> DataFrame:
         """The preferred feed row of every order (NULL ids form one group), with its resolved times."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions import plus_days, year_month
@@ -37,9 +37,18 @@ def _among(df: DataFrame, value: Column, keys: DataFrame, how: str) -> DataFrame
 
 def _orders(changes: DataFrame) -> DataFrame:
     """The orders that changes add up to. Only those of replaced rows are added up; the others stand as they are."""
+    columns = [c for c in changes.columns if c != SIGN]
     marked = with_likely_match(changes, changes.where(F.col(SIGN) < 0), "order_id", "_replaced")
-    added_up = marked.where("_replaced").groupBy(*ORDER_COLUMNS).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) > 0)
-    return marked.where("NOT _replaced").select(*ORDER_COLUMNS).unionByName(added_up.drop(SIGN))
+    added_up = marked.where("_replaced").groupBy(*columns).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) > 0)
+    return marked.where("NOT _replaced").select(*columns).unionByName(added_up.drop(SIGN))
+
+
+def _counting_again(changes: DataFrame, keys: dict[str, tuple[Column, DataFrame]], recent: Column) -> DataFrame:
+    """The changes that are recent or have one of the ``keys`` of some KPI, with a column that tells so for each KPI."""
+    for name, (of_order, touched) in keys.items():
+        changes = changes.withColumn("_value", of_order).join(
+            touched.withColumn(name, F.lit(True)), F.col("_value").eqNullSafe(F.col("_key")), "left").drop("_value", "_key")
+    return changes.where(reduce(Column.__or__, map(F.col, keys), recent))
 
 
 def refresh_kpis(spark: SparkSession, feed: DataFrame, products: DataFrame, store: str, as_of) -> OrderStore:
@@ -48,41 +57,55 @@ def refresh_kpis(spark: SparkSession, feed: DataFrame, products: DataFrame, stor
     The tables end up equal to a full build over all batches applied so far; batches that were applied
     before change nothing. ``products`` (dim_products rows) and ``as_of`` must be those of earlier runs:
     other ones only show in the rows that new orders touch.
+
+    The orders that count again are worked out once and stored for the run, since every KPI reads them.
     """
     orders = OrderStore(spark, store)
     tables, last = orders.tables, orders.tables.mark("last_batch")
     new = feed if last is None else feed.where(F.col("batch_id") > last)
-    newest = new.agg(F.max("batch_id")).first()[0]
     started = all(name in tables.names() for name in KPI_KEYS)
+    seen = Observation()
+    rows = tables.write(ROWS, new.select(*ORDER_FEED.names).observe(seen, F.max("batch_id").alias("newest")))
+    newest = seen.get["newest"]
     if newest is None and started:
+        tables.discard_unpublished()
         return orders
-    rows = tables.write(ROWS, new.select(*ORDER_FEED.names))
     changed = changed_versions(orders.rows(), tables.scan([rows]))
     added = tables.write(CHANGES, type_order_versions(changed, SIGN))
     touched, everything = tables.scan([added]), tables.scan([*tables.folders(CHANGES), added])
 
-    def updated(name: str, key: str, of_order: Column, kpi) -> DataFrame:
+    def touched_keys(of_order: Column) -> tuple[Column, DataFrame]:
+        return of_order, touched.select(of_order.alias("_key")).distinct()
+
+    keys = {
+        "daily_revenue_by_date": touched_keys(F.to_date("order_created_at")),
+        "monthly_revenue_by_category": touched_keys(F.when(F.col("order_id").isNotNull(), year_month(F.col("order_created_at")))),
+        "customer_ltv_30d": touched_keys(F.col("customer_id")),
+    }
+    if tables.folders(ROWS):
+        # Any product may enter or leave the top, so all sales of its 90 days count.
+        recent = F.col("order_created_at") >= plus_days(as_of_col(as_of), -90)
+        counting = _counting_again(everything, keys, recent) if started else everything
+        again = tables.scan([tables.write("orders_again", _orders(counting))])
+    else:
+        again = touched  # the first rows replace none
+
+    def updated(name: str, kpi) -> DataFrame:
         """The KPI's rows that no change touches, and the others computed again."""
-        keys = touched.select(of_order.alias("_key")).distinct()
         if not started:
-            return kpi(_orders(everything))
-        again = kpi(_orders(_among(everything, of_order, keys, "left_semi")))
-        return _among(tables.read(name), F.col(key), keys, "left_anti").unionByName(again)
+            return kpi(again)
+        return _among(tables.read(name), F.col(KPI_KEYS[name][0][0]), keys[name][1], "left_anti").unionByName(kpi(again.where(name)))
 
-    day, month = F.to_date("order_created_at"), F.when(F.col("order_id").isNotNull(), year_month(F.col("order_created_at")))
-    recent = everything.where(F.col("order_created_at") >= plus_days(as_of_col(as_of), -90))
     results = {
-        "daily_revenue_by_date": updated("daily_revenue_by_date", "order_date", day,
-                                         lambda o: kpis.daily_revenue_by_date(marts.fact_orders(o))),
-        "monthly_revenue_by_category": updated("monthly_revenue_by_category", "year_month", month,
+        "daily_revenue_by_date": updated("daily_revenue_by_date", lambda o: kpis.daily_revenue_by_date(marts.fact_orders(o))),
+        "monthly_revenue_by_category": updated("monthly_revenue_by_category",
                                                lambda o: kpis.monthly_revenue_by_category(marts.fact_order_items(o), products)),
-        "customer_ltv_30d": updated("customer_ltv_30d", "customer_id", F.col("customer_id"),
-                                    lambda o: kpis.customer_ltv_30d(marts.fact_orders(o))),
-        # Any product may enter or leave the top, so all sales of its 90 days count.
-        "top_products_90d": kpis.top_products_90d(marts.fact_order_items(_orders(recent)), products, as_of),
+        "customer_ltv_30d": updated("customer_ltv_30d", lambda o: kpis.customer_ltv_30d(marts.fact_orders(o))),
+        "top_products_90d": kpis.top_products_90d(marts.fact_order_items(again), products, as_of),
     }
     written = {name: tables.write(name, df) for name, df in results.items()}
     tables.publish(written, {ROWS: rows, CHANGES: added}, {} if newest is None else {"last_batch": newest})
+    tables.discard_unpublished()
     return orders
 
 

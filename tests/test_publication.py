@@ -9,6 +9,7 @@ import pytest
 from basketflow.operators import marts, staging
 from basketflow.plans import kpi_refresh, layers
 from basketflow.plans.publication import clean_refresh, publish_checked_layers
+from basketflow.schemas import ORDER_FEED
 from basketflow.sources.landing import read_landing
 from basketflow.sources.tables import StoredTables
 from tests import fixtures as fx
@@ -75,6 +76,30 @@ def test_only_replaced_orders_are_added_up(spark):
     assert sorted(((r.order_id, r.order_status) for r in orders.collect()), key=str) == [("A", "LOST"), ("B", "PAID"), (None, "PAID")]
 
 
+def test_orders_that_count_again_are_stored_once_for_all_kpis(spark, tmp_path, monkeypatch):
+    """Orders made up for the test: an amended one, ones without an id or a customer, and a repeated row."""
+    def feed(*rows):
+        return spark.createDataFrame([(order, customer, "P1", "1", "2.00", "2.00", status, time, None, None, batch)
+                                      for order, customer, status, time, batch in rows], ORDER_FEED)
+
+    old = [("A", "C1", "PAID", "2025-01-01", 1), ("A", "C1", "PAID", "2025-01-01", 1), ("B", "C2", "PAID", "2025-02-01", 1), (None, None, "PAID", None, 1)]
+    new = [("A", "C1", "LOST", "2025-03-01", 2), ("C", None, "PAID", None, 2), (None, "C2", "PAID", "2025-02-01", 2)]
+    products = marts.dim_products(staging.stg_products(fx.frames(spark)[1], fx.AS_OF))
+    names, write = [], StoredTables.write
+    monkeypatch.setattr(StoredTables, "write", lambda self, name, df: names.append(name) or write(self, name, df))
+
+    kpi_refresh.refresh_kpis(spark, feed(*old), products, str(tmp_path / "steps"), fx.AS_OF)
+    assert "orders_again" not in names
+    steps = kpi_refresh.refresh_kpis(spark, feed(*old, *new), products, str(tmp_path / "steps"), fx.AS_OF).tables
+    assert names.count("orders_again") == 1
+    assert not list((tmp_path / "steps" / "orders_again").glob("*"))
+    kpi_refresh.refresh_kpis(spark, feed(*old, *new), products, str(tmp_path / "steps"), fx.AS_OF)
+    assert len(list((tmp_path / "steps" / "feed_rows").glob("[!.]*"))) == 2
+    whole = kpi_refresh.refresh_kpis(spark, feed(*old, *new), products, str(tmp_path / "whole"), fx.AS_OF).tables
+    for name in kpi_refresh.KPI_KEYS:
+        assert sorted(map(tuple, steps.read(name).collect()), key=str) == sorted(map(tuple, whole.read(name).collect()), key=str)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_refreshed_kpis_equal_a_full_build(spark, tmp_path, folder):
     feed = read_landing(spark, data_dir(folder), "order_feed")
