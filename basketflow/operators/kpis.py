Count the cube's customers without holding them all in memory

Symptom: kpi_metrics_cube spilled to disk on larger feeds, because every task kept each customer of all eight combinations of month, category and status to count them once.
Evidence: On 2.8 million feed rows (76 MB, heap of 1600 MB, four cores) it spilled 504 MB, 388 MB of it while counting customers, and a task held up to 495 MB. On 234,246 rows it wrote 66 MB of shuffle data.
Fix: Rows are shuffled by customer once, and one row of each customer is marked for every subtotal, so customers are counted by adding up marks. These rows go to all parts that shuffles begin with, so a task's share stays small.
Effect: at 1 GB of input CPU 1714 -> 957 s, shuffle 6.02 -> 3.85 GB, spill 2.44 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 81 -> 10 s, peak JVM execution memory of a task 1107 -> 640 MB; at 6 GB of input CPU 9042 -> 3977 s, shuffle 39.05 -> 23.79 GB, spill 34.33 -> 0.00 GB, read 5.69 -> 5.69 GB, longest task 122 -> 8 s, peak JVM execution memory of a task 3590 -> 1023 MB; with hot keys, at 1 GB of input CPU 1448 -> 872 s, shuffle 5.44 -> 3.62 GB, spill 2.03 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 67 -> 9 s, peak JVM execution memory of a task 1040 -> 539 MB.

@@ -8,12 +8,15 @@ of all orders never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions import day_of_week, line_amount, plus_days, ratio_2dp, year_month
 from basketflow.operators.marts import ITEM_CTES, ORDER_CTES
 from basketflow.operators.staging import as_of_col, sql_ratio_2dp, sql_with
+from basketflow.session import shuffle_into_first_parts
 
 REVENUE = "decimal(28,2)"
 ITEM_REVENUE = "decimal(38,2)"
@@ -294,6 +297,24 @@ def monthly_revenue_by_category(items: DataFrame, products: DataFrame) -> DataFr
 CUBE = {"by_month": "year_month", "by_category": "category", "by_status": "order_status"}
 
 
+def _with_customer_marks(listed: DataFrame) -> tuple[DataFrame, dict[tuple[str, ...], str]]:
+    """Mark one row of every customer in each group of each subtotal, to count customers by adding up marks.
+
+    ``listed`` has a row per customer and full split, so even a customer with very many orders has few.
+    Returns the rows, and the name of the mark for the columns that a subtotal is split by.
+    """
+    marks, (month, category, status) = {}, CUBE.values()
+    listed = shuffle_into_first_parts(listed, "customer_id")
+    # The subtotals in one line are found with one sort.
+    for columns, sizes in (((month, category, status), (0, 1, 2)), ((category, status, month), (1, 2)), ((status, month, category), (1, 2))):
+        for size in sizes:
+            split, others = columns[:size], columns[size:]
+            marks[split] = "_".join(["customer", *split])
+            place = F.row_number().over(Window.partitionBy("customer_id", *split).orderBy(*others))
+            listed = listed.withColumn(marks[split], F.col("customer_id").isNotNull() & (place == 1))
+    return listed, marks
+
+
 def kpi_metrics_cube(stg_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, customers, units and revenue for all combinations of month, category and status.
 
@@ -303,7 +324,8 @@ def kpi_metrics_cube(stg_orders: DataFrame, products: DataFrame) -> DataFrame:
     counts in both, but once in their sum. For that, one of a product's categories stands for all.
 
     Orders are first summed per product, month, status and customer, and again after the categories
-    have joined, so the cube multiplies sums instead of orders.
+    have joined, so the cube multiplies sums instead of orders. Customers are counted by marks, so no
+    task holds every customer of every combination.
     """
     first = Window.partitionBy("product_id").orderBy(F.col("category").asc_nulls_first())
     categories = _category_copies(products).withColumn("place", F.row_number().over(first))
@@ -316,14 +338,20 @@ def kpi_metrics_cube(stg_orders: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("orders").alias("orders"),
         F.sum(F.when(F.coalesce("place", F.lit(1)) == 1, F.col("orders")).otherwise(0)).alias("orders_once"),
         F.sum(F.col("units") * copies).alias("units"), F.sum(F.col("revenue") * copies).alias("revenue"))
+    listed, marks = _with_customer_marks(listed)
     cube = listed.cube(*CUBE.values()).agg(
         *[(F.grouping(column) == 0).alias(flag) for flag, column in CUBE.items()],
         F.sum("orders").alias("orders"), F.sum("orders_once").alias("orders_once"),
-        F.count_distinct("customer_id").alias("customers"),
+        F.count("customer_id").alias("customers"), *[F.count_if(mark).alias(mark) for mark in marks.values()],
         F.sum("units").cast("long").alias("units"), F.sum("revenue").cast(ITEM_REVENUE).alias("revenue"))
+
+    def split_by(columns: tuple[str, ...]) -> Column:
+        return reduce(Column.__and__, [F.col(flag) == F.lit(column in columns) for flag, column in CUBE.items()])
+
+    customers = F.coalesce(*[F.when(split_by(columns), F.col(mark)) for columns, mark in marks.items()], "customers")
     return cube.select(*CUBE, *CUBE.values(),
                        F.when(F.col("by_category"), F.col("orders")).otherwise(F.col("orders_once")).alias("orders"),
-                       "customers", "units", "revenue")
+                       customers.alias("customers"), "units", "revenue")
 
 
 def category_contribution(monthly_by_category: DataFrame) -> DataFrame:

@@ -75,6 +75,15 @@ def shuffle_in_small_parts(table: DataFrame) -> DataFrame:
     return table
 
 
+def shuffle_into_first_parts(df: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle rows by ``columns`` into all the parts that shuffles begin with.
+
+    Adaptive execution doesn't join these parts, for steps that hold much more in memory than they read.
+    """
+    conf = df.sparkSession.conf
+    return df.repartition(int(conf.get(FIRST_PARTS, None) or conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def build_session(master: str | None = None, app_name: str = "basketflow",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the pipeline's settings."""

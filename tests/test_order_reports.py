@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from decimal import Decimal
+from functools import reduce
+from itertools import product
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketflow import jobs
 from basketflow.operators import kpis, marts, staging
@@ -89,6 +94,31 @@ def test_cube_tells_null_groups_from_subtotals(shop):
     assert kpis.kpi_metrics_cube(shop[0].where("false"), shop[1]).collect() == []
 
 
+def test_cube_counts_customers_without_holding_all_of_them(shop):
+    """One customer of every kind of repeat, made up for the test, so that each subtotal counts another number."""
+    orders, products = shop
+    row = orders.where("order_id = 'O1'")
+    more = [row.withColumns({"order_id": F.lit(f"M{n}"), "customer_id": F.lit(customer), "product_id": F.lit(item), "order_status": F.lit(status),
+                             "order_created_at": F.lit(time).cast("timestamp")})
+            for n, (customer, item, status, time) in enumerate([
+                ("C1", "P1", "SHIPPED", "2025-02-01"), ("C1", "P2", None, "2025-02-01"), ("C3", "P1", "LOST", None), ("C3", "P9", "LOST", "2025-01-05"),
+                ("C3", "P1", "SHIPPED", "2025-01-05"), (None, "P1", "LOST", "2025-01-05"), ("", "P2", "LOST", "2025-01-05")])]
+    orders = reduce(DataFrame.unionByName, more, orders)
+    cube = kpis.kpi_metrics_cube(orders, products)
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert "distinct" not in plan and plan.count("RepartitionByExpression") == 1
+
+    category = {"P1": ["Apparel", "Gifts"], "P2": [None]}
+    seen = defaultdict(set)
+    for r in orders.collect():
+        month = r.order_created_at and r.order_id and r.order_created_at.strftime("%Y-%m")
+        for listed in category.get(r.product_id, [None]):
+            for flags in product((True, False), repeat=3):
+                key = (month, listed, r.order_id and r.order_status)
+                seen[(*flags, *(k if flag else None for k, flag in zip(key, flags)))] |= {r.customer_id} - {None}
+    assert {tuple(r)[:6]: r.customers for r in cube.collect()} == {key: len(customers) for key, customers in seen.items()}
+
+
 def test_cube_by_month_and_category_is_the_monthly_kpi(shop):
     cube = kpis.kpi_metrics_cube(*shop).where("by_month AND by_category AND NOT by_status")
     monthly = kpis.monthly_revenue_by_category(marts.fact_order_items(shop[0]), shop[1])
