Look up customers and products of orders in one pass in a clean refresh

Symptom: clean_refresh read the order feed once to find unknown customers and again to find unknown products, and read all checked rows once more only to count them.
Evidence: On a feed of 234,246 rows it read 3,354,476 rows, three times the whole feed among them.
Fix: Unknown customer and product ids are found together in one read of the feed. Rows that stay are counted while they are stored, and only the quarantined ones are grouped by reason.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1759 -> 2657 s, shuffle 5.07 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 12.18 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 449 -> 449 MB; at 6 GB of input CPU 10476 -> 7718 s, shuffle 32.77 -> 32.85 GB, spill 0.00 -> 0.00 GB, read 76.00 -> 75.99 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2506 -> 1744 s, shuffle 4.87 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 12.05 -> 12.05 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 415 -> 415 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions import line_amount
@@ -83,6 +83,9 @@ def _one_per_key(rows: DataFrame, key: str) -> DataFrame:
         "reason", F.coalesce("reason", F.when(F.col("newest").isNull(), "repeated_key"))).drop("newest")
 
 
+REASON_COUNTS = "relation string, reason string, row_count long"
+
+
 def clean_refresh(spark: SparkSession, landing: layers.Landing, target: str, as_of,
                   accepted=quality.ACCEPTED_STATUSES) -> DataFrame:
     """Marts and KPIs from valid rows only; the others are quarantined with the first reason that applies.
@@ -103,10 +106,12 @@ def clean_refresh(spark: SparkSession, landing: layers.Landing, target: str, as_
     def divided(name: str, rows: DataFrame) -> DataFrame:
         """Store the rows by whether they stay, and return those that do."""
         checked = tables.scan([tables.write(f"{name}_checked", rows.drop("row_no"))])
-        counts.append(checked.groupBy("reason").agg(F.count("*").alias("row_count")).select(
-            F.lit(name).alias("relation"), F.coalesce("reason", F.lit("kept")).alias("reason"), "row_count"))
-        tables.replace(f"{name}_quarantine", checked.where("reason IS NOT NULL"))
-        written[name] = tables.write(name, checked.where("reason IS NULL").drop("reason"))
+        quarantined = tables.replace(f"{name}_quarantine", checked.where("reason IS NOT NULL"))
+        kept = Observation()  # counts the rows that stay while they are stored
+        written[name] = tables.write(name, checked.where("reason IS NULL").drop("reason").observe(kept, F.count("*").alias("row_count")))
+        counts.append(quarantined.groupBy("reason").agg(F.count("*").alias("row_count")).select(F.lit(name).alias("relation"), "reason", "row_count"))
+        if kept.get["row_count"]:
+            counts.append(spark.createDataFrame([(name, "kept", kept.get["row_count"])], REASON_COUNTS))
         return tables.scan([written[name]])
 
     counts: list[DataFrame] = []
@@ -116,15 +121,18 @@ def clean_refresh(spark: SparkSession, landing: layers.Landing, target: str, as_
         "stg_products", ("null_price", price.isNull()), ("negative_price", price < 0), ("null_category", F.col("category").isNull())), "product_id"))
 
     orders = staging["stg_orders"].withColumn("reason", quality.first_broken(list(quality.rejection_rules())))
-    for parents, key in ((customers, "customer_id"), (products, "product_id")):
-        # Ids without a parent are few as a rule. Stored first, they reach the orders without a shuffle of whole orders.
-        missing = landing.feed.select(key).where(F.col(key).isNotNull()).distinct().join(parents, key, "left_anti")
-        unknown = tables.scan([tables.write(f"unknown_{key}", missing)]).withColumn("unknown", F.lit(True))
+    parents = {"customer_id": customers, "product_id": products}
+    known = reduce(DataFrame.unionByName, [rows.select(F.lit(key).alias("key"), F.col(key).alias("id")) for key, rows in parents.items()])
+    referred = landing.feed.unpivot([], list(parents), "key", "id").where("id IS NOT NULL").distinct()
+    # Ids without a parent are few as a rule. Stored first, they reach the orders without a shuffle of whole orders.
+    missing = tables.scan([tables.write("unknown_ids", referred.join(known, ["key", "id"], "left_anti"))])
+    for key in parents:
+        unknown = missing.where(F.col("key") == key).select(F.col("id").alias(key), F.lit(True).alias("unknown"))
         orders = orders.join(unknown, key, "left").withColumn("reason", F.coalesce("reason", F.when(
             F.col("unknown") | F.col(key).isNull(), F.lit(f"unknown_{key.removesuffix('_id')}")))).drop("unknown")
     orders = divided("stg_orders", orders.withColumn("reason", F.coalesce(
         "reason", F.when(~F.col("order_status").isin(list(accepted)), F.lit("unexpected_status")))))
-    report = quality.collect_report(spark, reduce(DataFrame.unionByName, counts), "relation string, reason string, row_count long")
+    report = quality.collect_report(spark, reduce(DataFrame.unionByName, counts), REASON_COUNTS)
 
     relations = {"stg_customers": customers, "stg_products": products, "stg_orders": orders}
     for layer, checks in (("staging", quality.STAGING_CHECKS), ("marts", quality.MARTS_CHECKS), ("kpis", quality.KPI_CHECKS)):

@@ -67,6 +67,16 @@ def test_clean_refresh_stores_checked_orders_once(spark, tmp_path, monkeypatch):
     assert names.count("stg_orders_checked") == 1
 
 
+def test_clean_refresh_looks_up_customers_and_products_in_one_pass(spark, tmp_path, monkeypatch):
+    """The made-up order X1 has a product id as its customer and X2 a customer id as its product."""
+    names, write = [], StoredTables.write
+    monkeypatch.setattr(StoredTables, "write", lambda self, name, df: names.append(name) or write(self, name, df))
+    orders = [(order, customer, item, "1", "1.00", "1.00", "SHIPPED", "2025-05-01", None) for order, customer, item in (("X1", "P1", "P1"), ("X2", "C1", "C1"))]
+    found = clean_refresh(spark, landing(spark, orders=orders), str(tmp_path / "shop"), fx.AS_OF).where("relation = 'stg_orders'")
+    assert {(r.reason, r.row_count) for r in found.collect()} == {("unknown_customer", 1), ("unknown_product", 1)}
+    assert [name for name in names if name.startswith("unknown")] == ["unknown_ids"]
+
+
 def test_only_replaced_orders_are_added_up(spark):
     columns = "order_id string, customer_id string, product_id string, quantity long, unit_price decimal(18,2), order_total decimal(18,2), order_status string, order_created_at timestamp, _sign int"
     changes = spark.createDataFrame([(i, "C1", "P1", 1, None, None, status, None, sign) for i, status, sign in (
